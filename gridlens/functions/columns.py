@@ -71,8 +71,13 @@ def to_int(c: str | Column, type_: str = "int") -> Column:
 
 
 def round_half_up(c: str | Column, digits: int) -> Column:
-    """Round half away from zero on the value's decimal representation, as a double."""
-    return F.round(col_(c), digits).cast("double")
+    """Round half away from zero, as a double.
+
+    The value goes through decimal(38,9) first, so a double such as an interpolated
+    median that lands a hair below a half (121.64999999999999) rounds as the exact
+    half it stands for.
+    """
+    return F.round(col_(c).try_cast("decimal(38,9)"), digits).cast("double")
 
 
 def pct(part: str | Column, whole: str | Column, digits: int | None = 2) -> Column:

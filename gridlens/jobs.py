@@ -1,16 +1,31 @@
 """Runnable jobs: each takes a session and the folder of published inputs.
 
 Every job reads the published files it needs, builds what it depends on lazily
-(staging, the incident model, the weather model) and returns the report as a
+(staging, the incident model, the weather model) and returns its result as a
 DataFrame. Nothing is collected; the caller decides whether to show, write or
-count the result.
+count it. The loads and rebuilds also write their tables, under a fresh folder
+inside the session's shared checkpoint folder.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridlens.plans import outage_model, where
+from gridlens.plans import (
+    exploration,
+    how_long,
+    outage_model,
+    pipeline,
+    quality,
+    severity,
+    weather,
+    weather_model,
+    when,
+    where,
+    why,
+)
+from gridlens.session import new_output_dir
+from gridlens.sources import utility
 from gridlens.sources.tables import SourceFolder
 
 
@@ -18,6 +33,157 @@ def outage_model_of(spark: SparkSession, root: str) -> outage_model.OutageModel:
     return outage_model.model_from_source(spark, SourceFolder(root))
 
 
+def weather_model_of(spark: SparkSession, root: str) -> weather_model.WeatherModel:
+    return weather_model.weather_model_from_source(spark, SourceFolder(root))
+
+
+# ------------------------------------------------------------------ loads and rebuilds
+
+
+def load_calls(spark: SparkSession, root: str) -> DataFrame:
+    """Load every yearly calls file, one year at a time, and return the staged calls."""
+    source, wh = SourceFolder(root), pipeline.Warehouse(new_output_dir(spark, "staging"))
+    years = sorted(set(pipeline.file_years(spark.read.parquet(source.calls_old)))
+                   | set(pipeline.file_years(spark.read.parquet(source.calls_new))))
+    for y in years:
+        pipeline.load_calls_year(spark, source, wh, y)
+    return pipeline.staged_calls(spark, wh)
+
+
+def load_outages(spark: SparkSession, root: str) -> DataFrame:
+    """Load every yearly outages file, one year at a time, and return the staged outages."""
+    source, wh = SourceFolder(root), pipeline.Warehouse(new_output_dir(spark, "staging"))
+    years = sorted(set(pipeline.file_years(spark.read.parquet(source.outages_old)))
+                   | set(pipeline.file_years(spark.read.parquet(source.outages_new))))
+    for y in years:
+        pipeline.load_outages_year(spark, source, wh, y)
+    return pipeline.staged_outages(spark, wh)
+
+
+def load_weather(spark: SparkSession, root: str) -> DataFrame:
+    """Parse every yearly weather archive and return the staged hourly rows."""
+    source, wh = SourceFolder(root), pipeline.Warehouse(new_output_dir(spark, "staging"))
+    for y in pipeline.weather_years(source.weather_lines_df(spark)):
+        pipeline.load_weather_year(spark, source, wh, y)
+    return pipeline.staged_hourly(spark, wh)
+
+
+def load_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Rows read, kept and cut per yearly calls and outages file, with matched agents."""
+    s = SourceFolder(root)
+    calls = utility.conform_calls(utility.read_utility_file(spark, s.calls_old, utility.CALLS_OLD_SCHEMA)
+                                  ).unionByName(utility.conform_calls(
+                                      utility.read_utility_file(spark, s.calls_new, utility.CALLS_NEW_SCHEMA)))
+    outs = utility.conform_outages(utility.read_utility_file(spark, s.outages_old, utility.OUTAGES_OLD_SCHEMA)
+                                   ).unionByName(utility.conform_outages(
+                                       utility.read_utility_file(spark, s.outages_new,
+                                                                 utility.OUTAGES_NEW_SCHEMA)))
+    return (utility.load_audit(calls, "calls").unionByName(utility.load_audit(outs, "outages"))
+            .orderBy("source", "file_year"))
+
+
+def _staged_warehouse(spark: SparkSession, source: SourceFolder, label: str) -> pipeline.Warehouse:
+    wh = pipeline.Warehouse(new_output_dir(spark, label))
+    staged_c = source.staged_calls(spark)
+    staged_o = source.staged_outages(spark)
+    staged_c.write.partitionBy("file_year").mode("overwrite").parquet(wh.staging("calls"))
+    staged_o.write.partitionBy("file_year").mode("overwrite").parquet(wh.staging("outages"))
+    return wh
+
+
+def rebuild_outage_model(spark: SparkSession, root: str) -> DataFrame:
+    """Stage all files, rebuild the outage model tables and return the incident table."""
+    source = SourceFolder(root)
+    wh = _staged_warehouse(spark, source, "outage-model")
+    model = pipeline.rebuild_outage_model(spark, wh, source.municipality_lookup(spark))
+    return model.incident
+
+
+def rebuild_weather_model(spark: SparkSession, root: str) -> DataFrame:
+    """Stage all weather archives, rebuild the weather tables and return their row counts."""
+    source = SourceFolder(root)
+    wh = pipeline.Warehouse(new_output_dir(spark, "weather-model"))
+    for y in pipeline.weather_years(source.weather_lines_df(spark)):
+        pipeline.load_weather_year(spark, source, wh, y)
+    w = pipeline.rebuild_weather_model(spark, wh, source.coords(spark))
+    return pipeline.row_counts({"station": w.station, "daily_weather": w.daily_weather,
+                                "nearest_station": w.nearest_station})
+
+
+def table_counts(spark: SparkSession, root: str) -> DataFrame:
+    return pipeline.table_counts(outage_model_of(spark, root), weather_model_of(spark, root))
+
+
+# ------------------------------------------------------------------ model tables
+
+
+def build_municipality_dimension(spark: SparkSession, root: str) -> DataFrame:
+    return outage_model_of(spark, root).municipality
+
+
+def build_cause_dimension(spark: SparkSession, root: str) -> DataFrame:
+    return outage_model_of(spark, root).cause
+
+
+def build_grid_area_dimension(spark: SparkSession, root: str) -> DataFrame:
+    return outage_model_of(spark, root).grid_area
+
+
+def build_incident_fact(spark: SparkSession, root: str) -> DataFrame:
+    return outage_model_of(spark, root).incident
+
+
+def build_outage_fact(spark: SparkSession, root: str) -> DataFrame:
+    return outage_model_of(spark, root).outage
+
+
+def build_station_dimension(spark: SparkSession, root: str) -> DataFrame:
+    return weather_model_of(spark, root).station
+
+
+def build_daily_weather(spark: SparkSession, root: str) -> DataFrame:
+    return weather_model_of(spark, root).daily_weather
+
+
+def build_nearest_stations(spark: SparkSession, root: str) -> DataFrame:
+    return weather_model_of(spark, root).nearest_station
+
+
+# ------------------------------------------------------------------ quality
+
+
+def link_audit(spark: SparkSession, root: str) -> DataFrame:
+    return quality.link_audit(outage_model_of(spark, root))
+
+
+def check_constraints(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_constraints(outage_model_of(spark, root), weather_model_of(spark, root))
+
+
+def sentinel_counts(spark: SparkSession, root: str) -> DataFrame:
+    return where.sentinel_counts(outage_model_of(spark, root))
+
+
+def outage_date_completeness(spark: SparkSession, root: str) -> DataFrame:
+    return quality.outage_date_completeness(outage_model_of(spark, root))
+
+
+def timing_completeness(spark: SparkSession, root: str) -> DataFrame:
+    return quality.timing_completeness(outage_model_of(spark, root))
+
+
+def missing_profile(spark: SparkSession, root: str) -> DataFrame:
+    return quality.missing_profile(outage_model_of(spark, root))
+
+
+def weather_coverage(spark: SparkSession, root: str) -> DataFrame:
+    return weather.weather_coverage(weather_model_of(spark, root))
+
+
+def station_distance_summary(spark: SparkSession, root: str) -> DataFrame:
+    return weather.station_distance_summary(weather_model_of(spark, root))
+
+
 # ------------------------------------------------------------------ where
 
 
@@ -49,5 +215,247 @@ def top_call_municipalities(spark: SparkSession, root: str) -> DataFrame:
     return where.top_call_municipalities(outage_model_of(spark, root))
 
 
-def sentinel_counts(spark: SparkSession, root: str) -> DataFrame:
-    return where.sentinel_counts(outage_model_of(spark, root))
+# ------------------------------------------------------------------ when
+
+
+def outages_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return when.outages_by_month(outage_model_of(spark, root))
+
+
+def outages_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    return when.outages_by_hour(outage_model_of(spark, root))
+
+
+def outages_by_year_month(spark: SparkSession, root: str) -> DataFrame:
+    return when.outages_by_year_month(outage_model_of(spark, root))
+
+
+def monthly_impact(spark: SparkSession, root: str) -> DataFrame:
+    return when.monthly_impact(outage_model_of(spark, root))
+
+
+def causes_in_month(spark: SparkSession, root: str) -> DataFrame:
+    return when.causes_in_month(outage_model_of(spark, root), month=10)
+
+
+def causes_in_march(spark: SparkSession, root: str) -> DataFrame:
+    return when.causes_in_month(outage_model_of(spark, root), month=3)
+
+
+def impact_by_cause(spark: SparkSession, root: str) -> DataFrame:
+    return when.impact_by_cause(outage_model_of(spark, root))
+
+
+def largest_outages(spark: SparkSession, root: str) -> DataFrame:
+    return when.largest_outages(outage_model_of(spark, root))
+
+
+def monthly_call_series(spark: SparkSession, root: str) -> DataFrame:
+    return when.monthly_call_series(outage_model_of(spark, root))
+
+
+def monthly_climate(spark: SparkSession, root: str) -> DataFrame:
+    return weather.monthly_climate(weather_model_of(spark, root))
+
+
+def monthly_gusts(spark: SparkSession, root: str) -> DataFrame:
+    return weather.monthly_gusts(weather_model_of(spark, root))
+
+
+def cause_month_counts(spark: SparkSession, root: str) -> DataFrame:
+    return exploration.cause_month_counts(outage_model_of(spark, root))
+
+
+def seasonal_index(spark: SparkSession, root: str) -> DataFrame:
+    return exploration.seasonal_index(exploration.cause_month_counts(outage_model_of(spark, root)))
+
+
+def seasonal_peak(spark: SparkSession, root: str) -> DataFrame:
+    counts = exploration.cause_month_counts(outage_model_of(spark, root))
+    return exploration.seasonal_peak(exploration.seasonal_index(counts), counts)
+
+
+# ------------------------------------------------------------------ why
+
+
+def cause_group_share(spark: SparkSession, root: str) -> DataFrame:
+    return why.cause_group_share(outage_model_of(spark, root))
+
+
+def cause_detail_share(spark: SparkSession, root: str) -> DataFrame:
+    return why.cause_detail_share(outage_model_of(spark, root))
+
+
+def cause_group_duration(spark: SparkSession, root: str) -> DataFrame:
+    return why.cause_group_duration(outage_model_of(spark, root))
+
+
+def cause_frequency_duration(spark: SparkSession, root: str) -> DataFrame:
+    return why.cause_frequency_duration(outage_model_of(spark, root))
+
+
+def cause_stage_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    return why.cause_stage_breakdown(outage_model_of(spark, root))
+
+
+def cause_duration_tail(spark: SparkSession, root: str) -> DataFrame:
+    return why.cause_duration_tail(outage_model_of(spark, root))
+
+
+def cause_path_ranking(spark: SparkSession, root: str) -> DataFrame:
+    return exploration.cause_path_ranking(exploration.cause_month_counts(outage_model_of(spark, root)))
+
+
+def top_origins(spark: SparkSession, root: str) -> DataFrame:
+    return exploration.top_origins(outage_model_of(spark, root))
+
+
+def top_specific_causes(spark: SparkSession, root: str) -> DataFrame:
+    return exploration.top_specific_causes(outage_model_of(spark, root))
+
+
+def top_channels(spark: SparkSession, root: str) -> DataFrame:
+    return exploration.top_channels(outage_model_of(spark, root))
+
+
+def cause_value_counts(spark: SparkSession, root: str) -> DataFrame:
+    return why.cause_value_counts(outage_model_of(spark, root))
+
+
+# ------------------------------------------------------------------ how long
+
+
+def incident_durations(spark: SparkSession, root: str) -> DataFrame:
+    return how_long.incident_durations(outage_model_of(spark, root))
+
+
+def stage_summary(spark: SparkSession, root: str) -> DataFrame:
+    return how_long.stage_summary(outage_model_of(spark, root))
+
+
+def municipality_median(spark: SparkSession, root: str) -> DataFrame:
+    return how_long.municipality_median(outage_model_of(spark, root))
+
+
+def area_median(spark: SparkSession, root: str) -> DataFrame:
+    return how_long.area_median(outage_model_of(spark, root))
+
+
+def stage_shares(spark: SparkSession, root: str) -> DataFrame:
+    return how_long.stage_shares(outage_model_of(spark, root))
+
+
+def yearly_stage_trend(spark: SparkSession, root: str) -> DataFrame:
+    return how_long.yearly_stage_trend(outage_model_of(spark, root))
+
+
+def slowest_municipalities(spark: SparkSession, root: str) -> DataFrame:
+    return how_long.slowest_municipalities(outage_model_of(spark, root))
+
+
+def slowest_areas(spark: SparkSession, root: str) -> DataFrame:
+    return how_long.slowest_areas(outage_model_of(spark, root))
+
+
+def stage_quartiles(spark: SparkSession, root: str) -> DataFrame:
+    return exploration.stage_quartiles(outage_model_of(spark, root))
+
+
+def stage_medians(spark: SparkSession, root: str) -> DataFrame:
+    return exploration.stage_medians(outage_model_of(spark, root))
+
+
+def duration_histogram(spark: SparkSession, root: str) -> DataFrame:
+    return exploration.duration_histogram(outage_model_of(spark, root))
+
+
+def slowest_call_causes(spark: SparkSession, root: str) -> DataFrame:
+    return exploration.slowest_call_causes(outage_model_of(spark, root))
+
+
+def describe_durations(spark: SparkSession, root: str) -> DataFrame:
+    return how_long.describe_durations(outage_model_of(spark, root))
+
+
+def duration_by_group(spark: SparkSession, root: str) -> DataFrame:
+    return how_long.duration_by_group(outage_model_of(spark, root))
+
+
+def approx_area_service_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return how_long.approx_area_service_quantiles(outage_model_of(spark, root))
+
+
+# ------------------------------------------------------------------ severity
+
+
+def locate_outages(spark: SparkSession, root: str) -> DataFrame:
+    return severity.locate_outages(outage_model_of(spark, root))
+
+
+def flag_travel_outliers(spark: SparkSession, root: str) -> DataFrame:
+    return severity.flag_travel_outliers(outage_model_of(spark, root))
+
+
+def outliers_by_municipality(spark: SparkSession, root: str) -> DataFrame:
+    m = outage_model_of(spark, root)
+    return severity.outliers_by_municipality(severity.flag_travel_outliers(m), m)
+
+
+def _classified(spark: SparkSession, root: str) -> DataFrame:
+    return severity.classify_severity(severity.locate_outages(outage_model_of(spark, root)))
+
+
+def classify_severity(spark: SparkSession, root: str) -> DataFrame:
+    return _classified(spark, root)
+
+
+def severity_summary(spark: SparkSession, root: str) -> DataFrame:
+    return severity.severity_summary(_classified(spark, root))
+
+
+def severe_by_municipality(spark: SparkSession, root: str) -> DataFrame:
+    return severity.severe_by_municipality(_classified(spark, root))
+
+
+def top_critical(spark: SparkSession, root: str) -> DataFrame:
+    return severity.top_critical(_classified(spark, root))
+
+
+def rank_assets(spark: SparkSession, root: str) -> DataFrame:
+    return severity.rank_assets(_classified(spark, root))
+
+
+# ------------------------------------------------------------------ weather relation
+
+
+def weather_caused_incidents(spark: SparkSession, root: str) -> DataFrame:
+    return weather.weather_caused_incidents(outage_model_of(spark, root))
+
+
+def _attached(spark: SparkSession, root: str):
+    m = outage_model_of(spark, root)
+    w = weather_model_of(spark, root)
+    return m, w, weather.attach_weather(weather.weather_caused_incidents(m), w)
+
+
+def attach_weather(spark: SparkSession, root: str) -> DataFrame:
+    return _attached(spark, root)[2]
+
+
+def weather_hotspots(spark: SparkSession, root: str) -> DataFrame:
+    m, _, attached = _attached(spark, root)
+    return weather.weather_hotspots(attached, m)
+
+
+def weather_vs_baseline(spark: SparkSession, root: str) -> DataFrame:
+    _, w, attached = _attached(spark, root)
+    return weather.weather_vs_baseline(attached, w)
+
+
+def weather_seasonality(spark: SparkSession, root: str) -> DataFrame:
+    return weather.weather_seasonality(weather.weather_caused_incidents(outage_model_of(spark, root)))
+
+
+def weather_share(spark: SparkSession, root: str) -> DataFrame:
+    m = outage_model_of(spark, root)
+    return weather.weather_share(m, weather.weather_caused_incidents(m))

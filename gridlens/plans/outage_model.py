@@ -13,6 +13,7 @@ outages and repeated calls are collapsed before the link so it cannot fan out.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,6 +24,9 @@ from gridlens.operators import first_by, last_by
 
 CAUSE_LEVELS = ("origin", "type", "cause_group", "detail")
 
+# Reference SQL of the whole model (DuckDB dialect), used by the tests as an oracle.
+OUTAGE_MODEL_SQL = Path(__file__).with_name("outage_model.sql").read_text(encoding="utf-8")
+
 
 # ---------------------------------------------------------------- dimensions
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gridlens import config
 from gridlens.functions import in_years, is_complete, round_half_up, strip
 from gridlens.operators import median, top_k
-from gridlens.plans.outage_model import OutageModel
+from gridlens.plans.outage_model import OUTAGE_MODEL_SQL, OutageModel
 
 
 def _known(col: str = "municipality_id"):
@@ -116,3 +116,66 @@ __all__ = [
     "area_incident_rate", "municipality_area_matrix", "municipality_impact", "municipality_volume",
     "sentinel_counts", "top_call_municipalities", "top_grid_areas", "top_municipalities",
 ]
+
+
+# Reference SQL of the reports above (DuckDB), for the tests.
+TOP_MUNICIPALITIES_SQL = OUTAGE_MODEL_SQL + """
+SELECT m.name AS municipality, count(*) AS incidents
+FROM incident i JOIN municipality m USING (municipality_id)
+WHERE i.started_at < TIMESTAMP '2026-01-01' AND i.municipality_id <> '0000000'
+GROUP BY m.name ORDER BY incidents DESC, municipality ASC NULLS LAST LIMIT 20
+"""
+
+TOP_GRID_AREAS_SQL = OUTAGE_MODEL_SQL + """
+SELECT g.name AS grid_area, count(*) AS incidents
+FROM incident i JOIN grid_area g USING (area_id)
+WHERE i.started_at < TIMESTAMP '2026-01-01' AND i.area_id <> '0000000'
+GROUP BY g.name ORDER BY incidents DESC, grid_area ASC NULLS LAST LIMIT 20
+"""
+
+MUNICIPALITY_IMPACT_SQL = OUTAGE_MODEL_SQL + """
+SELECT m.name AS municipality, count(DISTINCT i.incident_key) AS incidents,
+       CAST(sum(o.customers) AS BIGINT) AS customers
+FROM incident i JOIN outage o USING (incident_key) JOIN municipality m USING (municipality_id)
+WHERE i.started_at < TIMESTAMP '2026-01-01' AND i.municipality_id <> '0000000'
+GROUP BY m.name ORDER BY customers DESC NULLS FIRST, municipality ASC NULLS LAST LIMIT 20
+"""
+
+MUNICIPALITY_AREA_MATRIX_SQL = OUTAGE_MODEL_SQL + """
+SELECT m.name AS municipality, g.name AS grid_area, count(*) AS incidents
+FROM incident i LEFT JOIN municipality m USING (municipality_id) LEFT JOIN grid_area g USING (area_id)
+GROUP BY m.name, g.name ORDER BY incidents DESC, municipality NULLS LAST, grid_area NULLS LAST
+"""
+
+MUNICIPALITY_VOLUME_SQL = OUTAGE_MODEL_SQL + """
+SELECT i.municipality_id, m.name AS municipality, count(*) AS incidents
+FROM incident i JOIN municipality m USING (municipality_id)
+WHERE i.municipality_id <> '0000000'
+GROUP BY i.municipality_id, m.name ORDER BY incidents DESC, municipality_id
+"""
+
+AREA_INCIDENT_RATE_SQL = OUTAGE_MODEL_SQL + """
+SELECT a.area_id, g.name AS grid_area, g.customers, a.incidents,
+       CAST(round(CAST(1000.0 * a.incidents / nullif(g.customers, 0) AS DECIMAL(38,9)), 1) AS DOUBLE)
+         AS rate_per_1000,
+       CAST(round(CAST(a.med AS DECIMAL(38,9)), 1) AS DOUBLE) AS median_total
+FROM (SELECT area_id, count(*) AS incidents, quantile_cont(CAST(total_min AS DOUBLE), 0.5) AS med
+      FROM incident WHERE municipality_id <> '0000000' GROUP BY area_id) a
+LEFT JOIN grid_area g USING (area_id)
+WHERE a.incidents >= 30
+ORDER BY rate_per_1000 DESC NULLS FIRST, area_id
+"""
+
+TOP_CALL_MUNICIPALITIES_SQL = OUTAGE_MODEL_SQL + """
+SELECT coalesce(regexp_replace(m.name, '^\\s+|\\s+$', '', 'g'), 'Município não identificado') AS municipality,
+       count(*) AS calls
+FROM staged_calls c LEFT JOIN municipality m USING (municipality_id)
+WHERE c.file_year BETWEEN 2021 AND 2025
+GROUP BY 1 ORDER BY calls DESC, municipality ASC LIMIT 10
+"""
+
+SENTINEL_COUNTS_SQL = OUTAGE_MODEL_SQL + """
+SELECT count(*) FILTER (WHERE municipality_id = '0000000') AS unknown_municipality,
+       count(*) FILTER (WHERE area_id = '0000000') AS unknown_area, count(*) AS total
+FROM incident WHERE started_at < TIMESTAMP '2026-01-01'
+"""

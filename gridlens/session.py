@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -17,9 +18,10 @@ RECOMMENDED_CONF = {
 
 
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8,
-                  app_name: str = "gridlens") -> SparkSession:
+                  app_name: str = "gridlens", driver_memory: str = "8g") -> SparkSession:
     """A local session for running the jobs on one machine."""
     builder = SparkSession.builder.master(f"local[{cores}]").appName(app_name)
+    builder = builder.config("spark.driver.memory", driver_memory)
     for k, v in RECOMMENDED_CONF.items():
         builder = builder.config(k, v)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
@@ -27,13 +29,22 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8,
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``; an error when it is unset."""
+    """The shared folder named by ``spark.checkpoint.dir``.
+
+    A cluster session must name one that every executor can reach; the jobs never
+    invent one there. A local-mode session without one gets a fresh scratch folder,
+    since its only executor is this machine.
+    """
     path = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: name a folder all executors share before "
-            "running jobs that write tables")
-    return path
+    if path:
+        return path
+    if spark.sparkContext.master.startswith("local"):
+        path = tempfile.mkdtemp(prefix="gridlens-")
+        spark.sparkContext.setCheckpointDir(path)
+        return spark.sparkContext.getCheckpointDir() or path
+    raise RuntimeError(
+        "spark.checkpoint.dir is not set: name a folder all executors share before "
+        "running jobs that write tables")
 
 
 def new_output_dir(spark: SparkSession, label: str) -> str:

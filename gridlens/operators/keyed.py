@@ -1,59 +1,57 @@
-"""Pick one row per key without a window.
+"""Pick one row per key by a total order.
 
-``first_by`` and ``last_by`` are aggregations over a struct whose leading fields
-encode the sort order. Spark aggregates them partially on the map side, so a key
-that holds a large share of the rows is reduced in every task before the shuffle
-instead of being sorted in a single task, as a ``row_number`` window would be.
+``first_by`` and ``last_by`` number the rows of each key with ``row_number`` and keep
+the first. Spark plans ``row_number() ... <= 1`` as a group limit that runs twice:
+once inside every map task before the shuffle (each task sends at most one row
+per key) and once after it. A key that holds a large share of the rows is
+therefore cut down in every task rather than shipped whole to a single task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # An order item is a column name, or (column name, "first" | "last") for where NULLs go.
 OrderItem = str | tuple[str, str]
 
 
-def _order_fields(order: Sequence[OrderItem], use_max: bool) -> list[Column]:
-    fields = []
-    for i, item in enumerate(order):
+def _sort_cols(order: Sequence[OrderItem], descending: bool) -> list[Column]:
+    cols = []
+    for item in order:
         name, nulls = (item, "last") if isinstance(item, str) else item
         c = F.col(name)
-        # In struct comparison NULL is the smallest value. A leading flag decides where
-        # the NULLs of this field sort; equal flags then compare the values themselves.
-        null_high = (nulls == "last") != use_max
-        flag = c.isNull() if null_high else c.isNotNull()
-        fields += [flag.alias(f"_n{i}"), c.alias(f"_v{i}")]
-    return fields
+        if descending:
+            cols.append(c.desc_nulls_first() if nulls == "first" else c.desc_nulls_last())
+        else:
+            cols.append(c.asc_nulls_first() if nulls == "first" else c.asc_nulls_last())
+    return cols
 
 
 def _pick(df: DataFrame, keys: Sequence[str], order: Sequence[OrderItem],
-          take: Sequence[str] | None, use_max: bool) -> DataFrame:
+          take: Sequence[str] | None, descending: bool) -> DataFrame:
     keys = list(keys)
     ordered = [o if isinstance(o, str) else o[0] for o in order]
     if take is None:
         take = [c for c in df.columns if c not in keys]
-    # Every remaining column breaks ties, so the pick is deterministic.
+    # Every remaining column breaks ties, so the same input always gives the same row.
     tie = [c for c in df.columns if c not in keys and c not in ordered]
-    full_order = list(order) + [(c, "last") for c in tie]
-    fields = _order_fields(full_order, use_max)
-    payload = F.struct(*[F.col(c).alias(c) for c in take]).alias("_take")
-    agg = F.max if use_max else F.min
-    picked = df.groupBy(*keys).agg(agg(F.struct(*fields, payload)).alias("_row"))
-    return picked.select(*keys, *[F.col("_row._take").getField(c).alias(c) for c in take])
+    sort = _sort_cols(order, descending) + [F.col(c).asc_nulls_last() for c in tie]
+    w = Window.partitionBy(*keys).orderBy(*sort)
+    ranked = df.withColumn("_pick", F.row_number().over(w)).filter(F.col("_pick") == 1)
+    return ranked.select(*keys, *take)
 
 
 def first_by(df: DataFrame, keys: Sequence[str], order: Sequence[OrderItem],
              take: Sequence[str] | None = None) -> DataFrame:
     """One row per ``keys``: the smallest by ``order`` (ascending; NULLs last by default).
 
-    Ties left by ``order`` are broken by the remaining columns, so the same input always
-    gives the same row. Returns ``keys`` plus ``take`` (default: all other columns).
+    Ties left by ``order`` are broken by the remaining columns, ascending. Returns
+    ``keys`` plus ``take`` (default: all other columns).
     """
-    return _pick(df, keys, order, take, use_max=False)
+    return _pick(df, keys, order, take, descending=False)
 
 
 def last_by(df: DataFrame, keys: Sequence[str], order: Sequence[OrderItem],
@@ -62,4 +60,4 @@ def last_by(df: DataFrame, keys: Sequence[str], order: Sequence[OrderItem],
 
     Pass ``(name, "first")`` to treat NULL as larger than every value.
     """
-    return _pick(df, keys, order, take, use_max=True)
+    return _pick(df, keys, order, take, descending=True)

@@ -215,6 +215,15 @@ def top_call_municipalities(spark: SparkSession, root: str) -> DataFrame:
     return where.top_call_municipalities(outage_model_of(spark, root))
 
 
+def regional_rollups(spark: SparkSession, root: str) -> DataFrame:
+    w = weather_model_of(spark, root)
+    return where.regional_rollups(outage_model_of(spark, root), w.nearest_station, w.station)
+
+
+def monthly_worse_ranking(spark: SparkSession, root: str) -> DataFrame:
+    return how_long.monthly_worse_ranking(outage_model_of(spark, root))
+
+
 # ------------------------------------------------------------------ when
 
 

@@ -158,6 +158,37 @@ def approx_area_service_quantiles(model: OutageModel, accuracy: int = 10000) ->
                       F.col("_q")[2].alias("q3")).orderBy("area_id")
 
 
+
+def monthly_worse_ranking(model: OutageModel, first_year: int = config.FIRST_YEAR,
+                          last_year: int = config.LAST_YEAR) -> DataFrame:
+    """Calendar months that are systematically slow to serve.
+
+    Over timed incidents that started in the whole years: the median total time of each
+    (year, month) is compared with that year's median over all its incidents and ranked
+    among the year's months (1 = slowest). Per month: the years seen, the years in which
+    the month was slower than its year, the mean rank, and the pooled median. Months that
+    are slower in most years come first.
+    """
+    from pyspark.sql import Window
+
+    inc = model.incident.filter(F.col("total_min").isNotNull()
+                                & F.year("started_at").between(first_year, last_year)).select(
+        F.year("started_at").alias("year"), F.month("started_at").alias("month"), "total_min")
+    per_month = inc.groupBy("year", "month").agg(median("total_min").alias("_m"))
+    per_year = inc.groupBy("year").agg(median("total_min").alias("_y"))
+    w = Window.partitionBy("year").orderBy(F.col("_m").desc(), F.col("month").asc())
+    ranked = per_month.join(per_year, "year").withColumn("_rank", F.rank().over(w))
+    pooled = inc.groupBy("month").agg(median("total_min").alias("_pooled"), F.count(F.lit(1)).alias("incidents"))
+    per = ranked.groupBy("month").agg(
+        F.count(F.lit(1)).alias("years"),
+        F.count_if(F.col("_m") > F.col("_y")).alias("years_slower"),
+        _r1(F.avg("_rank")).alias("mean_rank"))
+    return per.join(pooled, "month").select(
+        "month", "years", "years_slower", "mean_rank", "incidents",
+        _r1("_pooled").alias("median_total")).orderBy(
+        F.col("years_slower").desc(), F.col("mean_rank").asc(), "month")
+
+
 # Reference SQL of the reports above (DuckDB), for the tests.
 
 INCIDENT_DURATIONS_SQL = OUTAGE_MODEL_SQL + """

@@ -112,9 +112,39 @@ def sentinel_counts(model: OutageModel) -> DataFrame:
     )
 
 
+
+def regional_rollups(model: OutageModel, nearest_station: DataFrame, station: DataFrame) -> DataFrame:
+    """Outage figures rolled up by region, then by municipality, then for the state.
+
+    The inputs name no official regions, so a municipality's region is the catchment
+    of its nearest weather station in the latest year with stations: municipalities
+    sharing a nearest station share a region, named after the station. Incidents of
+    unknown municipalities form their own region. Rows with a NULL municipality are
+    region totals; the row with a NULL region is the state total.
+    """
+    latest = nearest_station.filter(F.col("rank") == 1).groupBy("municipality_id").agg(
+        F.max("year").alias("year"))
+    home = nearest_station.filter(F.col("rank") == 1).join(latest, ["municipality_id", "year"]).join(
+        station.select("station_id", "year", F.col("name").alias("region")), ["station_id", "year"]).select(
+        "municipality_id", "region")
+    inc = model.incident.join(home, "municipality_id", "left").withColumn(
+        "region", F.when(F.col("municipality_id") == config.SENTINEL_ID, F.lit(config.SENTINEL_NAME))
+        .otherwise(F.col("region")))
+    per_incident = model.outage.groupBy("incident_key").agg(
+        F.count(F.lit(1)).alias("_outages"), F.sum("customers").alias("_customers"))
+    named = _with_municipality_name(inc.join(per_incident, "incident_key", "left"), model)
+    return named.rollup("region", "municipality").agg(
+        F.count(F.lit(1)).alias("incidents"),
+        F.coalesce(F.sum("_outages"), F.lit(0)).cast("bigint").alias("outages"),
+        F.coalesce(F.sum("_customers"), F.lit(0)).cast("bigint").alias("customers"),
+        round_half_up(median("total_min"), 1).alias("median_total"),
+    ).orderBy(F.col("region").asc_nulls_first(), F.col("municipality").asc_nulls_first())
+
+
 __all__ = [
     "area_incident_rate", "municipality_area_matrix", "municipality_impact", "municipality_volume",
-    "sentinel_counts", "top_call_municipalities", "top_grid_areas", "top_municipalities",
+    "regional_rollups", "sentinel_counts", "top_call_municipalities", "top_grid_areas",
+    "top_municipalities",
 ]
 
 

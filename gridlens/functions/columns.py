@@ -87,12 +87,12 @@ def pct(part: str | Column, whole: str | Column, digits: int | None = 2) -> Colu
 
 
 def minutes_between(start: str | Column, end: str | Column) -> Column:
-    """Wall-clock minutes from ``start`` to ``end`` as decimal(18,6).
+    """Wall-clock minutes from ``start`` to ``end`` as a double, unrounded.
 
     Timestamps are subtracted directly, so the session time zone never shifts a span.
     """
     seconds = (col_(end) - col_(start)).cast("interval second").cast("decimal(24,6)")
-    return (seconds / F.lit(60)).cast(DECIMAL)
+    return seconds.cast("double") / F.lit(60.0)
 
 
 def shift_hours(ts: str | Column, hours: int) -> Column:

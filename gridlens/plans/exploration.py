@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from gridlens import config
 from gridlens.functions import in_years, minutes_between, round_half_up, split_levels, split_part
 from gridlens.operators import median, quantiles, top_k
-from gridlens.plans.outage_model import OutageModel
+from gridlens.plans.outage_model import OUTAGE_MODEL_SQL, OutageModel
 
 STAGE_COLUMNS = (("prep", "prep_min"), ("travel", "travel_min"), ("repair", "repair_min"))
 
@@ -210,3 +210,92 @@ def seasonal_peak(index: DataFrame, counts: DataFrame) -> DataFrame:
         "source", "path", F.col("peak_month").cast("int").alias("peak_month"),
         F.element_at(names, F.col("peak_month").cast("int")).alias("month_name"),
         "peak_index", "events").orderBy("source", "path")
+
+
+
+# Reference SQL of the reports above (DuckDB), for the tests.
+
+TOP_ORIGINS_SQL = OUTAGE_MODEL_SQL + """
+SELECT CASE WHEN trim(split_part(cause_text, ' - ', 1)) <> '' THEN trim(split_part(cause_text, ' - ', 1))
+            ELSE 'Não informado' END AS origin, count(*) AS outages
+FROM staged_outages WHERE file_year BETWEEN 2021 AND 2025
+GROUP BY 1 ORDER BY outages DESC, origin LIMIT 8
+"""
+
+TOP_SPECIFIC_CAUSES_SQL = OUTAGE_MODEL_SQL + """
+SELECT CASE WHEN coalesce(trim(split_part(cause_text, ' - ', 3)), '') <> ''
+             AND coalesce(trim(split_part(cause_text, ' - ', 4)), '') <> ''
+            THEN trim(split_part(cause_text, ' - ', 3)) || ' / ' || trim(split_part(cause_text, ' - ', 4))
+            ELSE 'Não informado' END AS cause, count(*) AS outages
+FROM staged_outages WHERE file_year BETWEEN 2021 AND 2025
+GROUP BY 1 ORDER BY outages DESC, cause LIMIT 8
+"""
+
+TOP_CHANNELS_SQL = OUTAGE_MODEL_SQL + """
+SELECT CASE WHEN trim(channel) <> '' THEN trim(channel) ELSE 'Não informado' END AS channel, count(*) AS calls
+FROM staged_calls WHERE file_year BETWEEN 2021 AND 2025
+GROUP BY 1 ORDER BY calls DESC, channel LIMIT 8
+"""
+
+DURATION_HISTOGRAM_SQL = OUTAGE_MODEL_SQL + """
+SELECT bucket, count(*) AS calls FROM (
+    SELECT (epoch(ended_at) - epoch(started_at)) / 60.0 AS m FROM staged_calls
+    WHERE file_year BETWEEN 2021 AND 2025 AND started_at IS NOT NULL AND ended_at IS NOT NULL
+      AND ended_at >= started_at) t,
+LATERAL (SELECT CASE WHEN m < 30 THEN '<30 min' WHEN m < 120 THEN '30-120 min' WHEN m < 360 THEN '2-6 h'
+                     WHEN m < 1440 THEN '6-24 h' ELSE '>24 h' END AS bucket,
+                CASE WHEN m < 30 THEN 0 WHEN m < 120 THEN 1 WHEN m < 360 THEN 2
+                     WHEN m < 1440 THEN 3 ELSE 4 END AS o) b
+GROUP BY bucket, o ORDER BY o
+"""
+
+STAGE_MEDIANS_SQL = OUTAGE_MODEL_SQL + """
+SELECT * FROM (
+    SELECT 'prep' AS stage, quantile_cont(CAST(prep_min AS DOUBLE), 0.5) AS median FROM staged_calls WHERE file_year BETWEEN 2021 AND 2025
+    UNION ALL
+    SELECT 'travel', quantile_cont(CAST(travel_min AS DOUBLE), 0.5) FROM staged_calls WHERE file_year BETWEEN 2021 AND 2025
+    UNION ALL
+    SELECT 'repair', quantile_cont(CAST(repair_min AS DOUBLE), 0.5) FROM staged_calls WHERE file_year BETWEEN 2021 AND 2025)
+"""
+
+STAGE_QUARTILES_SQL = OUTAGE_MODEL_SQL + """
+SELECT stage, count(m) AS valid, CAST(round(CAST(avg(m) AS DECIMAL(38,9)), 2) AS DOUBLE) AS mean,
+       CAST(round(CAST(quantile_cont(CAST(m AS DOUBLE), 0.25) AS DECIMAL(38,9)), 2) AS DOUBLE) AS q1,
+       CAST(round(CAST(quantile_cont(CAST(m AS DOUBLE), 0.5) AS DECIMAL(38,9)), 2) AS DOUBLE) AS median,
+       CAST(round(CAST(quantile_cont(CAST(m AS DOUBLE), 0.75) AS DECIMAL(38,9)), 2) AS DOUBLE) AS q3
+FROM (SELECT 'prep' AS stage, prep_min AS m FROM staged_calls
+      UNION ALL SELECT 'travel', travel_min FROM staged_calls
+      UNION ALL SELECT 'repair', repair_min FROM staged_calls) s
+GROUP BY stage ORDER BY median DESC NULLS LAST, stage
+"""
+
+SLOWEST_CALL_CAUSES_SQL = OUTAGE_MODEL_SQL + """
+SELECT cause, quantile_cont(CAST(m AS DOUBLE), 0.5) AS median_minutes, count(*) AS calls FROM (
+    SELECT CASE WHEN coalesce(trim(split_part(cause_text, ';', 3)), '') <> ''
+                 AND coalesce(trim(split_part(cause_text, ';', 4)), '') <> ''
+                THEN trim(split_part(cause_text, ';', 3)) || ' / ' || trim(split_part(cause_text, ';', 4))
+                ELSE 'Não informada' END AS cause,
+           (epoch(ended_at) - epoch(started_at)) / 60.0 AS m
+    FROM staged_calls
+    WHERE file_year BETWEEN 2021 AND 2025 AND started_at IS NOT NULL AND ended_at IS NOT NULL
+      AND ended_at >= started_at) t
+GROUP BY cause HAVING count(*) >= 100 ORDER BY median_minutes DESC, cause LIMIT 8
+"""
+
+CAUSE_MONTH_COUNTS_SQL = OUTAGE_MODEL_SQL + """
+, stacked AS (
+    SELECT 'Interrupções' AS source, started_at, string_split(coalesce(cause_text, ''), ' - ') AS lv
+    FROM staged_outages WHERE file_year BETWEEN 2021 AND 2025
+    UNION ALL
+    SELECT 'Ocorrências Emergenciais', started_at, string_split(coalesce(cause_text, ''), ';')
+    FROM staged_calls WHERE file_year BETWEEN 2021 AND 2025
+), cleaned AS (
+    SELECT source, CAST(year(started_at) AS INTEGER) AS year, CAST(month(started_at) AS INTEGER) AS month,
+           coalesce(nullif(trim(lv[1]), ''), 'Não informado') AS origin, coalesce(nullif(trim(lv[2]), ''), 'Não informado') AS type,
+           coalesce(nullif(trim(lv[3]), ''), 'Não informado') AS cause, coalesce(nullif(trim(lv[4]), ''), 'Não informado') AS detail
+    FROM stacked WHERE started_at IS NOT NULL AND year(started_at) BETWEEN 2021 AND 2025
+)
+SELECT source, year, month, origin, type, cause, detail,
+       origin || ' / ' || type || ' / ' || cause || ' / ' || detail AS path, count(*) AS events
+FROM cleaned GROUP BY ALL
+"""

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from gridlens import config
 from gridlens.functions import blank_to_null, pct, strip
 from gridlens.operators import median, quantiles, top_k
-from gridlens.plans.outage_model import OutageModel, earliest_calls, link_key
+from gridlens.plans.outage_model import OUTAGE_MODEL_SQL, OutageModel, earliest_calls, link_key
 
 
 def locate_outages(model: OutageModel) -> DataFrame:
@@ -168,3 +168,80 @@ def asset_mentions(classified: DataFrame) -> DataFrame:
     f = blank_to_null(strip("feeder")).isNotNull()
     return classified.agg(F.count(F.lit(1)).alias("outages"), F.count_if(s).alias("with_substation"),
                           F.count_if(f).alias("with_feeder"), F.count_if(s & f).alias("with_both"))
+
+
+
+# Reference SQL of the reports above (DuckDB), for the tests.
+
+LOCATE_OUTAGES_SQL = OUTAGE_MODEL_SQL + """
+, located AS (
+    SELECT o.order_no, o.file_year, o.area_id, o.substation, o.feeder, o.customers, o.started_at,
+           c.municipality_id,
+           coalesce(m.name, 'Município não identificado') AS municipality_name
+    FROM staged_outages o
+    LEFT JOIN earliest_calls c
+      ON c.incident_no = nullif(split_part(o.order_no, '_', 1), '') AND c.file_year = o.file_year
+    LEFT JOIN municipality m ON m.municipality_id = c.municipality_id
+)
+SELECT * FROM located
+"""
+
+_CLASSIFIED = LOCATE_OUTAGES_SQL.replace("SELECT * FROM located", """
+, cleaned AS (SELECT * REPLACE (CASE WHEN customers >= 0 THEN customers END AS customers) FROM located),
+q AS (SELECT quantile_cont(CAST(customers AS DOUBLE), 0.5) AS p50,
+             quantile_cont(CAST(customers AS DOUBLE), 0.75) AS p75,
+             quantile_cont(CAST(customers AS DOUBLE), 0.95) AS p95 FROM cleaned WHERE customers > 0),
+classified AS (
+    SELECT order_no, file_year, municipality_id, municipality_name, substation, feeder, customers,
+           CASE WHEN customers IS NULL THEN 'Sem dado' WHEN customers <= 0 THEN 'Sem impacto'
+                WHEN customers <= p50 THEN 'Baixa' WHEN customers <= p75 THEN 'Moderada'
+                WHEN customers <= p95 THEN 'Alta' ELSE 'Crítica' END AS severity
+    FROM cleaned, q)
+""")
+
+CLASSIFY_SEVERITY_SQL = _CLASSIFIED + "SELECT * FROM classified"
+
+SEVERITY_SUMMARY_SQL = _CLASSIFIED + """
+SELECT b.severity, coalesce(count(c.severity), 0) AS events, coalesce(CAST(sum(c.customers) AS BIGINT), 0) AS customers,
+       quantile_cont(CAST(c.customers AS DOUBLE), 0.5) AS median_customers,
+       CAST(round(CAST(100.0 * count(c.severity) / (SELECT count(*) FROM classified) AS DECIMAL(38,9)), 2) AS DOUBLE) AS pct
+FROM (VALUES (0, 'Crítica'), (1, 'Alta'), (2, 'Moderada'), (3, 'Baixa'), (4, 'Sem impacto'), (5, 'Sem dado'))
+     b(o, severity)
+LEFT JOIN classified c USING (severity)
+GROUP BY b.o, b.severity ORDER BY b.o
+"""
+
+SEVERE_BY_MUNICIPALITY_SQL = _CLASSIFIED + """
+SELECT municipality_id, municipality_name, count(*) AS events,
+       coalesce(CAST(sum(customers) AS BIGINT), 0) AS customers,
+       count(*) FILTER (WHERE severity IN ('Alta', 'Crítica')) AS severe_events,
+       coalesce(CAST(sum(customers) FILTER (WHERE severity IN ('Alta', 'Crítica')) AS BIGINT), 0) AS severe_customers,
+       CAST(round(CAST(100.0 * count(*) FILTER (WHERE severity IN ('Alta', 'Crítica')) / count(*) AS DECIMAL(38,9)), 2) AS DOUBLE) AS pct_severe
+FROM classified GROUP BY 1, 2
+ORDER BY severe_customers DESC, severe_events DESC, municipality_id NULLS LAST LIMIT 20
+"""
+
+TOP_CRITICAL_SQL = _CLASSIFIED + """
+SELECT file_year, order_no, municipality_name, customers FROM classified WHERE severity = 'Crítica'
+ORDER BY customers DESC, file_year, order_no NULLS LAST LIMIT 20
+"""
+
+FLAG_TRAVEL_OUTLIERS_SQL = OUTAGE_MODEL_SQL + """
+, base AS (SELECT * FROM staged_calls WHERE travel_min > 0 AND municipality_id IS NOT NULL),
+q AS (SELECT quantile_cont(CAST(travel_min AS DOUBLE), 0.25) AS q1,
+             quantile_cont(CAST(travel_min AS DOUBLE), 0.75) AS q3 FROM base)
+SELECT incident_no, file_year, municipality_id, travel_min, q3 + 1.5 * (q3 - q1) AS fence,
+       CAST(travel_min AS DOUBLE) > q3 + 1.5 * (q3 - q1) AS is_outlier
+FROM base, q
+"""
+
+OUTLIERS_BY_MUNICIPALITY_SQL = FLAG_TRAVEL_OUTLIERS_SQL.replace(
+    "SELECT incident_no, file_year, municipality_id, travel_min, q3", "\n, flagged AS (SELECT incident_no, "
+    "file_year, municipality_id, travel_min, q3").replace("FROM base, q\n", "FROM base, q)\n") + """
+SELECT f.municipality_id, coalesce(m.name, 'Município sem nome') AS municipality, count(*) AS records,
+       quantile_cont(CAST(f.travel_min AS DOUBLE), 0.5) AS median_travel, max(CAST(f.travel_min AS DOUBLE)) AS max_travel,
+       count(*) FILTER (WHERE is_outlier) AS outliers,
+       CAST(round(CAST(100.0 * count(*) FILTER (WHERE is_outlier) / count(*) AS DECIMAL(38,9)), 2) AS DOUBLE) AS pct
+FROM flagged f LEFT JOIN municipality m USING (municipality_id)
+GROUP BY 1, 2 HAVING count(*) >= 30 ORDER BY pct DESC, outliers DESC, municipality_id LIMIT 20
+"""

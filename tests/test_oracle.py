@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from gridlens import jobs
-from gridlens.plans import how_long, quality, when, where, why
+from gridlens.plans import exploration, how_long, quality, severity, when, where, why
 
 from .conftest import data_dir
 from .oracle import assert_same, run_sql
@@ -55,6 +55,21 @@ CASES = {
     "build_municipality_dimension": (jobs.build_municipality_dimension,
                                      quality.BUILD_MUNICIPALITY_DIMENSION_SQL, False),
     "rebuild_outage_model": (jobs.build_incident_fact, quality.REBUILD_OUTAGE_MODEL_SQL, False),
+    "top_origins": (jobs.top_origins, exploration.TOP_ORIGINS_SQL, True),
+    "top_specific_causes": (jobs.top_specific_causes, exploration.TOP_SPECIFIC_CAUSES_SQL, True),
+    "top_channels": (jobs.top_channels, exploration.TOP_CHANNELS_SQL, True),
+    "duration_histogram": (jobs.duration_histogram, exploration.DURATION_HISTOGRAM_SQL, True),
+    "stage_medians": (jobs.stage_medians, exploration.STAGE_MEDIANS_SQL, False),
+    "stage_quartiles": (jobs.stage_quartiles, exploration.STAGE_QUARTILES_SQL, True),
+    "slowest_call_causes": (jobs.slowest_call_causes, exploration.SLOWEST_CALL_CAUSES_SQL, True),
+    "cause_month_counts": (jobs.cause_month_counts, exploration.CAUSE_MONTH_COUNTS_SQL, False),
+    "locate_outages": (jobs.locate_outages, severity.LOCATE_OUTAGES_SQL, False),
+    "classify_severity": (jobs.classify_severity, severity.CLASSIFY_SEVERITY_SQL, False),
+    "severity_summary": (jobs.severity_summary, severity.SEVERITY_SUMMARY_SQL, True),
+    "severe_by_municipality": (jobs.severe_by_municipality, severity.SEVERE_BY_MUNICIPALITY_SQL, True),
+    "top_critical": (jobs.top_critical, severity.TOP_CRITICAL_SQL, True),
+    "flag_travel_outliers": (jobs.flag_travel_outliers, severity.FLAG_TRAVEL_OUTLIERS_SQL, False),
+    "outliers_by_municipality": (jobs.outliers_by_municipality, severity.OUTLIERS_BY_MUNICIPALITY_SQL, True),
 }
 
 

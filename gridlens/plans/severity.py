@@ -77,8 +77,9 @@ def classify_severity(located: DataFrame) -> DataFrame:
     up to P50 'Baixa', P75 'Moderada', P95 'Alta', above 'Crítica'.
     """
     rows = located.withColumn("customers", F.when(F.col("customers") >= 0, F.col("customers")))
-    q = rows.filter(F.col("customers") > 0).agg(quantiles("customers", [0.5, 0.75, 0.95]).alias("_q"))
-    p50, p75, p95 = (q.select(F.col("_q")[i]).scalar() for i in range(3))
+    thresholds = rows.filter(F.col("customers") > 0).agg(
+        quantiles("customers", [0.5, 0.75, 0.95]).alias("_q")).scalar()
+    p50, p75, p95 = (thresholds[i] for i in range(3))
     c = F.col("customers")
     crit, high, mod, low, none_, nodata = config.SEVERITY_BANDS
     band = (F.when(c.isNull(), nodata).when(c <= 0, none_).when(c <= p50, low)

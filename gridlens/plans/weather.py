@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from gridlens import config
 from gridlens.functions import contains_any_ci, in_years, is_complete, pct, round_half_up
 from gridlens.operators import first_by, median, top_k
-from gridlens.plans.outage_model import OutageModel
-from gridlens.plans.weather_model import WeatherModel
+from gridlens.plans.outage_model import OUTAGE_MODEL_SQL, OutageModel
+from gridlens.plans.weather_model import WEATHER_MODEL_SQL, WeatherModel
 
 
 def _r1(c) -> F.Column:
@@ -133,3 +133,95 @@ def station_distance_summary(weather: WeatherModel, max_km: float = config.MAX_S
     return first.groupBy("year").agg(
         median("distance_km").alias("median_km"), F.max(F.col("distance_km").cast("double")).alias("max_km"),
         F.count_if(F.col("distance_km") > max_km).alias("beyond_50")).orderBy("year")
+
+
+
+# Reference SQL of the reports above (DuckDB), for the tests. The weather part reads
+# the decoded archive lines as the view weather_text.
+_WEATHER_CTES = WEATHER_MODEL_SQL.split("\nWITH\n", 1)[1]
+OUTAGE_AND_WEATHER_SQL = OUTAGE_MODEL_SQL.rstrip() + ",\n" + _WEATHER_CTES
+
+BUILD_DAILY_WEATHER_SQL = WEATHER_MODEL_SQL + "SELECT * FROM daily_weather"
+
+BUILD_STATION_DIMENSION_SQL = WEATHER_MODEL_SQL + "SELECT * FROM station"
+
+BUILD_NEAREST_STATIONS_SQL = WEATHER_MODEL_SQL + "SELECT * FROM nearest_station"
+
+MONTHLY_CLIMATE_SQL = WEATHER_MODEL_SQL + """
+SELECT CAST(month(local_date) AS INTEGER) AS month, CAST(round(CAST(avg(temp_max) AS DECIMAL(38,9)), 1) AS DOUBLE) AS temp_max,
+       CAST(round(CAST(avg(temp_min) AS DECIMAL(38,9)), 1) AS DOUBLE) AS temp_min, CAST(round(CAST(avg(rain_mm) AS DECIMAL(38,9)), 1) AS DOUBLE) AS rain_mm, count(rain_mm) AS rain_days,
+       count(*) AS station_days
+FROM daily_weather WHERE year(local_date) BETWEEN 2021 AND 2025 GROUP BY 1 ORDER BY 1
+"""
+
+MONTHLY_GUSTS_SQL = WEATHER_MODEL_SQL + """
+SELECT CAST(month(local_date) AS INTEGER) AS month, CAST(round(CAST(avg(gust_max) AS DECIMAL(38,9)), 1) AS DOUBLE) AS gust_mean,
+       CAST(round(CAST(max(gust_max) AS DECIMAL(38,9)), 1) AS DOUBLE) AS gust_max
+FROM daily_weather WHERE year(local_date) BETWEEN 2021 AND 2025 GROUP BY 1 ORDER BY 1
+"""
+
+WEATHER_COVERAGE_SQL = WEATHER_MODEL_SQL + """
+SELECT file_year, station_id, hours, CAST(round(CAST(100.0 * none / hours AS DECIMAL(38,9)), 1) AS DOUBLE) AS pct_no_rain FROM (
+    SELECT file_year, station_id, count(*) AS hours, count(*) FILTER (WHERE rain_mm IS NULL) AS none
+    FROM hourly_cut GROUP BY 1, 2
+    UNION ALL
+    SELECT NULL, 'ALL', count(*), count(*) FILTER (WHERE rain_mm IS NULL) FROM daily_weather) t
+ORDER BY file_year NULLS LAST, station_id
+"""
+
+STATION_DISTANCE_SUMMARY_SQL = WEATHER_MODEL_SQL + """
+SELECT year, quantile_cont(CAST(distance_km AS DOUBLE), 0.5) AS median_km,
+       CAST(max(distance_km) AS DOUBLE) AS max_km, count(*) FILTER (WHERE distance_km > 50) AS beyond_50
+FROM nearest_station WHERE rank = 1 GROUP BY year ORDER BY year
+"""
+
+WEATHER_CAUSED_INCIDENTS_SQL = OUTAGE_MODEL_SQL + """
+SELECT incident_key, municipality_id, detail, started_at, CAST(year(started_at) AS INTEGER) AS year,
+       CAST(started_at AS DATE) AS event_date
+FROM incident_causes
+WHERE started_at < TIMESTAMP '2026-01-01' AND municipality_id <> '0000000'
+  AND (upper(detail) LIKE '%VENTO%' OR upper(detail) LIKE '%DESCARGA ATMOSF%'
+       OR upper(detail) LIKE '%INUNDA%' OR upper(detail) LIKE '%VEGETA%')
+"""
+
+_ATTACHED = OUTAGE_AND_WEATHER_SQL + """
+, weather_incidents AS (
+    SELECT incident_key, municipality_id, detail, started_at, CAST(year(started_at) AS INTEGER) AS year,
+           CAST(started_at AS DATE) AS event_date
+    FROM incident_causes
+    WHERE started_at < TIMESTAMP '2026-01-01' AND municipality_id <> '0000000'
+      AND (upper(detail) LIKE '%VENTO%' OR upper(detail) LIKE '%DESCARGA ATMOSF%'
+           OR upper(detail) LIKE '%INUNDA%' OR upper(detail) LIKE '%VEGETA%')
+), attached AS (
+    SELECT w.incident_key, w.municipality_id, w.event_date, b.station_id, b.rank, b.distance_km,
+           b.rain_mm, b.gust_max
+    FROM weather_incidents w,
+    LATERAL (SELECT n.station_id, n.rank, n.distance_km, d.rain_mm, d.gust_max
+             FROM nearest_station n JOIN daily_weather d
+               ON d.station_id = n.station_id AND d.local_date = w.event_date
+             WHERE n.municipality_id = w.municipality_id AND n.year = w.year AND n.distance_km <= 50
+             ORDER BY n.rank LIMIT 1) b
+)
+"""
+
+ATTACH_WEATHER_SQL = _ATTACHED + "SELECT * FROM attached"
+
+WEATHER_HOTSPOTS_SQL = _ATTACHED + """
+SELECT m.name AS municipality, CAST(date_trunc('month', a.event_date) AS DATE) AS month_start,
+       count(*) AS incidents, CAST(round(CAST(avg(a.rain_mm) AS DECIMAL(38,9)), 1) AS DOUBLE) AS mean_rain, CAST(round(CAST(avg(a.gust_max) AS DECIMAL(38,9)), 1) AS DOUBLE) AS mean_gust
+FROM attached a LEFT JOIN municipality m USING (municipality_id)
+GROUP BY 1, 2 ORDER BY incidents DESC, municipality NULLS LAST, month_start LIMIT 30
+"""
+
+WEATHER_VS_BASELINE_SQL = _ATTACHED + """
+SELECT 'incidents' AS "group", CAST(round(CAST(avg(rain_mm) AS DECIMAL(38,9)), 1) AS DOUBLE) AS mean_rain, CAST(round(CAST(avg(gust_max) AS DECIMAL(38,9)), 1) AS DOUBLE) AS mean_gust,
+       count(*) AS n_rows FROM attached
+UNION ALL
+SELECT 'all_days', CAST(round(CAST(avg(rain_mm) AS DECIMAL(38,9)), 1) AS DOUBLE), CAST(round(CAST(avg(gust_max) AS DECIMAL(38,9)), 1) AS DOUBLE), count(*)
+FROM daily_weather WHERE local_date < DATE '2026-01-01'
+"""
+
+WEATHER_SEASONALITY_SQL = WEATHER_CAUSED_INCIDENTS_SQL.replace(
+    "SELECT incident_key, municipality_id, detail, started_at,",
+    "SELECT CAST(month(started_at) AS INTEGER) AS month, count(*) AS incidents FROM (\n"
+    "SELECT incident_key, municipality_id, detail, started_at,").rstrip() + ") t GROUP BY 1 ORDER BY 1\n"

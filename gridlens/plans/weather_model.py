@@ -11,6 +11,7 @@ so the work grows with the stations near each municipality, never with all pairs
 from __future__ import annotations
 
 import math
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,6 +23,10 @@ from gridlens.session import checkpoint_dir
 from gridlens.sources import weather as wx
 
 
+# Reference SQL of the weather model (DuckDB dialect), used by the tests as an oracle.
+WEATHER_MODEL_SQL = Path(__file__).with_name("weather_model.sql").read_text(encoding="utf-8")
+
+
 def build_station(station_rows: DataFrame) -> DataFrame:
     """One record per (station, file year) with name and coordinates."""
     rows = station_rows.select("station_id", F.col("file_year").alias("year"), "name", "latitude",

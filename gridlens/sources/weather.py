@@ -28,9 +28,9 @@ def decoded_lines(lines: DataFrame, member_tag: str = config.WEATHER_MEMBER_TAG)
         F.decode("line", "ISO-8859-1").alias("text"))
 
 
-def decimal_comma(c: Column) -> Column:
-    """A number written with a decimal comma, as decimal(18,6); blank or malformed is NULL."""
-    return F.translate(strip(c), ",", ".").try_cast(DECIMAL)
+def decimal_comma(c: Column, type_: str = DECIMAL) -> Column:
+    """A number written with a decimal comma, as ``type_``; blank or malformed is NULL."""
+    return F.translate(strip(c), ",", ".").try_cast(type_)
 
 
 def members(decoded: DataFrame) -> DataFrame:
@@ -53,9 +53,9 @@ def members(decoded: DataFrame) -> DataFrame:
         F.col("_station_id").alias("station_id"),
         F.col("_name").alias("name"),
         F.col("_state").alias("state"),
-        decimal_comma(F.col("_latitude")).cast("double").alias("latitude"),
-        decimal_comma(F.col("_longitude")).cast("double").alias("longitude"),
-        decimal_comma(F.col("_altitude")).cast("double").alias("altitude"),
+        decimal_comma(F.col("_latitude"), "double").alias("latitude"),
+        decimal_comma(F.col("_longitude"), "double").alias("longitude"),
+        decimal_comma(F.col("_altitude"), "double").alias("altitude"),
         F.col("_founded").alias("founded"),
         F.coalesce(F.col("_header") == F.lit(expected), F.lit(False)).alias("header_ok"))
 

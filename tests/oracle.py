@@ -9,17 +9,28 @@ from decimal import Decimal
 
 import duckdb
 import pandas as pd
+import pyarrow.parquet as pq
 
 TABLES = ("calls_old", "calls_new", "outages_old", "outages_new", "municipality_names",
           "municipality_coords", "weather_lines")
 
 
+def _weather_text(path: str) -> pd.DataFrame:
+    """The archive lines decoded from Latin-1 (DuckDB decodes UTF-8 only)."""
+    lines = pq.read_table(path).to_pandas()
+    lines["text"] = [b.decode("latin-1") for b in lines.pop("line")]
+    return lines
+
+
 def run_sql(folder: str, sql: str) -> pd.DataFrame:
     con = duckdb.connect()
     for t in TABLES:
         path = os.path.join(folder, f"{t}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    weather = os.path.join(folder, "weather_lines.parquet")
+    if "weather_text" in sql and os.path.exists(weather):
+        con.register("weather_text", _weather_text(weather))
     return con.execute(sql).df()
 
 

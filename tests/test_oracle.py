@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from gridlens import jobs
-from gridlens.plans import exploration, how_long, quality, severity, when, where, why
+from gridlens.plans import exploration, how_long, quality, severity, weather, when, where, why
 
 from .conftest import data_dir
 from .oracle import assert_same, run_sql
@@ -70,6 +70,18 @@ CASES = {
     "top_critical": (jobs.top_critical, severity.TOP_CRITICAL_SQL, True),
     "flag_travel_outliers": (jobs.flag_travel_outliers, severity.FLAG_TRAVEL_OUTLIERS_SQL, False),
     "outliers_by_municipality": (jobs.outliers_by_municipality, severity.OUTLIERS_BY_MUNICIPALITY_SQL, True),
+    "build_daily_weather": (jobs.build_daily_weather, weather.BUILD_DAILY_WEATHER_SQL, False),
+    "build_station_dimension": (jobs.build_station_dimension, weather.BUILD_STATION_DIMENSION_SQL, False),
+    "build_nearest_stations": (jobs.build_nearest_stations, weather.BUILD_NEAREST_STATIONS_SQL, False),
+    "monthly_climate": (jobs.monthly_climate, weather.MONTHLY_CLIMATE_SQL, True),
+    "monthly_gusts": (jobs.monthly_gusts, weather.MONTHLY_GUSTS_SQL, True),
+    "weather_coverage": (jobs.weather_coverage, weather.WEATHER_COVERAGE_SQL, False),
+    "station_distance_summary": (jobs.station_distance_summary, weather.STATION_DISTANCE_SUMMARY_SQL, True),
+    "weather_caused_incidents": (jobs.weather_caused_incidents, weather.WEATHER_CAUSED_INCIDENTS_SQL, False),
+    "attach_weather": (jobs.attach_weather, weather.ATTACH_WEATHER_SQL, False),
+    "weather_hotspots": (jobs.weather_hotspots, weather.WEATHER_HOTSPOTS_SQL, True),
+    "weather_vs_baseline": (jobs.weather_vs_baseline, weather.WEATHER_VS_BASELINE_SQL, True),
+    "weather_seasonality": (jobs.weather_seasonality, weather.WEATHER_SEASONALITY_SQL, True),
 }
 
 

@@ -176,6 +176,11 @@ def missing_profile(spark: SparkSession, root: str) -> DataFrame:
     return quality.missing_profile(outage_model_of(spark, root))
 
 
+def staged_call_nulls(spark: SparkSession, root: str) -> DataFrame:
+    """NULLs in every column of the staged calls, largest first."""
+    return quality.null_counts(outage_model_of(spark, root).staged_calls)
+
+
 def weather_coverage(spark: SparkSession, root: str) -> DataFrame:
     return weather.weather_coverage(weather_model_of(spark, root))
 
@@ -263,6 +268,10 @@ def monthly_call_series(spark: SparkSession, root: str) -> DataFrame:
     return when.monthly_call_series(outage_model_of(spark, root))
 
 
+def monthly_call_labels(spark: SparkSession, root: str) -> DataFrame:
+    return when.monthly_call_labels(outage_model_of(spark, root))
+
+
 def monthly_climate(spark: SparkSession, root: str) -> DataFrame:
     return weather.monthly_climate(weather_model_of(spark, root))
 
@@ -434,6 +443,10 @@ def rank_assets(spark: SparkSession, root: str) -> DataFrame:
     return severity.rank_assets(_classified(spark, root))
 
 
+def asset_mentions(spark: SparkSession, root: str) -> DataFrame:
+    return severity.asset_mentions(_classified(spark, root))
+
+
 # ------------------------------------------------------------------ weather relation
 
 

@@ -79,10 +79,15 @@ def build_cause(staged_outages: DataFrame) -> DataFrame:
 
 
 def cause_text_ids(staged_outages: DataFrame, cause: DataFrame) -> DataFrame:
-    """(cause_text, cause_id) for every distinct outage cause text."""
+    """(cause_text, cause_id) for every distinct outage cause text.
+
+    The result is grouped by the text, so the optimizer knows the text is unique and
+    drops the lookup from plans that never read the cause id.
+    """
     levels = cause_text_levels(staged_outages)
     cond = [levels[c].eqNullSafe(cause[c]) for c in CAUSE_LEVELS]
-    return levels.join(cause, cond, "left").select(levels["cause_text"], cause["cause_id"])
+    pairs = levels.join(cause, cond, "left").select(levels["cause_text"], cause["cause_id"])
+    return pairs.groupBy("cause_text").agg(F.min("cause_id").alias("cause_id"))
 
 
 def build_grid_area(staged_outages: DataFrame) -> DataFrame:

@@ -38,7 +38,7 @@ def conform_municipality_lookup(df: DataFrame, order_col: str = "line_no") -> Da
     if order_col not in df.columns:
         raise ValueError(f"municipality lookup needs its line order column {order_col!r}")
     return df.select(
-        F.col(order_col).cast("int").alias("line_no"),
+        F.col(order_col).cast("long").alias("line_no"),
         strip(F.col(code).cast("string")).alias("municipality_id"),
         strip(F.col(name)).alias("name"),
         (strip(F.col(state)) if state else F.lit(config.DEFAULT_STATE)).alias("state"),

@@ -12,7 +12,6 @@ outages and repeated calls are collapsed before the link so it cannot fan out.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, Window
@@ -204,18 +203,55 @@ def build_outage(linked: DataFrame) -> DataFrame:
     return linked.select("order_no", "file_year", "incident_key", "customers", "started_at", "ended_at")
 
 
-@dataclass
 class OutageModel:
-    """Staged inputs, dimensions and facts of the incident model (all lazy DataFrames)."""
+    """Staged inputs, dimensions and facts of the incident model (lazy DataFrames).
 
-    staged_calls: DataFrame
-    staged_outages: DataFrame
-    municipality: DataFrame
-    cause: DataFrame
-    grid_area: DataFrame
-    linked: DataFrame
-    incident: DataFrame
-    outage: DataFrame
+    Each table is defined on first use, so a report only plans the parts it reads.
+    Tables already written elsewhere can be passed in by name.
+    """
+
+    _TABLES = ("municipality", "cause", "grid_area", "linked", "incident", "outage")
+
+    def __init__(self, staged_calls: DataFrame, staged_outages: DataFrame, lookup: DataFrame | None = None,
+                 **tables: DataFrame):
+        unknown = set(tables) - set(self._TABLES)
+        if unknown:
+            raise TypeError(f"unknown model tables {sorted(unknown)}")
+        self.staged_calls = staged_calls
+        self.staged_outages = staged_outages
+        self._lookup = lookup
+        self._tables = dict(tables)
+
+    def _get(self, name: str, build) -> DataFrame:
+        if name not in self._tables:
+            self._tables[name] = build()
+        return self._tables[name]
+
+    @property
+    def municipality(self) -> DataFrame:
+        return self._get("municipality", lambda: build_municipality(self._lookup))
+
+    @property
+    def cause(self) -> DataFrame:
+        return self._get("cause", lambda: build_cause(self.staged_outages))
+
+    @property
+    def grid_area(self) -> DataFrame:
+        return self._get("grid_area", lambda: build_grid_area(self.staged_outages))
+
+    @property
+    def linked(self) -> DataFrame:
+        return self._get("linked", lambda: link_outages(dedup_outages(self.staged_outages),
+                                                        earliest_calls(self.staged_calls)))
+
+    @property
+    def incident(self) -> DataFrame:
+        return self._get("incident", lambda: build_incident(
+            self.linked, self.municipality, cause_text_ids(self.staged_outages, self.cause)))
+
+    @property
+    def outage(self) -> DataFrame:
+        return self._get("outage", lambda: build_outage(self.linked))
 
     def incident_causes(self) -> DataFrame:
         """Incidents with their four cause levels."""
@@ -224,14 +260,7 @@ class OutageModel:
 
 def build_outage_model(staged_calls: DataFrame, staged_outages: DataFrame,
                        lookup: DataFrame) -> OutageModel:
-    municipality = build_municipality(lookup)
-    cause = build_cause(staged_outages)
-    grid_area = build_grid_area(staged_outages)
-    linked = link_outages(dedup_outages(staged_outages), earliest_calls(staged_calls))
-    incident = build_incident(linked, municipality, cause_text_ids(staged_outages, cause))
-    outage = build_outage(linked)
-    return OutageModel(staged_calls, staged_outages, municipality, cause, grid_area, linked,
-                       incident, outage)
+    return OutageModel(staged_calls, staged_outages, lookup)
 
 
 def model_from_source(spark, source) -> OutageModel:

@@ -162,7 +162,8 @@ def rebuild_outage_model(spark: SparkSession, wh: Warehouse, lookup: DataFrame)
     incident = _write(om.build_incident(linked, municipality, om.cause_text_ids(outs, cause)),
                       wh.model("incident"))
     outage = _write(om.build_outage(linked), wh.model("outage"))
-    return om.OutageModel(calls, outs, municipality, cause, grid_area, linked, incident, outage)
+    return om.OutageModel(calls, outs, municipality=municipality, cause=cause, grid_area=grid_area,
+                          linked=linked, incident=incident, outage=outage)
 
 
 def rebuild_weather_model(spark: SparkSession, wh: Warehouse, places: DataFrame) -> wm.WeatherModel:

@@ -85,7 +85,7 @@ def _covered_km(lat: Column, ring: int, cell: float, radius: float) -> Column:
 
 def build_nearest_stations(places: DataFrame, station: DataFrame, k: int = config.NEAREST_STATIONS,
                            radius_km: float = config.EARTH_RADIUS_KM, cell: float = CELL_DEGREES,
-                           first_ring: int = 1) -> DataFrame:
+                           first_ring: int = 2) -> DataFrame:
     """For each municipality and each year with stations, the ``k`` nearest stations.
 
     Distance is the haversine distance, rounded half to even to 0.1 km before ranking;
@@ -131,12 +131,12 @@ def build_nearest_stations(places: DataFrame, station: DataFrame, k: int = confi
         group = Window.partitionBy("municipality_id", "year")
         # Resolved: the ring already spans the year's whole box, or k candidates were
         # found and no station outside the ring can round to a distance this small.
-        judged = ranked.withColumn(
+        assessed = ranked.withColumn(
             "_resolved", F.col("_whole") | ((F.count(F.lit(1)).over(group) >= k)
                                             & (F.max("distance").over(group) + F.lit(0.1) <= F.col("_cover")))
         ).select("municipality_id", "year", "rank", "station_id", "distance", "_resolved").checkpoint()
-        results.append(judged.filter("_resolved").drop("_resolved"))
-        done_keys = judged.filter("_resolved").select("municipality_id", "year").distinct()
+        results.append(assessed.filter("_resolved").drop("_resolved"))
+        done_keys = assessed.filter("_resolved").select("municipality_id", "year").distinct()
         # Municipality-years whose ring spans the whole box are finished even without a candidate.
         finished = todo.filter(whole_box).select("municipality_id", "year").unionByName(done_keys)
         todo = todo.join(finished, ["municipality_id", "year"], "left_anti").checkpoint()

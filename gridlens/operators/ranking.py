@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridlens.functions import pct, round_half_up
@@ -20,15 +20,16 @@ def top_k(df: DataFrame, order: Sequence[Column], n: int | None) -> DataFrame:
     return out if n is None else out.limit(n)
 
 
-def share_of_total(df: DataFrame, count_col: str, out_col: str = "pct",
+def share_of_total(counts: DataFrame, count_col: str, out_col: str = "pct",
                    digits: int | None = 2) -> DataFrame:
-    """Add 100 * count / sum(count) over the whole frame.
+    """Add 100 * count / sum(count) to a frame of already-aggregated group counts.
 
-    The total is a scalar subquery evaluated once, not an unpartitioned window, so
-    the rows are never gathered into one task.
+    The total is a window sum over the aggregated groups (one row per group, such as a
+    cause), so it reads the group counts once instead of recomputing the input for a
+    separate total. Only the group rows, never the input rows, meet in one task.
     """
-    total = df.agg(F.sum(count_col)).scalar()
-    return df.withColumn(out_col, pct(F.col(count_col), total, digits))
+    total = F.sum(count_col).over(Window.partitionBy())
+    return counts.withColumn(out_col, pct(F.col(count_col), total, digits))
 
 
 def quantiles(c: str | Column, probs: Sequence[float]) -> Column:

@@ -6,18 +6,15 @@ from gridlens.functions.columns import (
     contains_any_ci,
     haversine_km,
     in_years,
-    is_blank,
     is_complete,
     minutes_between,
     pct,
     round_half_up,
-    shift_hours,
     split_levels,
     split_part,
     strip,
     to_decimal,
     to_int,
-    trim_spaces,
 )
 
 __all__ = [
@@ -26,16 +23,13 @@ __all__ = [
     "contains_any_ci",
     "haversine_km",
     "in_years",
-    "is_blank",
     "is_complete",
     "minutes_between",
     "pct",
     "round_half_up",
-    "shift_hours",
     "split_levels",
     "split_part",
     "strip",
     "to_decimal",
     "to_int",
-    "trim_spaces",
 ]

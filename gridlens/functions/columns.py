@@ -29,9 +29,6 @@ def strip(c: str | Column) -> Column:
     return F.regexp_replace(col_(c), _EDGE_WHITESPACE, "")
 
 
-def trim_spaces(c: str | Column) -> Column:
-    """SQL TRIM: remove leading and trailing spaces only."""
-    return F.trim(col_(c))
 
 
 def blank_to_null(c: str | Column) -> Column:
@@ -40,9 +37,6 @@ def blank_to_null(c: str | Column) -> Column:
     return F.when(t != "", t)
 
 
-def is_blank(c: str | Column) -> Column:
-    """NULL or empty once trimmed."""
-    return col_(c).isNull() | (F.trim(col_(c)) == "")
 
 
 def split_levels(c: str | Column, sep: str, levels: int = 4) -> list[Column]:
@@ -95,9 +89,6 @@ def minutes_between(start: str | Column, end: str | Column) -> Column:
     return seconds.cast("double") / F.lit(60.0)
 
 
-def shift_hours(ts: str | Column, hours: int) -> Column:
-    """A timestamp moved by a fixed number of hours."""
-    return col_(ts) + F.make_dt_interval(hours=F.lit(hours))
 
 
 def contains_any_ci(c: str | Column, patterns: Sequence[str]) -> Column:

@@ -379,6 +379,10 @@ def stage_quartiles(spark: SparkSession, root: str) -> DataFrame:
     return exploration.stage_quartiles(outage_model_of(spark, root))
 
 
+def stage_minutes_long(spark: SparkSession, root: str) -> DataFrame:
+    return exploration.stage_minutes_long(outage_model_of(spark, root))
+
+
 def stage_medians(spark: SparkSession, root: str) -> DataFrame:
     return exploration.stage_medians(outage_model_of(spark, root))
 

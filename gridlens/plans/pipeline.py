@@ -20,7 +20,6 @@ from pyspark.sql import types as T
 
 from gridlens import config
 from gridlens.plans import outage_model as om
-from gridlens.plans import quality
 from gridlens.plans import weather_model as wm
 from gridlens.sources import utility
 from gridlens.sources import weather as wx
@@ -194,7 +193,3 @@ def table_counts(model: om.OutageModel, weather: wm.WeatherModel) -> DataFrame:
         "incident": model.incident, "outage": model.outage, "station": weather.station,
         "daily_weather": weather.daily_weather, "nearest_station": weather.nearest_station,
     })
-
-
-def link_report(model: om.OutageModel) -> DataFrame:
-    return quality.link_audit(model)

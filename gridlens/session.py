@@ -35,13 +35,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
     invent one there. A local-mode session without one gets a fresh scratch folder,
     since its only executor is this machine.
     """
-    path = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if path:
-        return path
-    if spark.sparkContext.master.startswith("local"):
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    path = spark.conf.get("spark.checkpoint.dir", None)
+    if not path and sc.master.startswith("local"):
         path = tempfile.mkdtemp(prefix="gridlens-")
-        spark.sparkContext.setCheckpointDir(path)
-        return spark.sparkContext.getCheckpointDir() or path
+    if path:
+        # DataFrame.checkpoint() reads the context's folder, so name it there as well.
+        sc.setCheckpointDir(path)
+        return sc.getCheckpointDir() or path
     raise RuntimeError(
         "spark.checkpoint.dir is not set: name a folder all executors share before "
         "running jobs that write tables")

@@ -29,8 +29,11 @@ def decoded_lines(lines: DataFrame, member_tag: str = config.WEATHER_MEMBER_TAG)
 
 
 def decimal_comma(c: Column, type_: str = DECIMAL) -> Column:
-    """A number written with a decimal comma, as ``type_``; blank or malformed is NULL."""
-    return F.translate(strip(c), ",", ".").try_cast(type_)
+    """A number written with a decimal comma, as ``type_``; blank or malformed is NULL.
+
+    The cast itself ignores surrounding whitespace, so no per-field trimming is needed.
+    """
+    return F.translate(c, ",", ".").try_cast(type_)
 
 
 def members(decoded: DataFrame) -> DataFrame:
@@ -83,8 +86,8 @@ def hourly_rows(decoded: DataFrame, member_rows: DataFrame,
                 for i, name in enumerate(config.HOURLY_MEASURES)]
     parsed = checked.select(
         "file_year", "station_id",
-        F.to_date(strip(F.try_element_at(parts, F.lit(1))), "yyyy/MM/dd").alias("utc_date"),
-        strip(F.try_element_at(parts, F.lit(2))).alias("utc_hour"),
+        F.to_date(F.trim(F.try_element_at(parts, F.lit(1))), "yyyy/MM/dd").alias("utc_date"),
+        F.trim(F.try_element_at(parts, F.lit(2))).alias("utc_hour"),
         *measures)
     return parsed.filter(F.col("utc_date") <= F.lit(last_utc_date))
 

@@ -139,20 +139,25 @@ def top_critical(classified: DataFrame, n: int = 20) -> DataFrame:
 
 def rank_assets(classified: DataFrame, n: int = 20) -> DataFrame:
     """Substations, feeders and substation-feeder pairs ranked by customers in severe
-    outages; rows missing a key part are left out of that level."""
+    outages; rows missing a key part are left out of that level.
+
+    The three levels are grouping sets of one aggregation, so the located outages are
+    read and shuffled once for all of them.
+    """
     rows = classified.select(blank_to_null(strip("substation")).alias("substation"),
                              blank_to_null(strip("feeder")).alias("feeder"), "customers", "severity")
     aggs = [F.count(F.lit(1)).alias("outages"), *_impact_aggs()[1:],
-            median("customers").alias("median_customers")]
-    levels = []
-    for level, keys in (("substation", ["substation"]), ("feeder", ["feeder"]),
-                        ("substation_feeder", ["substation", "feeder"])):
-        part = rows.filter(" AND ".join(f"{k} IS NOT NULL" for k in keys)).groupBy(*keys).agg(*aggs)
-        for k in ("substation", "feeder"):
-            if k not in keys:
-                part = part.withColumn(k, F.lit(None).cast("string"))
-        levels.append(part.withColumn("level", F.lit(level)))
-    per = levels[0].unionByName(levels[1]).unionByName(levels[2]).withColumn(
+            median("customers").alias("median_customers"), F.grouping_id().alias("_gid")]
+    sets = rows.groupingSets([["substation"], ["feeder"], ["substation", "feeder"]],
+                             "substation", "feeder").agg(*aggs)
+    # grouping_id bits: substation is the high bit, feeder the low bit (1 = rolled up).
+    level = (F.when(F.col("_gid") == 1, F.lit("substation"))
+             .when(F.col("_gid") == 2, F.lit("feeder"))
+             .otherwise(F.lit("substation_feeder")))
+    complete = (((F.col("_gid") == 1) & F.col("substation").isNotNull())
+                | ((F.col("_gid") == 2) & F.col("feeder").isNotNull())
+                | ((F.col("_gid") == 0) & F.col("substation").isNotNull() & F.col("feeder").isNotNull()))
+    per = sets.filter(complete).withColumn("level", level).withColumn(
         "pct_severe", pct("severe_events", "outages", 2))
     w = Window.partitionBy("level").orderBy(
         F.col("severe_customers").desc(), F.col("severe_events").desc(),
@@ -246,3 +251,32 @@ SELECT f.municipality_id, coalesce(m.name, 'Município sem nome') AS municipalit
 FROM flagged f LEFT JOIN municipality m USING (municipality_id)
 GROUP BY 1, 2 HAVING count(*) >= 30 ORDER BY pct DESC, outliers DESC, municipality_id LIMIT 20
 """
+
+
+RANK_ASSETS_SQL = _CLASSIFIED + """
+, assets AS (
+    SELECT nullif(trim(substation), '') AS substation, nullif(trim(feeder), '') AS feeder, customers,
+           severity IN ('Alta', 'Crítica') AS severe
+    FROM classified
+), levels AS (
+    SELECT 'substation' AS level, substation, CAST(NULL AS VARCHAR) AS feeder, customers, severe
+    FROM assets WHERE substation IS NOT NULL
+    UNION ALL
+    SELECT 'feeder', NULL, feeder, customers, severe FROM assets WHERE feeder IS NOT NULL
+    UNION ALL
+    SELECT 'substation_feeder', substation, feeder, customers, severe FROM assets
+    WHERE substation IS NOT NULL AND feeder IS NOT NULL
+), per AS (
+    SELECT level, substation, feeder, count(*) AS outages, coalesce(CAST(sum(customers) AS BIGINT), 0) AS customers,
+           count(*) FILTER (WHERE severe) AS severe_events,
+           coalesce(CAST(sum(customers) FILTER (WHERE severe) AS BIGINT), 0) AS severe_customers,
+           quantile_cont(CAST(customers AS DOUBLE), 0.5) AS median_customers,
+           CAST(round(CAST(100.0 * count(*) FILTER (WHERE severe) / count(*) AS DECIMAL(38,9)), 2) AS DOUBLE) AS pct_severe
+    FROM levels GROUP BY ALL
+)
+SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY level ORDER BY severe_customers DESC, severe_events DESC,
+                                 substation NULLS LAST, feeder NULLS LAST) AS rn FROM per)
+WHERE rn <= 20
+ORDER BY level, severe_customers DESC, severe_events DESC, substation, feeder
+"""

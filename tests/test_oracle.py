@@ -70,6 +70,7 @@ CASES = {
     "top_critical": (jobs.top_critical, severity.TOP_CRITICAL_SQL, True),
     "flag_travel_outliers": (jobs.flag_travel_outliers, severity.FLAG_TRAVEL_OUTLIERS_SQL, False),
     "outliers_by_municipality": (jobs.outliers_by_municipality, severity.OUTLIERS_BY_MUNICIPALITY_SQL, True),
+    "rank_assets": (jobs.rank_assets, severity.RANK_ASSETS_SQL, False),
     "build_daily_weather": (jobs.build_daily_weather, weather.BUILD_DAILY_WEATHER_SQL, False),
     "build_station_dimension": (jobs.build_station_dimension, weather.BUILD_STATION_DIMENSION_SQL, False),
     "build_nearest_stations": (jobs.build_nearest_stations, weather.BUILD_NEAREST_STATIONS_SQL, False),

@@ -106,14 +106,25 @@ def cause_duration_tail(model: OutageModel, min_n: int = 30) -> DataFrame:
 
 def cause_value_counts(model: OutageModel, n_details: int = 10) -> DataFrame:
     """Frequency tables over all incidents: cause groups as stored (no NULL), and the
-    ``n_details`` most common details (NULL counted as a value)."""
+    ``n_details`` most common details (NULL counted as a value).
+
+    Both tables come from one aggregation with two grouping sets, so the incidents are
+    read once.
+    """
+    from pyspark.sql import Window
+
     inc = model.incident_causes()
-    groups = (inc.filter(F.col("cause_group").isNotNull()).groupBy(F.col("cause_group").alias("value"))
-              .agg(F.count(F.lit(1)).alias("count")))
-    details = inc.groupBy(F.col("detail").alias("value")).agg(F.count(F.lit(1)).alias("count"))
-    details = top_k(details, [F.col("count").desc(), F.col("value").asc_nulls_last()], n_details)
-    return (groups.select(F.lit("group").alias("kind"), "value", "count")
-            .unionByName(details.select(F.lit("detail").alias("kind"), "value", "count")))
+    sets = inc.groupingSets([["cause_group"], ["detail"]], "cause_group", "detail").agg(
+        F.count(F.lit(1)).alias("count"), F.grouping_id().alias("_gid"))
+    # grouping_id 1 = grouped by cause_group (detail rolled up), 2 = grouped by detail.
+    long = sets.select(
+        F.when(F.col("_gid") == 1, F.lit("group")).otherwise(F.lit("detail")).alias("kind"),
+        F.when(F.col("_gid") == 1, F.col("cause_group")).otherwise(F.col("detail")).alias("value"),
+        "count")
+    long = long.filter((F.col("kind") == "detail") | F.col("value").isNotNull())
+    w = Window.partitionBy("kind").orderBy(F.col("count").desc(), F.col("value").asc_nulls_last())
+    ranked = long.withColumn("_r", F.row_number().over(w))
+    return ranked.filter((F.col("kind") == "group") | (F.col("_r") <= n_details)).select("kind", "value", "count")
 
 
 __all__ = [

@@ -165,7 +165,7 @@ def monthly_worse_ranking(model: OutageModel, first_year: int = config.FIRST_YEA
 
     Over timed incidents that started in the whole years: the median total time of each
     (year, month) is compared with that year's median over all its incidents and ranked
-    among the year's months (1 = slowest). Per month: the years seen, the years in which
+    among the year's months (1 = slowest, equal medians share a rank). Per month: the years seen, the years in which
     the month was slower than its year, the mean rank, and the pooled median. Months that
     are slower in most years come first.
     """
@@ -176,7 +176,7 @@ def monthly_worse_ranking(model: OutageModel, first_year: int = config.FIRST_YEA
         F.year("started_at").alias("year"), F.month("started_at").alias("month"), "total_min")
     per_month = inc.groupBy("year", "month").agg(median("total_min").alias("_m"))
     per_year = inc.groupBy("year").agg(median("total_min").alias("_y"))
-    w = Window.partitionBy("year").orderBy(F.col("_m").desc(), F.col("month").asc())
+    w = Window.partitionBy("year").orderBy(F.col("_m").desc())
     ranked = per_month.join(per_year, "year").withColumn("_rank", F.rank().over(w))
     pooled = inc.groupBy("month").agg(median("total_min").alias("_pooled"), F.count(F.lit(1)).alias("incidents"))
     per = ranked.groupBy("month").agg(

@@ -165,9 +165,9 @@ def monthly_worse_ranking(model: OutageModel, first_year: int = config.FIRST_YEA
 
     Over timed incidents that started in the whole years: the median total time of each
     (year, month) is compared with that year's median over all its incidents and ranked
-    among the year's months (1 = slowest, equal medians share a rank). Per month: the years seen, the years in which
-    the month was slower than its year, the mean rank, and the pooled median. Months that
-    are slower in most years come first.
+    among the year's months (1 = slowest; equal medians share a rank). Per month: the
+    years seen, the years in which the month was slower than its year, the mean rank, and
+    the pooled median. Months that are slower in most years come first.
     """
     from pyspark.sql import Window
 

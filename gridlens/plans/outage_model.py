@@ -222,6 +222,11 @@ class OutageModel:
         self._lookup = lookup
         self._tables = dict(tables)
 
+    @property
+    def lookup(self) -> DataFrame | None:
+        """The municipality lookup the dimension is built from."""
+        return self._lookup
+
     def _get(self, name: str, build) -> DataFrame:
         if name not in self._tables:
             self._tables[name] = build()

@@ -85,7 +85,7 @@ def _covered_km(lat: Column, ring: int, cell: float, radius: float) -> Column:
 
 def build_nearest_stations(places: DataFrame, station: DataFrame, k: int = config.NEAREST_STATIONS,
                            radius_km: float = config.EARTH_RADIUS_KM, cell: float = CELL_DEGREES,
-                           first_ring: int = 2) -> DataFrame:
+                           first_ring: int = 4) -> DataFrame:
     """For each municipality and each year with stations, the ``k`` nearest stations.
 
     Distance is the haversine distance, rounded half to even to 0.1 km before ranking;

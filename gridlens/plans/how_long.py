@@ -265,3 +265,12 @@ SELECT cause_group, count(*) AS count, avg(CAST(total_min AS DOUBLE)) AS mean,
 FROM incident_causes WHERE cause_group IS NOT NULL AND total_min IS NOT NULL
 GROUP BY 1 ORDER BY median DESC NULLS FIRST, cause_group
 """
+
+
+DESCRIBE_DURATIONS_SQL = OUTAGE_MODEL_SQL + """
+""" + "\nUNION ALL\n".join(
+    f"SELECT '{f}' AS field, count({f}) AS count, avg(CAST({f} AS DOUBLE)) AS mean, "
+    f"stddev_samp(CAST({f} AS DOUBLE)) AS stddev, CAST(min({f}) AS DOUBLE) AS min, "
+    f"quantile_cont(CAST({f} AS DOUBLE), 0.25) AS q1, quantile_cont(CAST({f} AS DOUBLE), 0.5) AS median, "
+    f"quantile_cont(CAST({f} AS DOUBLE), 0.75) AS q3, CAST(max({f}) AS DOUBLE) AS max FROM incident"
+    for f in ("prep_min", "travel_min", "repair_min", "total_min")) + "\n"

@@ -215,3 +215,37 @@ SELECT * FROM municipality
 REBUILD_OUTAGE_MODEL_SQL = OUTAGE_MODEL_SQL + """
 SELECT * FROM incident
 """
+
+
+_CALL_FIELDS_SQL = (("incident_no", True), ("started_at", False), ("ended_at", False), ("channel", True),
+                    ("cause_text", True), ("prep_min", False), ("travel_min", False), ("repair_min", False),
+                    ("municipality_id", True))
+_OUTAGE_FIELDS_SQL = (("order_no", True), ("started_at", False), ("ended_at", False), ("cause_text", True),
+                      ("customers", False), ("area_id", True))
+
+
+def _missing_sql(source: str, table: str, fields) -> str:
+    parts = []
+    for f, text in fields:
+        miss = f"{f} IS NULL OR trim({f}) = ''" if text else f"{f} IS NULL"
+        parts.append(f"SELECT '{source}' AS source, '{f}' AS field, count(*) AS records, "
+                     f"count(*) FILTER (WHERE {miss}) AS missing, "
+                     f"CAST(round(CAST(100.0 * count(*) FILTER (WHERE {miss}) / count(*) AS DECIMAL(38,9)), 2) "
+                     f"AS DOUBLE) AS pct FROM {table} WHERE file_year BETWEEN 2021 AND 2025")
+    return "\nUNION ALL\n".join(parts)
+
+
+MISSING_PROFILE_SQL = (OUTAGE_MODEL_SQL + _missing_sql("calls", "staged_calls", _CALL_FIELDS_SQL)
+                       + "\nUNION ALL\n" + _missing_sql("outages", "staged_outages", _OUTAGE_FIELDS_SQL) + "\n")
+
+LOAD_AUDIT_SQL = OUTAGE_MODEL_SQL + """
+SELECT source, file_year, count(*) AS rows_read, count(*) FILTER (WHERE kept) AS rows_kept,
+       count(*) FILTER (WHERE kept AND file_year = 2026
+                        AND NOT coalesce(started_at <= TIMESTAMP '2026-06-30 23:59:59', false)) AS rows_cut,
+       coalesce(list_sort(array_agg(DISTINCT agent) FILTER (WHERE kept AND agent IS NOT NULL)), []) AS agents
+FROM (SELECT 'calls' AS source, file_year, started_at, agent, upper(agent) LIKE '%PERNAMBUCO%' AS kept
+      FROM conformed_calls
+      UNION ALL
+      SELECT 'outages', file_year, started_at, agent, upper(agent) LIKE '%PERNAMBUCO%' FROM conformed_outages) t
+GROUP BY source, file_year ORDER BY source, file_year
+"""

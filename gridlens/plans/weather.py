@@ -225,3 +225,23 @@ WEATHER_SEASONALITY_SQL = WEATHER_CAUSED_INCIDENTS_SQL.replace(
     "SELECT incident_key, municipality_id, detail, started_at,",
     "SELECT CAST(month(started_at) AS INTEGER) AS month, count(*) AS incidents FROM (\n"
     "SELECT incident_key, municipality_id, detail, started_at,").rstrip() + ") t GROUP BY 1 ORDER BY 1\n"
+
+
+WEATHER_SHARE_SQL = OUTAGE_MODEL_SQL + """
+, w AS (
+    SELECT incident_key FROM incident_causes
+    WHERE started_at < TIMESTAMP '2026-01-01' AND municipality_id <> '0000000'
+      AND (upper(detail) LIKE '%VENTO%' OR upper(detail) LIKE '%DESCARGA ATMOSF%'
+           OR upper(detail) LIKE '%INUNDA%' OR upper(detail) LIKE '%VEGETA%')
+), per AS (
+    SELECT i.municipality_id, count(*) AS incidents, count(w.incident_key) AS weather_incidents
+    FROM incident i LEFT JOIN w USING (incident_key)
+    WHERE i.started_at < TIMESTAMP '2026-01-01' AND i.municipality_id <> '0000000'
+    GROUP BY i.municipality_id
+)
+SELECT p.municipality_id, m.name AS municipality, p.incidents, p.weather_incidents,
+       CAST(round(CAST(100.0 * p.weather_incidents / p.incidents AS DECIMAL(38,9)), 1) AS DOUBLE) AS pct
+FROM per p LEFT JOIN municipality m USING (municipality_id)
+WHERE p.incidents >= 1000 AND p.weather_incidents > 0
+ORDER BY pct DESC, municipality_id LIMIT 20
+"""

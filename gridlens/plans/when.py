@@ -150,3 +150,11 @@ SELECT CAST(date_trunc('month', started_at) AS DATE) AS month_start, count(*) AS
 FROM staged_calls WHERE file_year BETWEEN 2021 AND 2025 AND started_at IS NOT NULL
 GROUP BY 1 ORDER BY 1
 """
+
+
+CAUSES_IN_MARCH_SQL = CAUSES_IN_MONTH_SQL.replace("month(o.started_at) = 10", "month(o.started_at) = 3")
+
+MONTHLY_CALL_LABELS_SQL = OUTAGE_MODEL_SQL + """
+SELECT strftime(started_at, '%Y-%m') AS month, count(*) AS calls FROM staged_calls
+WHERE started_at IS NOT NULL GROUP BY 1 ORDER BY 1
+"""

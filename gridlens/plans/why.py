@@ -183,3 +183,12 @@ SELECT upper(trim(cause_group)) AS cause_group, upper(trim(detail)) AS detail, c
 FROM incident_causes WHERE started_at < TIMESTAMP '2026-01-01' AND prep_min IS NOT NULL AND travel_min IS NOT NULL AND repair_min IS NOT NULL AND detail IS NOT NULL
 GROUP BY 1, 2 HAVING count(*) >= 30 ORDER BY p50 DESC NULLS FIRST, cause_group, detail
 """
+
+
+CAUSE_VALUE_COUNTS_SQL = OUTAGE_MODEL_SQL + """
+SELECT 'group' AS kind, cause_group AS value, count(*) AS count FROM incident_causes
+WHERE cause_group IS NOT NULL GROUP BY cause_group
+UNION ALL
+SELECT * FROM (SELECT 'detail', detail, count(*) AS n FROM incident_causes GROUP BY detail
+               ORDER BY n DESC, detail NULLS LAST LIMIT 10)
+"""

@@ -8,6 +8,7 @@ import os
 from decimal import Decimal
 
 import duckdb
+import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
 
@@ -41,6 +42,8 @@ def _norm(v):
         if math.isnan(v):
             return None
         return round(v, 6)
+    if isinstance(v, (list, tuple, np.ndarray)):
+        return tuple(_norm(x) for x in (v.tolist() if isinstance(v, np.ndarray) else v))
     if hasattr(v, "item"):
         return _norm(v.item())
     if isinstance(v, pd.Timestamp):

@@ -71,6 +71,13 @@ CASES = {
     "flag_travel_outliers": (jobs.flag_travel_outliers, severity.FLAG_TRAVEL_OUTLIERS_SQL, False),
     "outliers_by_municipality": (jobs.outliers_by_municipality, severity.OUTLIERS_BY_MUNICIPALITY_SQL, True),
     "rank_assets": (jobs.rank_assets, severity.RANK_ASSETS_SQL, False),
+    "describe_durations": (jobs.describe_durations, how_long.DESCRIBE_DURATIONS_SQL, False),
+    "cause_value_counts": (jobs.cause_value_counts, why.CAUSE_VALUE_COUNTS_SQL, False),
+    "causes_in_march": (jobs.causes_in_march, when.CAUSES_IN_MARCH_SQL, False),
+    "monthly_call_labels": (jobs.monthly_call_labels, when.MONTHLY_CALL_LABELS_SQL, True),
+    "missing_profile": (jobs.missing_profile, quality.MISSING_PROFILE_SQL, False),
+    "load_audit": (jobs.load_audit, quality.LOAD_AUDIT_SQL, True),
+    "weather_share": (jobs.weather_share, weather.WEATHER_SHARE_SQL, True),
     "build_daily_weather": (jobs.build_daily_weather, weather.BUILD_DAILY_WEATHER_SQL, False),
     "build_station_dimension": (jobs.build_station_dimension, weather.BUILD_STATION_DIMENSION_SQL, False),
     "build_nearest_stations": (jobs.build_nearest_stations, weather.BUILD_NEAREST_STATIONS_SQL, False),

@@ -245,3 +245,19 @@ FROM per p LEFT JOIN municipality m USING (municipality_id)
 WHERE p.incidents >= 1000 AND p.weather_incidents > 0
 ORDER BY pct DESC, municipality_id LIMIT 20
 """
+
+
+TABLE_COUNTS_SQL = OUTAGE_AND_WEATHER_SQL + """
+SELECT 'staged_calls' AS table_name, count(*) AS row_count FROM staged_calls
+UNION ALL SELECT 'staged_outages', count(*) FROM staged_outages
+UNION ALL SELECT 'staged_hourly', count(*) FROM hourly_cut
+UNION ALL SELECT 'staged_stations', count(*) FROM station
+UNION ALL SELECT 'municipality', count(*) FROM municipality
+UNION ALL SELECT 'cause', count(*) FROM cause
+UNION ALL SELECT 'grid_area', count(*) FROM grid_area
+UNION ALL SELECT 'incident', count(*) FROM incident
+UNION ALL SELECT 'outage', count(*) FROM outage
+UNION ALL SELECT 'station', count(*) FROM station
+UNION ALL SELECT 'daily_weather', count(*) FROM daily_weather
+UNION ALL SELECT 'nearest_station', count(*) FROM nearest_station
+"""

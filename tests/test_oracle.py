@@ -71,6 +71,7 @@ CASES = {
     "flag_travel_outliers": (jobs.flag_travel_outliers, severity.FLAG_TRAVEL_OUTLIERS_SQL, False),
     "outliers_by_municipality": (jobs.outliers_by_municipality, severity.OUTLIERS_BY_MUNICIPALITY_SQL, True),
     "rank_assets": (jobs.rank_assets, severity.RANK_ASSETS_SQL, False),
+    "table_counts": (jobs.table_counts, weather.TABLE_COUNTS_SQL, False),
     "describe_durations": (jobs.describe_durations, how_long.DESCRIBE_DURATIONS_SQL, False),
     "cause_value_counts": (jobs.cause_value_counts, why.CAUSE_VALUE_COUNTS_SQL, False),
     "causes_in_march": (jobs.causes_in_march, when.CAUSES_IN_MARCH_SQL, False),

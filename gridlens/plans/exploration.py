@@ -299,3 +299,22 @@ SELECT source, year, month, origin, type, cause, detail,
        origin || ' / ' || type || ' / ' || cause || ' / ' || detail AS path, count(*) AS events
 FROM cleaned GROUP BY ALL
 """
+
+
+SEASONAL_INDEX_SQL = CAUSE_MONTH_COUNTS_SQL.replace(
+    "\nSELECT source, year, month, origin, type, cause, detail,",
+    "\n, counts AS (SELECT source, year, month, origin, type, cause, detail,", 1).rstrip() + """)
+, totals AS (SELECT source, path, cause, detail, sum(events) AS ev FROM counts GROUP BY ALL),
+top_paths AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY source ORDER BY ev DESC, path) AS rn
+                            FROM totals) t WHERE rn <= 6),
+source_years AS (SELECT DISTINCT source, year FROM counts),
+grid AS (SELECT p.source, p.path, p.cause || ' / ' || p.detail AS label, y.year, CAST(m.month AS INTEGER) AS month
+         FROM top_paths p JOIN source_years y USING (source), range(1, 13) m(month)),
+filled AS (SELECT g.*, coalesce(c.n, 0) AS n FROM grid g
+           LEFT JOIN (SELECT source, path, year, month, sum(events) AS n FROM counts GROUP BY ALL) c
+           USING (source, path, year, month)),
+indexed AS (SELECT *, CASE WHEN sum(n) OVER (PARTITION BY source, path, year) > 0
+                           THEN 12.0 * n / sum(n) OVER (PARTITION BY source, path, year) END AS i FROM filled)
+SELECT source, path, label, month, avg(i) AS seasonal_index FROM indexed
+GROUP BY source, path, label, month ORDER BY source, path, month
+"""

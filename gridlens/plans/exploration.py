@@ -318,3 +318,29 @@ indexed AS (SELECT *, CASE WHEN sum(n) OVER (PARTITION BY source, path, year) >
 SELECT source, path, label, month, avg(i) AS seasonal_index FROM indexed
 GROUP BY source, path, label, month ORDER BY source, path, month
 """
+
+
+_COUNTS_CTE = CAUSE_MONTH_COUNTS_SQL.replace(
+    "\nSELECT source, year, month, origin, type, cause, detail,",
+    "\n, counts AS (SELECT source, year, month, origin, type, cause, detail,", 1).rstrip() + ")\n"
+
+CAUSE_PATH_RANKING_SQL = _COUNTS_CTE + """
+, per AS (SELECT source, path, sum(events) AS events FROM counts GROUP BY ALL)
+SELECT source, path, events, pct, CAST(rnk AS INTEGER) AS rank FROM (
+    SELECT source, path, events, 100.0 * events / sum(events) OVER (PARTITION BY source) AS pct,
+           row_number() OVER (PARTITION BY source ORDER BY events DESC, path) AS rnk FROM per) r
+WHERE rnk <= 10 ORDER BY source, rank
+"""
+
+SEASONAL_PEAK_SQL = SEASONAL_INDEX_SQL.replace(
+    "SELECT source, path, label, month, avg(i) AS seasonal_index FROM indexed\n"
+    "GROUP BY source, path, label, month ORDER BY source, path, month",
+    """, seasonal AS (SELECT source, path, month, avg(i) AS seasonal_index FROM indexed GROUP BY ALL)
+SELECT s.source, s.path, s.month AS peak_month,
+       ['Janeiro', 'Fevereiro', 'Março', 'Abril', 'Maio', 'Junho', 'Julho', 'Agosto', 'Setembro', 'Outubro',
+        'Novembro', 'Dezembro'][s.month] AS month_name,
+       s.seasonal_index AS peak_index, t.ev AS events
+FROM (SELECT *, row_number() OVER (PARTITION BY source, path ORDER BY seasonal_index DESC, month) AS rn
+      FROM seasonal WHERE seasonal_index IS NOT NULL) s
+JOIN totals t USING (source, path)
+WHERE rn = 1 ORDER BY source, path""")

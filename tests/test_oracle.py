@@ -73,6 +73,8 @@ CASES = {
     "rank_assets": (jobs.rank_assets, severity.RANK_ASSETS_SQL, False),
     "table_counts": (jobs.table_counts, weather.TABLE_COUNTS_SQL, False),
     "seasonal_index": (jobs.seasonal_index, exploration.SEASONAL_INDEX_SQL, True),
+    "seasonal_peak": (jobs.seasonal_peak, exploration.SEASONAL_PEAK_SQL, True),
+    "cause_path_ranking": (jobs.cause_path_ranking, exploration.CAUSE_PATH_RANKING_SQL, True),
     "describe_durations": (jobs.describe_durations, how_long.DESCRIBE_DURATIONS_SQL, False),
     "cause_value_counts": (jobs.cause_value_counts, why.CAUSE_VALUE_COUNTS_SQL, False),
     "causes_in_march": (jobs.causes_in_march, when.CAUSES_IN_MARCH_SQL, False),

@@ -3,7 +3,7 @@
 1. Every text gets a digest of its set of shingles and a MinHash signature. Texts with equal
    sets form a *class*, and only one text of each class goes on.
 2. Classes that agree in a band of their signatures are candidates. In each band's bucket all
-   are paired with the bucket's first member only, so a large group of copies costs as many
+   are paired with one central member only, so a large group of edited copies costs as many
    pairs as it has members.
 3. A pair's MinHash values are compared a few at a time. It is dropped as soon as the
    probability that it reaches the threshold falls below a tolerance. The Jaccard similarity of
@@ -45,7 +45,10 @@ def min_hashes(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 
 def sketch(documents: DataFrame, width: int = WIDTH) -> DataFrame:
-    """doc_id, digest of the shingle set, signature and band hashes of every document."""
+    """doc_id, digest and size of the shingle set, signature and band hashes of every document.
+
+    The signature keeps 16 bits of each MinHash value, enough to tell whether two are equal.
+    """
 
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         band = mix(np.arange(1, BANDS + 1, dtype=np.uint64))
@@ -62,12 +65,12 @@ def sketch(documents: DataFrame, width: int = WIDTH) -> DataFrame:
                     for i in range(ROWS):
                         keys = mix(keys + signed[:, i::ROWS])
                     for i, own, key in zip(some, signed, keys.view(np.int64), strict=True):
-                        signatures[i], bands[i] = own.tobytes(), key
+                        signatures[i], bands[i] = own.astype(np.uint16).tobytes(), key
                 yield pd.DataFrame({"doc_id": ids[part], "digest": [xxhash.xxh3_128_digest(s) for s in sets],
-                                    "signature": signatures, "bands": bands})
+                                    "size": [len(s) // 8 for s in sets], "signature": signatures, "bands": bands})
 
     return documents.select("doc_id", "text").where("doc_id is not null").mapInPandas(
-        rows, "doc_id long, digest binary, signature binary, bands array<long>")
+        rows, "doc_id long, digest binary, size long, signature binary, bands array<long>")
 
 
 def least_matches(threshold: float, tolerance: float, step: int = ROWS * 4) -> dict[int, int]:
@@ -91,7 +94,7 @@ def prune(pairs: DataFrame, sketches: DataFrame, threshold: float, tolerance: fl
 
     @F.pandas_udf("boolean")
     def likely(left: pd.Series, right: pd.Series) -> pd.Series:
-        a, b = (np.frombuffer(b"".join(x), np.uint32).reshape(len(x), -1) for x in (left, right))
+        a, b = (np.frombuffer(b"".join(x), np.uint16).reshape(len(x), -1) for x in (left, right))
         alive, matches, done = np.arange(len(left)), np.zeros(len(left), int), 0
         for n, least in needed.items():
             matches[alive] += (a[alive, done:n] == b[alive, done:n]).sum(axis=1)
@@ -138,8 +141,8 @@ def verify(pairs: DataFrame, documents: DataFrame, width: int, threshold: float)
     def reaches(left: pd.Series, right: pd.Series) -> pd.Series:
         return pd.Series([jaccard(a, b) >= threshold for a, b in zip(left, right, strict=True)], dtype=bool)
 
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = shingle_sets(documents, ids, width).dropDuplicates(["doc_id"]).checkpoint()
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct().checkpoint()
+    sets = shingle_sets(documents, broadcast_if_small(ids), width).dropDuplicates(["doc_id"]).checkpoint()
     return (
         pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("left")), "a")
         .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("right")), "b")
@@ -169,6 +172,59 @@ def connected(links: DataFrame) -> DataFrame:
             return groups
 
 
+def in_buckets(sketches: DataFrame) -> DataFrame:
+    """bucket, n (its members), a (its centre) and b (each member) of buckets of two or more.
+
+    The centre is the member that meets most others over all its buckets. In a group of edited
+    copies that is the text with the fewest edits, to which the others are closest.
+    """
+    placed = sketches.select(F.col("doc_id").alias("b"), F.explode("bands").alias("bucket"))
+    sizes = placed.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    members = placed.join(sizes, "bucket").checkpoint()
+    meets = members.groupBy("b").agg(F.sum("n").alias("meets"))
+    centres = members.join(meets, "b").groupBy("bucket").agg(
+        (-F.max(F.struct("meets", (-F.col("b")).alias("minus_id")))["minus_id"]).alias("a"))
+    return members.join(centres, "bucket").select("bucket", "n", "a", "b")
+
+
+def still_apart(shared: DataFrame, groups: DataFrame, sizes: DataFrame, documents: DataFrame,
+                width: int, threshold: float) -> DataFrame:
+    """Pairs (a, b) of a bucket's members that their links to its centre left in different groups.
+
+    A text can't share the shingles that no other member of these buckets has. That limits its
+    similarity to each of them, so copies with too many edits of their own drop out without being
+    compared with the whole group they come from.
+    """
+    others = shared.where("n > 2 and a <> b").select("bucket", F.col("b").alias("doc_id")) \
+        .join(groups, "doc_id", "left").withColumn("group", F.coalesce("group", "doc_id"))
+    apart = others.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high")) \
+        .where("low < high").select("bucket")
+    others = others.join(apart, "bucket", "left_semi").checkpoint()
+    sets = shingle_sets(documents, broadcast_if_small(others.select("doc_id").distinct().checkpoint()), width)
+    own = sets.dropDuplicates(["doc_id"]).mapInPandas(_shingle_rows, "doc_id long, shingle long") \
+        .groupBy("shingle").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n")).where("n = 1") \
+        .groupBy("doc_id").agg(F.count("*").alias("own"))
+    bounded = sizes.join(own, "doc_id", "left").select(
+        "doc_id", "size", (F.col("size") - F.coalesce("own", F.lit(0))).alias("common"))
+    members = others.join(bounded, "doc_id").select("bucket", "doc_id", "group", "size", "common").checkpoint()
+    most = F.least("a_common", "b_common")
+    left, right = (members.toDF("bucket", s, *(f"{s}_{c}" for c in ("group", "size", "common"))) for s in "ab")
+    return left.join(right, "bucket").where("a_group < b_group") \
+        .where(most >= threshold * (F.col("a_size") + F.col("b_size") - most)) \
+        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+
+
+def _shingle_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for doc_id, shingles in zip(batch["doc_id"], batch["shingles"], strict=True):
+            yield pd.DataFrame({"doc_id": doc_id, "shingle": np.frombuffer(shingles, np.int64)})
+
+
+def broadcast_if_small(df: DataFrame, rows: int = 1_000_000) -> DataFrame:
+    """Broadcast a narrow table of up to ``rows`` rows; leave a larger one to a shuffled join."""
+    return F.broadcast(df) if df.count() <= rows else df
+
+
 def join_similar(documents: DataFrame, width: int = WIDTH, threshold: float = THRESHOLD,
                  tolerance: float = TOLERANCE) -> tuple[DataFrame, DataFrame]:
     """Groups of similar documents, and the links between their different texts.
@@ -189,24 +245,15 @@ def join_similar(documents: DataFrame, width: int = WIDTH, threshold: float = TH
     firsts = sketches.join(copies, (sketches.digest == copies.digest) & (sketches.doc_id == copies["first"]),
                            "left_semi").dropDuplicates(["doc_id"])
 
-    placed = firsts.select("doc_id", F.explode("bands").alias("bucket"))
-    buckets = placed.groupBy("bucket").agg(F.min("doc_id").alias("a"), F.count("*").alias("n")).where("n > 1")
-    shared = placed.join(buckets, "bucket").withColumnRenamed("doc_id", "b").where("a <> b").checkpoint()
+    shared = in_buckets(firsts).checkpoint()
 
     def linked(pairs: DataFrame) -> DataFrame:
         likely = prune(pairs.distinct(), firsts, threshold, tolerance).checkpoint()
         return verify(likely, documents, width, threshold).checkpoint()
 
-    links = linked(shared.select("a", "b"))
+    links = linked(shared.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")))
     groups = connected(links)
-    # Others in a bucket of three or more that their links to its first member left apart.
-    others = shared.where("n > 2").select("bucket", F.col("b").alias("doc_id")) \
-        .join(groups, "doc_id", "left").withColumn("group", F.coalesce("group", "doc_id"))
-    apart = others.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high")) \
-        .where("low < high").select("bucket")
-    others = others.join(apart, "bucket", "left_semi")
-    across = others.toDF("bucket", "a", "a_group").join(others.toDF("bucket", "b", "b_group"), "bucket") \
-        .where("a_group < b_group").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    across = still_apart(shared, groups, firsts.select("doc_id", "size"), documents, width, threshold)
     more = linked(across)
     if not more.isEmpty():
         links = links.union(more).distinct().checkpoint()

@@ -20,7 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridlens.llm.shingles import mix, runs, shingle_hashes
@@ -88,12 +88,12 @@ def least_matches(threshold: float, tolerance: float, step: int = ROWS * 4) -> d
             for n in range(step, BANDS * ROWS + 1, step)}
 
 
-def prune(pairs: DataFrame, sketches: DataFrame, threshold: float, tolerance: float) -> DataFrame:
-    """Candidate pairs (a, b) that may still reach the threshold by their signatures."""
+def likely(left: str, right: str, threshold: float, tolerance: float) -> Column:
+    """Whether two columns of signatures may still belong to texts that reach the threshold."""
     needed = least_matches(threshold, tolerance)
 
     @F.pandas_udf("boolean")
-    def likely(left: pd.Series, right: pd.Series) -> pd.Series:
+    def compare(left: pd.Series, right: pd.Series) -> pd.Series:
         a, b = (np.frombuffer(b"".join(x), np.uint16).reshape(len(x), -1) for x in (left, right))
         alive, matches, done = np.arange(len(left)), np.zeros(len(left), int), 0
         for n, least in needed.items():
@@ -103,12 +103,7 @@ def prune(pairs: DataFrame, sketches: DataFrame, threshold: float, tolerance: fl
         out[alive] = True
         return pd.Series(out)
 
-    signed = sketches.select("doc_id", "signature")
-    return (
-        pairs.join(signed.select(F.col("doc_id").alias("a"), F.col("signature").alias("left")), "a")
-        .join(signed.select(F.col("doc_id").alias("b"), F.col("signature").alias("right")), "b")
-        .where(likely("left", "right")).select("a", "b")
-    )
+    return compare(left, right)
 
 
 def shingle_sets(documents: DataFrame, ids: DataFrame, width: int) -> DataFrame:
@@ -187,13 +182,13 @@ def in_buckets(sketches: DataFrame) -> DataFrame:
     return members.join(centres, "bucket").select("bucket", "n", "a", "b")
 
 
-def still_apart(shared: DataFrame, groups: DataFrame, sizes: DataFrame, documents: DataFrame,
-                width: int, threshold: float) -> DataFrame:
-    """Pairs (a, b) of a bucket's members that their links to its centre left in different groups.
+def still_apart(shared: DataFrame, groups: DataFrame, sketches: DataFrame, documents: DataFrame,
+                width: int, threshold: float, tolerance: float) -> DataFrame:
+    """Likely pairs (a, b) of a bucket's members that their links left in different groups.
 
     A text can't share the shingles that no other member of these buckets has. That limits its
     similarity to each of them, so copies with too many edits of their own drop out without being
-    compared with the whole group they come from.
+    compared with the whole group they come from. A pair is compared in its first bucket only.
     """
     others = shared.where("n > 2 and a <> b").select("bucket", F.col("b").alias("doc_id")) \
         .join(groups, "doc_id", "left").withColumn("group", F.coalesce("group", "doc_id"))
@@ -204,13 +199,15 @@ def still_apart(shared: DataFrame, groups: DataFrame, sizes: DataFrame, document
     own = sets.dropDuplicates(["doc_id"]).mapInPandas(_shingle_rows, "doc_id long, shingle long") \
         .groupBy("shingle").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n")).where("n = 1") \
         .groupBy("doc_id").agg(F.count("*").alias("own"))
-    bounded = sizes.join(own, "doc_id", "left").select(
-        "doc_id", "size", (F.col("size") - F.coalesce("own", F.lit(0))).alias("common"))
-    members = others.join(bounded, "doc_id").select("bucket", "doc_id", "group", "size", "common").checkpoint()
+    columns = ["group", "size", "common", "bands", "signature"]
+    members = others.join(sketches, "doc_id").join(own, "doc_id", "left") \
+        .withColumn("common", F.col("size") - F.coalesce("own", F.lit(0))).select("bucket", "doc_id", *columns)
+    left, right = (members.toDF("bucket", s, *(f"{s}_{c}" for c in columns)) for s in "ab")
     most = F.least("a_common", "b_common")
-    left, right = (members.toDF("bucket", s, *(f"{s}_{c}" for c in ("group", "size", "common"))) for s in "ab")
     return left.join(right, "bucket").where("a_group < b_group") \
         .where(most >= threshold * (F.col("a_size") + F.col("b_size") - most)) \
+        .where(F.array_intersect("a_bands", "b_bands")[0] == F.col("bucket")) \
+        .where(likely("a_signature", "b_signature", threshold, tolerance)) \
         .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
 
 
@@ -247,14 +244,15 @@ def join_similar(documents: DataFrame, width: int = WIDTH, threshold: float = TH
 
     shared = in_buckets(firsts).checkpoint()
 
-    def linked(pairs: DataFrame) -> DataFrame:
-        likely = prune(pairs.distinct(), firsts, threshold, tolerance).checkpoint()
-        return verify(likely, documents, width, threshold).checkpoint()
-
-    links = linked(shared.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")))
+    signed = firsts.select("doc_id", "signature")
+    pairs = shared.where("a <> b").select("a", "b").distinct() \
+        .join(signed.toDF("a", "left"), "a").join(signed.toDF("b", "right"), "b") \
+        .where(likely("left", "right", threshold, tolerance)).select("a", "b").checkpoint()
+    links = verify(pairs, documents, width, threshold).select(
+        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().checkpoint()
     groups = connected(links)
-    across = still_apart(shared, groups, firsts.select("doc_id", "size"), documents, width, threshold)
-    more = linked(across)
+    pairs = still_apart(shared, groups, firsts, documents, width, threshold, tolerance).checkpoint()
+    more = verify(pairs, documents, width, threshold).checkpoint()
     if not more.isEmpty():
         links = links.union(more).distinct().checkpoint()
         groups = connected(links)

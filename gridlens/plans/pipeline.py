@@ -6,12 +6,13 @@ empty load leaves the year empty. Rebuilds replace all tables of one model (the
 outage model or the weather model) and never touch the other's tables.
 
 Every write goes through Spark's commit protocol, so a lost executor only makes
-its tasks run again; a failed job leaves the previous folder contents in place
-until the new files are committed.
+its tasks run again. A failed yearly load leaves the old rows in place. A failed
+rebuild is run again: staging, from which it starts, is never touched by it.
 """
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,10 +55,31 @@ STAGED_STATION_TYPES = T.StructType([
 
 
 def replace_year(df: DataFrame, table_path: str, year: int) -> None:
-    """Overwrite the ``file_year=year`` folder of a partitioned table with ``df``'s rows
-    of that year (an empty frame empties the year)."""
-    rows = df.filter(F.col("file_year") == year).drop("file_year")
-    rows.write.mode("overwrite").parquet(f"{table_path.rstrip('/')}/file_year={year}")
+    """Replace one ``file_year`` of a partitioned table with ``df``'s rows of that year.
+
+    The new rows are written in full before the old ones go, so a failed load leaves the year as
+    it was. An empty frame empties the year.
+    """
+    rows = df.filter(F.col("file_year") == year)
+    if rows.isEmpty():
+        rows.drop("file_year").write.mode("overwrite").parquet(f"{table_path.rstrip('/')}/file_year={year}")
+    else:
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+            .partitionBy("file_year").parquet(table_path)
+
+
+def published_calls(spark: SparkSession, source: SourceFolder, year: int) -> DataFrame:
+    """The calls of a file year in common columns, from whichever layout has them."""
+    old = utility.read_utility_file(spark, source.calls_old, utility.CALLS_OLD_SCHEMA, year)
+    new = utility.read_utility_file(spark, source.calls_new, utility.CALLS_NEW_SCHEMA, year)
+    return utility.conform_calls(old).unionByName(utility.conform_calls(new))
+
+
+def published_outages(spark: SparkSession, source: SourceFolder, year: int) -> DataFrame:
+    """The outages of a file year in common columns, from whichever layout has them."""
+    old = utility.read_utility_file(spark, source.outages_old, utility.OUTAGES_OLD_SCHEMA, year)
+    new = utility.read_utility_file(spark, source.outages_new, utility.OUTAGES_NEW_SCHEMA, year)
+    return utility.conform_outages(old).unionByName(utility.conform_outages(new))
 
 
 def read_staged(spark: SparkSession, table_path: str, types: T.StructType) -> DataFrame:
@@ -69,9 +91,7 @@ def read_staged(spark: SparkSession, table_path: str, types: T.StructType) -> Da
 def load_calls_year(spark: SparkSession, source: SourceFolder, wh: Warehouse, year: int,
                     pattern: str = config.AGENT_PATTERN) -> DataFrame:
     """Load the calls file of ``year`` (either layout) into staging; returns its load audit."""
-    path, schema = ((source.calls_new, utility.CALLS_NEW_SCHEMA) if year >= config.PERIOD_END_FILE_YEAR
-                    else (source.calls_old, utility.CALLS_OLD_SCHEMA))
-    raw = utility.conform_calls(utility.read_utility_file(spark, path, schema, year))
+    raw = published_calls(spark, source, year)
     replace_year(utility.stage(raw, pattern), wh.staging("calls"), year)
     return utility.load_audit(raw, "calls", pattern)
 
@@ -79,9 +99,7 @@ def load_calls_year(spark: SparkSession, source: SourceFolder, wh: Warehouse, ye
 def load_outages_year(spark: SparkSession, source: SourceFolder, wh: Warehouse, year: int,
                       pattern: str = config.AGENT_PATTERN) -> DataFrame:
     """Load the outages file of ``year`` (either layout) into staging; returns its load audit."""
-    path, schema = ((source.outages_new, utility.OUTAGES_NEW_SCHEMA) if year >= config.PERIOD_END_FILE_YEAR
-                    else (source.outages_old, utility.OUTAGES_OLD_SCHEMA))
-    raw = utility.conform_outages(utility.read_utility_file(spark, path, schema, year))
+    raw = published_outages(spark, source, year)
     replace_year(utility.stage(raw, pattern), wh.staging("outages"), year)
     return utility.load_audit(raw, "outages", pattern)
 
@@ -121,8 +139,11 @@ def file_years(df: DataFrame) -> list[int]:
 
 
 def weather_years(lines: DataFrame) -> list[int]:
+    """The years of the archives; a name other than ``yyyy.zip`` fails rather than being skipped."""
     names = [r[0] for r in lines.select("archive").distinct().collect()]
-    return sorted({int(n[:4]) for n in names if n[:4].isdigit()})
+    if odd := sorted(n for n in names if not re.fullmatch(r"\d{4}\.zip", n)):
+        raise ValueError(f"{len(odd)} weather archives are not named by year, such as {odd[0]}")
+    return sorted(int(n[:4]) for n in names)
 
 
 def staged_calls(spark: SparkSession, wh: Warehouse) -> DataFrame:

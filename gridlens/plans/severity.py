@@ -72,20 +72,19 @@ def outliers_by_municipality(flagged: DataFrame, model: OutageModel, min_n: int
 def classify_severity(located: DataFrame) -> DataFrame:
     """Band each located outage by customers affected.
 
-    Negative counts are treated as missing. P50, P75 and P95 of the positive counts
-    (exact, one global aggregate) split the rest: NULL 'Sem dado', 0 'Sem impacto',
-    up to P50 'Baixa', P75 'Moderada', P95 'Alta', above 'Crítica'.
+    Counts stay as published. NULL is 'Sem dado', 0 and below 'Sem impacto'. P50, P75 and
+    P95 of the positive counts (exact, one global aggregate) split the rest: up to P50
+    'Baixa', P75 'Moderada', P95 'Alta', above 'Crítica'.
     """
-    rows = located.withColumn("customers", F.when(F.col("customers") >= 0, F.col("customers")))
-    thresholds = rows.filter(F.col("customers") > 0).agg(
+    thresholds = located.filter(F.col("customers") > 0).agg(
         quantiles("customers", [0.5, 0.75, 0.95]).alias("_q")).scalar()
     p50, p75, p95 = (thresholds[i] for i in range(3))
     c = F.col("customers")
     crit, high, mod, low, none_, nodata = config.SEVERITY_BANDS
     band = (F.when(c.isNull(), nodata).when(c <= 0, none_).when(c <= p50, low)
             .when(c <= p75, mod).when(c <= p95, high).otherwise(crit))
-    return rows.select("order_no", "file_year", "municipality_id", "municipality_name", "substation",
-                       "feeder", "customers", band.alias("severity"))
+    return located.select("order_no", "file_year", "municipality_id", "municipality_name", "substation",
+                          "feeder", "customers", band.alias("severity"))
 
 
 def _is_severe():
@@ -193,16 +192,15 @@ SELECT * FROM located
 """
 
 _CLASSIFIED = LOCATE_OUTAGES_SQL.replace("SELECT * FROM located", """
-, cleaned AS (SELECT * REPLACE (CASE WHEN customers >= 0 THEN customers END AS customers) FROM located),
-q AS (SELECT quantile_cont(CAST(customers AS DOUBLE), 0.5) AS p50,
+, q AS (SELECT quantile_cont(CAST(customers AS DOUBLE), 0.5) AS p50,
              quantile_cont(CAST(customers AS DOUBLE), 0.75) AS p75,
-             quantile_cont(CAST(customers AS DOUBLE), 0.95) AS p95 FROM cleaned WHERE customers > 0),
+             quantile_cont(CAST(customers AS DOUBLE), 0.95) AS p95 FROM located WHERE customers > 0),
 classified AS (
     SELECT order_no, file_year, municipality_id, municipality_name, substation, feeder, customers,
            CASE WHEN customers IS NULL THEN 'Sem dado' WHEN customers <= 0 THEN 'Sem impacto'
                 WHEN customers <= p50 THEN 'Baixa' WHEN customers <= p75 THEN 'Moderada'
                 WHEN customers <= p95 THEN 'Alta' ELSE 'Crítica' END AS severity
-    FROM cleaned, q)
+    FROM located, q)
 """)
 
 CLASSIFY_SEVERITY_SQL = _CLASSIFIED + "SELECT * FROM classified"

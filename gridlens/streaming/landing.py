@@ -2,10 +2,10 @@
 
 The regulator republishes a yearly file whenever it corrects it, and late records
 mean reloading that year. This loader watches a landing folder with Structured
-Streaming. Every micro-batch holds the newly arrived files; for each file year in
-the batch it replaces that year's staging folder with the batch's rows, exactly as
-a manual yearly load would. The stream's checkpoint records which files were
-already staged, so a restart neither skips nor repeats a file.
+Streaming. Every micro-batch tells which file years have new files, and these years
+are staged again from everything that has landed of their latest delivery. The
+stream's checkpoint records which files were already seen, so a restart neither
+skips nor repeats a file.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from gridlens import config
 from gridlens.plans.pipeline import Warehouse, replace_year
 from gridlens.sources import utility
 
+GENERATED = "DatGeracaoConjuntoDados"
 _LAYOUTS = {
     "calls_old": (utility.CALLS_OLD_SCHEMA, utility.conform_calls, "calls"),
     "calls_new": (utility.CALLS_NEW_SCHEMA, utility.conform_calls, "calls"),
@@ -26,19 +27,23 @@ _LAYOUTS = {
 }
 
 
-def stage_batch(batch: DataFrame, layout: str, wh: Warehouse,
+def stage_batch(batch: DataFrame, layout: str, wh: Warehouse, landing_dir: str,
                 pattern: str = config.AGENT_PATTERN) -> list[int]:
-    """Stage one micro-batch of published rows; returns the file years it replaced."""
-    _, conform, table = _LAYOUTS[layout]
-    staged = utility.stage(conform(batch), pattern).persist()
-    try:
-        # A batch holds a handful of yearly files, so its distinct years are few.
-        years = sorted(r[0] for r in batch.select("file_year").distinct().collect() if r[0] is not None)
-        for y in years:
-            replace_year(staged, wh.staging(table), y)
-        return years
-    finally:
-        staged.unpersist()
+    """Stage the file years that a micro-batch brings rows of; returns these years.
+
+    A year can arrive in several files and batches, so it is staged from everything in the landing
+    folder. Of a year delivered again, only the rows of the latest generation date count.
+    """
+    schema, conform, table = _LAYOUTS[layout]
+    # A batch holds a handful of yearly files, so its distinct years are few.
+    years = sorted(r[0] for r in batch.select("file_year").distinct().collect() if r[0] is not None)
+    landed = batch.sparkSession.read.schema(schema).parquet(landing_dir) \
+        .withColumn("file_year", F.col("file_year").cast("int")).filter(F.col("file_year").isin(years))
+    latest = landed.groupBy("file_year").agg(F.max(GENERATED).alias(GENERATED))
+    delivered = landed.join(latest, ["file_year", GENERATED], "left_semi")
+    for y in years:
+        replace_year(utility.stage(conform(delivered), pattern), wh.staging(table), y)
+    return years
 
 
 def start_landing_loader(spark: SparkSession, landing_dir: str, layout: str, wh: Warehouse,
@@ -54,7 +59,7 @@ def start_landing_loader(spark: SparkSession, landing_dir: str, layout: str, wh:
     stream = spark.readStream.schema(schema).parquet(landing_dir).withColumn(
         "file_year", F.col("file_year").cast("int"))
     writer = stream.writeStream.foreachBatch(
-        lambda batch, _batch_id: stage_batch(batch, layout, wh, pattern)).option(
+        lambda batch, _batch_id: stage_batch(batch, layout, wh, landing_dir, pattern)).option(
         "checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

@@ -135,8 +135,11 @@ def test_severity_bands_and_summary(spark):
         "substation string, feeder string, customers int")
     classified = severity.classify_severity(located)
     summary = [(r.severity, r.events) for r in severity.severity_summary(classified).collect()]
-    assert summary == [("Crítica", 1), ("Alta", 0), ("Moderada", 1), ("Baixa", 3), ("Sem impacto", 1),
-                       ("Sem dado", 2)]
+    assert summary == [("Crítica", 1), ("Alta", 0), ("Moderada", 1), ("Baixa", 3), ("Sem impacto", 2),
+                       ("Sem dado", 1)]
+    none = severity.severity_summary(classified).filter("severity = 'Sem impacto'").first()
+    assert none.customers == -1 and none.median_customers == -0.5
+    assert severity.severe_by_municipality(classified).first().customers == 109
     alta = severity.severity_summary(classified).filter("severity = 'Alta'").first()
     assert alta.customers == 0 and alta.median_customers is None
 

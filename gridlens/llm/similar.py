@@ -182,6 +182,12 @@ def in_buckets(sketches: DataFrame) -> DataFrame:
     return members.join(centres, "bucket").select("bucket", "n", "a", "b")
 
 
+def several_groups(members: DataFrame) -> DataFrame:
+    """The buckets whose members are in more than one group."""
+    return members.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high")) \
+        .where("low < high").select("bucket")
+
+
 def still_apart(shared: DataFrame, groups: DataFrame, sketches: DataFrame, documents: DataFrame,
                 width: int, threshold: float, tolerance: float) -> DataFrame:
     """Likely pairs (a, b) of a bucket's members that their links left in different groups.
@@ -192,16 +198,20 @@ def still_apart(shared: DataFrame, groups: DataFrame, sketches: DataFrame, docum
     """
     others = shared.where("n > 2 and a <> b").select("bucket", F.col("b").alias("doc_id")) \
         .join(groups, "doc_id", "left").withColumn("group", F.coalesce("group", "doc_id"))
-    apart = others.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high")) \
-        .where("low < high").select("bucket")
-    others = others.join(apart, "bucket", "left_semi").checkpoint()
+    others = others.join(several_groups(others), "bucket", "left_semi").checkpoint()
     sets = shingle_sets(documents, broadcast_if_small(others.select("doc_id").distinct().checkpoint()), width)
     own = sets.dropDuplicates(["doc_id"]).mapInPandas(_shingle_rows, "doc_id long, shingle long") \
         .groupBy("shingle").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n")).where("n = 1") \
         .groupBy("doc_id").agg(F.count("*").alias("own"))
+    members = others.join(sketches.select("doc_id", "size"), "doc_id").join(own, "doc_id", "left") \
+        .withColumn("common", F.col("size") - F.coalesce("own", F.lit(0))).drop("own")
+    # A member that falls short even with the smallest text of its bucket needs no partner.
+    smallest = members.groupBy("bucket").agg(F.min("size").alias("smallest"))
+    hopeful = members.join(smallest, "bucket").where(F.col("common") >= threshold * (
+        F.col("size") + F.greatest("smallest", "common") - F.col("common"))).drop("smallest").checkpoint()
     columns = ["group", "size", "common", "bands", "signature"]
-    members = others.join(sketches, "doc_id").join(own, "doc_id", "left") \
-        .withColumn("common", F.col("size") - F.coalesce("own", F.lit(0))).select("bucket", "doc_id", *columns)
+    members = hopeful.join(several_groups(hopeful), "bucket", "left_semi") \
+        .join(sketches.select("doc_id", "bands", "signature"), "doc_id").select("bucket", "doc_id", *columns)
     left, right = (members.toDF("bucket", s, *(f"{s}_{c}" for c in columns)) for s in "ab")
     most = F.least("a_common", "b_common")
     return left.join(right, "bucket").where("a_group < b_group") \
@@ -240,7 +250,7 @@ def join_similar(documents: DataFrame, width: int = WIDTH, threshold: float = TH
     copies = sketches.groupBy("digest").agg(F.min("doc_id").alias("first"))
     members = sketches.select("doc_id", "digest").join(copies, "digest").select("doc_id", "first")
     firsts = sketches.join(copies, (sketches.digest == copies.digest) & (sketches.doc_id == copies["first"]),
-                           "left_semi").dropDuplicates(["doc_id"])
+                           "left_semi").dropDuplicates(["doc_id"]).checkpoint()
 
     shared = in_buckets(firsts).checkpoint()
 

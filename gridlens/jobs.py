@@ -117,36 +117,41 @@ def table_counts(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------------ model tables
 
 
+def _written(spark: SparkSession, name: str, table: DataFrame) -> DataFrame:
+    """Write a model table to a fresh warehouse folder and return it as read back."""
+    return pipeline.write_table(table, pipeline.Warehouse(new_output_dir(spark, name)).model(name))
+
+
 def build_municipality_dimension(spark: SparkSession, root: str) -> DataFrame:
-    return outage_model_of(spark, root).municipality
+    return _written(spark, "municipality", outage_model_of(spark, root).municipality)
 
 
 def build_cause_dimension(spark: SparkSession, root: str) -> DataFrame:
-    return outage_model_of(spark, root).cause
+    return _written(spark, "cause", outage_model_of(spark, root).cause)
 
 
 def build_grid_area_dimension(spark: SparkSession, root: str) -> DataFrame:
-    return outage_model_of(spark, root).grid_area
+    return _written(spark, "grid_area", outage_model_of(spark, root).grid_area)
 
 
 def build_incident_fact(spark: SparkSession, root: str) -> DataFrame:
-    return outage_model_of(spark, root).incident
+    return _written(spark, "incident", outage_model_of(spark, root).incident)
 
 
 def build_outage_fact(spark: SparkSession, root: str) -> DataFrame:
-    return outage_model_of(spark, root).outage
+    return _written(spark, "outage", outage_model_of(spark, root).outage)
 
 
 def build_station_dimension(spark: SparkSession, root: str) -> DataFrame:
-    return weather_model_of(spark, root).station
+    return _written(spark, "station", weather_model_of(spark, root).station)
 
 
 def build_daily_weather(spark: SparkSession, root: str) -> DataFrame:
-    return weather_model_of(spark, root).daily_weather
+    return _written(spark, "daily_weather", weather_model_of(spark, root).daily_weather)
 
 
 def build_nearest_stations(spark: SparkSession, root: str) -> DataFrame:
-    return weather_model_of(spark, root).nearest_station
+    return _written(spark, "nearest_station", weather_model_of(spark, root).nearest_station)
 
 
 # ------------------------------------------------------------------ quality
@@ -483,5 +488,4 @@ def weather_seasonality(spark: SparkSession, root: str) -> DataFrame:
 
 
 def weather_share(spark: SparkSession, root: str) -> DataFrame:
-    m = outage_model_of(spark, root)
-    return weather.weather_share(m, weather.weather_caused_incidents(m))
+    return weather.weather_share(outage_model_of(spark, root))

@@ -158,8 +158,8 @@ def link_outages(outages: DataFrame, calls: DataFrame) -> DataFrame:
         .otherwise(substitute_key(F.col("order_no"), F.col("file_year"))))
 
 
-def build_incident(linked: DataFrame, municipality: DataFrame, text_ids: DataFrame) -> DataFrame:
-    """One incident per matched key, plus one substitute per unmatched outage.
+def incidents_with_text(linked: DataFrame, municipality: DataFrame) -> DataFrame:
+    """One incident per matched key, plus one substitute per unmatched outage, with its cause text.
 
     Matched: place, times and stage minutes from the call (a code missing from the
     municipality dimension becomes the sentinel); cause and area from the earliest
@@ -187,17 +187,24 @@ def build_incident(linked: DataFrame, municipality: DataFrame, text_ids: DataFra
         F.lit(None).cast("timestamp_ntz").alias("ended_at"),
         *[F.lit(None).cast(DECIMAL).alias(f) for f in ("prep_min", "travel_min", "repair_min")],
         F.lit(True).alias("is_substitute"))
-    both = real.unionByName(subs)
-    with_cause = both.join(text_ids, "cause_text", "left")
     total = (F.col("prep_min") + F.col("travel_min") + F.col("repair_min")).cast(DECIMAL)
-    return with_cause.select(
-        "incident_key", "municipality_id",
-        F.coalesce(F.col("cause_id"), F.lit(0)).cast("int").alias("cause_id"),
+    return real.unionByName(subs).select(
+        "incident_key", "municipality_id", "cause_text",
         F.coalesce(F.col("area_id"), F.lit(config.SENTINEL_ID)).alias("area_id"),
         "started_at", "ended_at", "prep_min", "travel_min", "repair_min",
         total.alias("total_min"), "is_substitute")
 
 
+def build_incident(linked: DataFrame, municipality: DataFrame, text_ids: DataFrame) -> DataFrame:
+    """The incident fact: every incident with the id of its cause; a missing cause has id 0."""
+    with_cause = incidents_with_text(linked, municipality).join(text_ids, "cause_text", "left")
+    return with_cause.select(
+        "incident_key", "municipality_id",
+        F.coalesce(F.col("cause_id"), F.lit(0)).cast("int").alias("cause_id"),
+        "area_id", "started_at", "ended_at", "prep_min", "travel_min", "repair_min", "total_min",
+        "is_substitute")
+
+
 def build_outage(linked: DataFrame) -> DataFrame:
     """One row per deduplicated outage with its incident key; values untouched."""
     return linked.select("order_no", "file_year", "incident_key", "customers", "started_at", "ended_at")
@@ -221,6 +228,7 @@ class OutageModel:
         self.staged_outages = staged_outages
         self._lookup = lookup
         self._tables = dict(tables)
+        self._given = frozenset(tables)
 
     @property
     def lookup(self) -> DataFrame | None:
@@ -259,8 +267,17 @@ class OutageModel:
         return self._get("outage", lambda: build_outage(self.linked))
 
     def incident_causes(self) -> DataFrame:
-        """Incidents with their four cause levels."""
-        return self.incident.join(self.cause, "cause_id", "left")
+        """Incidents with their four cause levels.
+
+        A written incident table finds the levels by the cause id. Otherwise they are split from
+        the incident's own cause text, so nothing is looked up or shuffled by cause.
+        """
+        if "incident" in self._given:
+            return self.incident.join(self.cause, "cause_id", "left")
+        missing = F.when(F.col("cause_text").isNull(), F.lit(config.SENTINEL_CAUSE_ORIGIN))
+        origin, *others = cause_levels("cause_text")
+        return incidents_with_text(self.linked, self.municipality).select(
+            "*", F.coalesce(missing, origin).alias("origin"), *others).drop("cause_text")
 
 
 def build_outage_model(staged_calls: DataFrame, staged_outages: DataFrame,

@@ -162,7 +162,8 @@ def staged_stations(spark: SparkSession, wh: Warehouse) -> DataFrame:
     return read_staged(spark, wh.staging("stations"), STAGED_STATION_TYPES)
 
 
-def _write(df: DataFrame, path: str) -> DataFrame:
+def write_table(df: DataFrame, path: str) -> DataFrame:
+    """Write a table and return it as read back."""
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
 
@@ -175,13 +176,13 @@ def rebuild_outage_model(spark: SparkSession, wh: Warehouse, lookup: DataFrame)
     the link run a single time.
     """
     calls, outs = staged_calls(spark, wh), staged_outages(spark, wh)
-    municipality = _write(om.build_municipality(lookup), wh.model("municipality"))
-    cause = _write(om.build_cause(outs), wh.model("cause"))
-    grid_area = _write(om.build_grid_area(outs), wh.model("grid_area"))
-    linked = _write(om.link_outages(om.dedup_outages(outs), om.earliest_calls(calls)), wh.work("linked"))
-    incident = _write(om.build_incident(linked, municipality, om.cause_text_ids(outs, cause)),
-                      wh.model("incident"))
-    outage = _write(om.build_outage(linked), wh.model("outage"))
+    municipality = write_table(om.build_municipality(lookup), wh.model("municipality"))
+    cause = write_table(om.build_cause(outs), wh.model("cause"))
+    grid_area = write_table(om.build_grid_area(outs), wh.model("grid_area"))
+    linked = write_table(om.link_outages(om.dedup_outages(outs), om.earliest_calls(calls)), wh.work("linked"))
+    incident = write_table(om.build_incident(linked, municipality, om.cause_text_ids(outs, cause)),
+                           wh.model("incident"))
+    outage = write_table(om.build_outage(linked), wh.model("outage"))
     return om.OutageModel(calls, outs, municipality=municipality, cause=cause, grid_area=grid_area,
                           linked=linked, incident=incident, outage=outage)
 
@@ -189,9 +190,9 @@ def rebuild_outage_model(spark: SparkSession, wh: Warehouse, lookup: DataFrame)
 def rebuild_weather_model(spark: SparkSession, wh: Warehouse, places: DataFrame) -> wm.WeatherModel:
     """Rebuild station, daily weather and nearest-station tables from all staged weather."""
     hourly, stations = staged_hourly(spark, wh), staged_stations(spark, wh)
-    station = _write(wm.build_station(stations), wh.model("station"))
-    daily = _write(wm.build_daily_weather(hourly), wh.model("daily_weather"))
-    nearest = _write(wm.build_nearest_stations(places, station), wh.model("nearest_station"))
+    station = write_table(wm.build_station(stations), wh.model("station"))
+    daily = write_table(wm.build_daily_weather(hourly), wh.model("daily_weather"))
+    nearest = write_table(wm.build_nearest_stations(places, station), wh.model("nearest_station"))
     return wm.WeatherModel(None, hourly, stations, station, daily, nearest_station=nearest)
 
 

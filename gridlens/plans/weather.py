@@ -77,14 +77,16 @@ def weather_seasonality(incidents: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("incidents")).orderBy("month"))
 
 
-def weather_share(model: OutageModel, incidents: DataFrame, min_n: int = 1000, n: int = 20) -> DataFrame:
+def weather_share(model: OutageModel, min_n: int = 1000, n: int = 20,
+                  patterns=config.WEATHER_CAUSE_PATTERNS) -> DataFrame:
     """Share of weather-caused incidents among the complete incidents of each known
     municipality with at least ``min_n`` of them and at least one weather-caused."""
-    flagged = incidents.select("incident_key", F.lit(True).alias("_weather"))
-    inc = model.incident.filter(is_complete("started_at") & (F.col("municipality_id") != config.SENTINEL_ID))
+    inc = model.incident_causes().filter(
+        is_complete("started_at") & (F.col("municipality_id") != config.SENTINEL_ID))
     names = model.municipality.select("municipality_id", F.col("name").alias("municipality"))
-    per = inc.join(flagged, "incident_key", "left").groupBy("municipality_id").agg(
-        F.count(F.lit(1)).alias("incidents"), F.count_if(F.col("_weather")).alias("weather_incidents"))
+    per = inc.groupBy("municipality_id").agg(
+        F.count(F.lit(1)).alias("incidents"),
+        F.count_if(contains_any_ci("detail", patterns)).alias("weather_incidents"))
     per = per.filter((F.col("incidents") >= min_n) & (F.col("weather_incidents") > 0)).join(
         names, "municipality_id", "left")
     out = per.select("municipality_id", "municipality", "incidents", "weather_incidents",

@@ -17,6 +17,8 @@ from gridlens.plans import (
     outage_model,
     pipeline,
     quality,
+    refresh,
+    reliability,
     severity,
     weather,
     weather_model,
@@ -24,6 +26,7 @@ from gridlens.plans import (
     where,
     why,
 )
+from gridlens.plans import incident_file as exchange
 from gridlens.session import new_output_dir
 from gridlens.sources import utility
 from gridlens.sources.tables import SourceFolder
@@ -42,32 +45,37 @@ def weather_model_of(spark: SparkSession, root: str) -> weather_model.WeatherMod
 
 def load_calls(spark: SparkSession, root: str) -> DataFrame:
     """Load every yearly calls file, one year at a time, and return the staged calls."""
-    source, wh = SourceFolder(root), pipeline.Warehouse(new_output_dir(spark, "staging"))
-    years = sorted(set(pipeline.file_years(spark.read.parquet(source.calls_old)))
-                   | set(pipeline.file_years(spark.read.parquet(source.calls_new))))
-    for y in years:
-        pipeline.load_calls_year(spark, source, wh, y)
+    wh = pipeline.Warehouse(new_output_dir(spark, "staging"))
+    pipeline.write_table(pipeline.load_all_calls(spark, SourceFolder(root), wh), wh.report("load_audit"))
     return pipeline.staged_calls(spark, wh)
 
 
 def load_outages(spark: SparkSession, root: str) -> DataFrame:
     """Load every yearly outages file, one year at a time, and return the staged outages."""
-    source, wh = SourceFolder(root), pipeline.Warehouse(new_output_dir(spark, "staging"))
-    years = sorted(set(pipeline.file_years(spark.read.parquet(source.outages_old)))
-                   | set(pipeline.file_years(spark.read.parquet(source.outages_new))))
-    for y in years:
-        pipeline.load_outages_year(spark, source, wh, y)
+    wh = pipeline.Warehouse(new_output_dir(spark, "staging"))
+    pipeline.write_table(pipeline.load_all_outages(spark, SourceFolder(root), wh), wh.report("load_audit"))
     return pipeline.staged_outages(spark, wh)
 
 
 def load_weather(spark: SparkSession, root: str) -> DataFrame:
     """Parse every yearly weather archive and return the staged hourly rows."""
-    source, wh = SourceFolder(root), pipeline.Warehouse(new_output_dir(spark, "staging"))
-    for y in pipeline.weather_years(source.weather_lines_df(spark)):
-        pipeline.load_weather_year(spark, source, wh, y)
+    wh = pipeline.Warehouse(new_output_dir(spark, "staging"))
+    pipeline.write_table(pipeline.load_all_weather(spark, SourceFolder(root), wh), wh.report("rain_coverage"))
     return pipeline.staged_hourly(spark, wh)
 
 
+def full_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Load all files, rebuild both models, check and publish them, and return the run's report."""
+    return refresh.full_refresh(spark, SourceFolder(root), new_output_dir(spark, "refresh"))
+
+
+def incident_file(spark: SparkSession, root: str) -> DataFrame:
+    """Write the staged calls as the flat CSV file that analysts share, and read it back typed."""
+    path = new_output_dir(spark, "incident-file")
+    exchange.write_incident_file(SourceFolder(root).staged_calls(spark), path)
+    return exchange.read_incident_file(spark, path)
+
+
 def load_audit(spark: SparkSession, root: str) -> DataFrame:
     """Rows read, kept and cut per yearly calls and outages file, with matched agents."""
     s = SourceFolder(root)
@@ -96,6 +104,8 @@ def rebuild_outage_model(spark: SparkSession, root: str) -> DataFrame:
     source = SourceFolder(root)
     wh = _staged_warehouse(spark, source, "outage-model")
     model = pipeline.rebuild_outage_model(spark, wh, source.municipality_lookup(spark))
+    pipeline.write_table(quality.link_audit(model), wh.report("link_audit"))
+    pipeline.write_table(pipeline.outage_table_counts(model), wh.report("table_counts"))
     return model.incident
 
 
@@ -103,8 +113,7 @@ def rebuild_weather_model(spark: SparkSession, root: str) -> DataFrame:
     """Stage all weather archives, rebuild the weather tables and return their row counts."""
     source = SourceFolder(root)
     wh = pipeline.Warehouse(new_output_dir(spark, "weather-model"))
-    for y in pipeline.weather_years(source.weather_lines_df(spark)):
-        pipeline.load_weather_year(spark, source, wh, y)
+    pipeline.load_all_weather(spark, source, wh)
     w = pipeline.rebuild_weather_model(spark, wh, source.coords(spark))
     return pipeline.row_counts({"station": w.station, "daily_weather": w.daily_weather,
                                 "nearest_station": w.nearest_station})
@@ -489,3 +498,34 @@ def weather_seasonality(spark: SparkSession, root: str) -> DataFrame:
 
 def weather_share(spark: SparkSession, root: str) -> DataFrame:
     return weather.weather_share(outage_model_of(spark, root))
+
+
+def municipality_day_weather(spark: SparkSession, root: str) -> DataFrame:
+    return weather.municipality_day_weather(outage_model_of(spark, root), weather_model_of(spark, root))
+
+
+# ------------------------------------------------------------------ reliability
+
+
+def supply_continuity(spark: SparkSession, root: str) -> DataFrame:
+    return reliability.supply_continuity(outage_model_of(spark, root))
+
+
+def feeder_recurrence(spark: SparkSession, root: str) -> DataFrame:
+    return reliability.feeder_recurrence(outage_model_of(spark, root))
+
+
+def monthly_response_indicators(spark: SparkSession, root: str) -> DataFrame:
+    return reliability.monthly_response_indicators(outage_model_of(spark, root))
+
+
+def open_incident_peaks(spark: SparkSession, root: str) -> DataFrame:
+    return reliability.open_incident_peaks(outage_model_of(spark, root))
+
+
+def stage_trend_by_area_year(spark: SparkSession, root: str) -> DataFrame:
+    return reliability.stage_trend_by_area_year(outage_model_of(spark, root))
+
+
+def persistently_slow_places(spark: SparkSession, root: str) -> DataFrame:
+    return reliability.persistently_slow_places(outage_model_of(spark, root))

@@ -7,13 +7,15 @@ outage model or the weather model) and never touch the other's tables.
 
 Every write goes through Spark's commit protocol, so a lost executor only makes
 its tasks run again. A failed yearly load leaves the old rows in place. A failed
-rebuild is run again: staging, from which it starts, is never touched by it.
+rebuild is run again: staging, from which it starts, is never touched by it. To keep
+the old tables readable during a rebuild, use ``refresh.full_refresh``.
 """
 
 from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,6 +41,9 @@ class Warehouse:
     def model(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/model/{name}"
 
+    def report(self, name: str) -> str:
+        return f"{self.root.rstrip('/')}/report/{name}"
+
     def work(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/work/{name}"
 
@@ -146,6 +151,27 @@ def weather_years(lines: DataFrame) -> list[int]:
     return sorted(int(n[:4]) for n in names)
 
 
+def load_all_calls(spark: SparkSession, source: SourceFolder, wh: Warehouse) -> DataFrame:
+    """Load every yearly calls file, one year at a time; returns the load audit of all years."""
+    return _load_all(spark, source, wh, (source.calls_old, source.calls_new), load_calls_year)
+
+
+def load_all_outages(spark: SparkSession, source: SourceFolder, wh: Warehouse) -> DataFrame:
+    """Load every yearly outages file, one year at a time; returns the load audit of all years."""
+    return _load_all(spark, source, wh, (source.outages_old, source.outages_new), load_outages_year)
+
+
+def _load_all(spark, source, wh, paths, load_year) -> DataFrame:
+    years = sorted({y for p in paths for y in file_years(spark.read.parquet(p))})
+    return reduce(DataFrame.unionByName, [load_year(spark, source, wh, y) for y in years])
+
+
+def load_all_weather(spark: SparkSession, source: SourceFolder, wh: Warehouse) -> DataFrame:
+    """Parse every yearly weather archive; returns the rain coverage of all station files."""
+    years = weather_years(source.weather_lines_df(spark))
+    return reduce(DataFrame.unionByName, [load_weather_year(spark, source, wh, y) for y in years])
+
+
 def staged_calls(spark: SparkSession, wh: Warehouse) -> DataFrame:
     return read_staged(spark, wh.staging("calls"), utility.STAGED_CALL_TYPES)
 
@@ -206,12 +232,18 @@ def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def table_counts(model: om.OutageModel, weather: wm.WeatherModel) -> DataFrame:
-    """Row counts of every staged and modelled table."""
+def outage_table_counts(model: om.OutageModel) -> DataFrame:
+    """Row counts of the staged utility files and the outage model."""
     return row_counts({
         "staged_calls": model.staged_calls, "staged_outages": model.staged_outages,
-        "staged_hourly": weather.hourly, "staged_stations": weather.stations,
         "municipality": model.municipality, "cause": model.cause, "grid_area": model.grid_area,
-        "incident": model.incident, "outage": model.outage, "station": weather.station,
-        "daily_weather": weather.daily_weather, "nearest_station": weather.nearest_station,
+        "incident": model.incident, "outage": model.outage,
     })
+
+
+def table_counts(model: om.OutageModel, weather: wm.WeatherModel) -> DataFrame:
+    """Row counts of every staged and modelled table."""
+    return outage_table_counts(model).unionByName(row_counts({
+        "staged_hourly": weather.hourly, "staged_stations": weather.stations, "station": weather.station,
+        "daily_weather": weather.daily_weather, "nearest_station": weather.nearest_station,
+    }))

@@ -3,11 +3,13 @@ and climate summaries of the daily weather."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridlens import config
-from gridlens.functions import contains_any_ci, in_years, is_complete, pct, round_half_up
+from gridlens.functions import DECIMAL, contains_any_ci, in_years, is_complete, pct, round_half_up
 from gridlens.operators import first_by, median, top_k
 from gridlens.plans.outage_model import OUTAGE_MODEL_SQL, OutageModel
 from gridlens.plans.weather_model import WEATHER_MODEL_SQL, WeatherModel
@@ -94,6 +96,37 @@ def weather_share(model: OutageModel, min_n: int = 1000, n: int = 20,
     return top_k(out, [F.col("pct").desc(), F.col("municipality_id").asc()], n)
 
 
+def municipality_day_weather(model: OutageModel, weather: WeatherModel, max_km: float = config.MAX_STATION_KM,
+                             first_year: int = config.FIRST_YEAR, last_year: int = config.LAST_YEAR) -> DataFrame:
+    """Every known municipality on every day of the whole years: its incidents, the weather-caused
+    ones, and the rain and gust measured nearby.
+
+    Rain and gust each come from the best-ranked station within ``max_km`` that measured them that
+    day, so they may come from two stations. Unmeasured weather is NULL, never 0.
+    """
+    first, last = dt.date(first_year, 1, 1), dt.date(last_year, 12, 31)
+    days = model.municipality.filter(F.col("municipality_id") != config.SENTINEL_ID).select(
+        "municipality_id", F.explode(F.sequence(F.lit(first), F.lit(last))).alias("event_date"))
+    incidents = model.incident_causes().filter(F.year("started_at").between(first_year, last_year)).groupBy(
+        "municipality_id", F.to_date("started_at").alias("event_date")).agg(
+        F.count(F.lit(1)).alias("incidents"),
+        F.count_if(contains_any_ci("detail", config.WEATHER_CAUSE_PATTERNS)).alias("weather_incidents"))
+    near = weather.nearest_station.filter(F.col("distance_km") <= max_km)
+    daily = weather.daily_weather.select("station_id", F.col("local_date").alias("event_date"),
+                                         F.year("local_date").alias("year"), "rain_mm", "gust_max")
+
+    def best(measure: str) -> F.Column:
+        return F.min(F.when(F.col(measure).isNotNull(), F.struct("rank", measure, "station_id")))
+
+    measured = near.join(daily, ["station_id", "year"]).groupBy("municipality_id", "event_date").agg(
+        best("rain_mm").alias("rain"), best("gust_max").alias("gust"))
+    keys = ["municipality_id", "event_date"]
+    return days.join(incidents, keys, "left").join(measured, keys, "left").select(
+        *keys, *[F.coalesce(c, F.lit(0)).alias(c) for c in ("incidents", "weather_incidents")],
+        F.col("rain.rain_mm").cast(DECIMAL).alias("rain_mm"), F.col("rain.station_id").alias("rain_station"),
+        F.col("gust.gust_max").cast(DECIMAL).alias("gust_max"))
+
+
 def _daily_in_years(weather: WeatherModel, first: int, last: int) -> DataFrame:
     return weather.daily_weather.filter(in_years(F.year("local_date"), first, last))
 
@@ -263,3 +296,30 @@ UNION ALL SELECT 'station', count(*) FROM station
 UNION ALL SELECT 'daily_weather', count(*) FROM daily_weather
 UNION ALL SELECT 'nearest_station', count(*) FROM nearest_station
 """
+
+MUNICIPALITY_DAY_WEATHER_SQL = OUTAGE_AND_WEATHER_SQL + """
+, days AS (
+    SELECT municipality_id, CAST(unnest(generate_series(DATE '2021-01-01', DATE '2025-12-31', INTERVAL 1 DAY)) AS DATE)
+             AS event_date
+    FROM municipality WHERE municipality_id <> '0000000'
+), counts AS (
+    SELECT municipality_id, CAST(started_at AS DATE) AS event_date, count(*) AS incidents,
+           count(*) FILTER (regexp_matches(upper(detail), 'VENTO|DESCARGA ATMOSF|INUNDA|VEGETA')) AS weather_incidents
+    FROM incident_causes WHERE started_at IS NOT NULL GROUP BY ALL
+), near AS (
+    SELECT n.municipality_id, d.local_date AS event_date, n.rank, d.station_id, d.rain_mm, d.gust_max
+    FROM nearest_station n JOIN daily_weather d ON d.station_id = n.station_id AND year(d.local_date) = n.year
+    WHERE n.distance_km <= 50
+), rain AS (
+    SELECT * FROM near WHERE rain_mm IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY municipality_id, event_date ORDER BY rank) = 1
+), gust AS (
+    SELECT * FROM near WHERE gust_max IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY municipality_id, event_date ORDER BY rank) = 1
+)
+SELECT municipality_id, event_date, coalesce(incidents, 0) AS incidents,
+       coalesce(weather_incidents, 0) AS weather_incidents, rain.rain_mm, rain.station_id AS rain_station,
+       gust.gust_max
+FROM days LEFT JOIN counts USING (municipality_id, event_date) LEFT JOIN rain USING (municipality_id, event_date)
+LEFT JOIN gust USING (municipality_id, event_date)
+"""

@@ -9,7 +9,18 @@ from __future__ import annotations
 import pytest
 
 from gridlens import jobs
-from gridlens.plans import exploration, how_long, quality, severity, weather, when, where, why
+from gridlens.plans import (
+    exploration,
+    how_long,
+    incident_file,
+    quality,
+    reliability,
+    severity,
+    weather,
+    when,
+    where,
+    why,
+)
 
 from .conftest import data_dir
 from .oracle import assert_same, run_sql
@@ -54,7 +65,7 @@ CASES = {
     "build_grid_area_dimension": (jobs.build_grid_area_dimension, quality.BUILD_GRID_AREA_DIMENSION_SQL, False),
     "build_municipality_dimension": (jobs.build_municipality_dimension,
                                      quality.BUILD_MUNICIPALITY_DIMENSION_SQL, False),
-    "rebuild_outage_model": (jobs.build_incident_fact, quality.REBUILD_OUTAGE_MODEL_SQL, False),
+    "rebuild_outage_model": (jobs.rebuild_outage_model, quality.REBUILD_OUTAGE_MODEL_SQL, False),
     "top_origins": (jobs.top_origins, exploration.TOP_ORIGINS_SQL, True),
     "top_specific_causes": (jobs.top_specific_causes, exploration.TOP_SPECIFIC_CAUSES_SQL, True),
     "top_channels": (jobs.top_channels, exploration.TOP_CHANNELS_SQL, True),
@@ -94,6 +105,14 @@ CASES = {
     "weather_hotspots": (jobs.weather_hotspots, weather.WEATHER_HOTSPOTS_SQL, True),
     "weather_vs_baseline": (jobs.weather_vs_baseline, weather.WEATHER_VS_BASELINE_SQL, True),
     "weather_seasonality": (jobs.weather_seasonality, weather.WEATHER_SEASONALITY_SQL, True),
+    "supply_continuity": (jobs.supply_continuity, reliability.SUPPLY_CONTINUITY_SQL, False),
+    "feeder_recurrence": (jobs.feeder_recurrence, reliability.FEEDER_RECURRENCE_SQL, False),
+    "monthly_response_indicators": (jobs.monthly_response_indicators, reliability.MONTHLY_RESPONSE_INDICATORS_SQL, False),
+    "open_incident_peaks": (jobs.open_incident_peaks, reliability.OPEN_INCIDENT_PEAKS_SQL, False),
+    "stage_trend_by_area_year": (jobs.stage_trend_by_area_year, reliability.STAGE_TREND_BY_AREA_YEAR_SQL, False),
+    "persistently_slow_places": (jobs.persistently_slow_places, reliability.PERSISTENTLY_SLOW_PLACES_SQL, False),
+    "incident_file": (jobs.incident_file, incident_file.READ_INCIDENT_FILE_SQL, False),
+    "municipality_day_weather": (jobs.municipality_day_weather, weather.MUNICIPALITY_DAY_WEATHER_SQL, False),
 }
 
 

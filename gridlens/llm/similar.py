@@ -47,7 +47,9 @@ def min_hashes(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
 def sketch(documents: DataFrame, width: int = WIDTH) -> DataFrame:
     """doc_id, digest and size of the shingle set, signature and band hashes of every document.
 
-    The signature keeps 16 bits of each MinHash value, enough to tell whether two are equal.
+    The signature keeps 8 bits of each MinHash value. One in 256 unequal values looks equal then,
+    which only leaves a few more pairs to the exact check. A band's hash is that of its values in
+    the signature.
     """
 
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -60,12 +62,12 @@ def sketch(documents: DataFrame, width: int = WIDTH) -> DataFrame:
                 some = np.flatnonzero(counts > 0)
                 signatures, bands = [None] * len(counts), [None] * len(counts)
                 if len(some):
-                    signed = min_hashes(hashes, counts[some])
+                    signed = min_hashes(hashes, counts[some]).astype(np.uint8)
                     keys = np.repeat(band[None], len(signed), 0)
                     for i in range(ROWS):
                         keys = mix(keys + signed[:, i::ROWS])
                     for i, own, key in zip(some, signed, keys.view(np.int64), strict=True):
-                        signatures[i], bands[i] = own.astype(np.uint16).tobytes(), key
+                        signatures[i], bands[i] = own.tobytes(), key
                 yield pd.DataFrame({"doc_id": ids[part], "digest": [xxhash.xxh3_128_digest(s) for s in sets],
                                     "size": [len(s) // 8 for s in sets], "signature": signatures, "bands": bands})
 
@@ -94,7 +96,7 @@ def likely(left: str, right: str, threshold: float, tolerance: float) -> Column:
 
     @F.pandas_udf("boolean")
     def compare(left: pd.Series, right: pd.Series) -> pd.Series:
-        a, b = (np.frombuffer(b"".join(x), np.uint16).reshape(len(x), -1) for x in (left, right))
+        a, b = (np.frombuffer(b"".join(x), np.uint8).reshape(len(x), -1) for x in (left, right))
         alive, matches, done = np.arange(len(left)), np.zeros(len(left), int), 0
         for n, least in needed.items():
             matches[alive] += (a[alive, done:n] == b[alive, done:n]).sum(axis=1)
@@ -182,6 +184,15 @@ def in_buckets(sketches: DataFrame) -> DataFrame:
     return members.join(centres, "bucket").select("bucket", "n", "a", "b")
 
 
+def shares_earlier_band(left: str, right: str, band: Column) -> Column:
+    """Whether two columns of signatures agree in a band before the one at position ``band``."""
+
+    def agree(i: Column) -> Column:
+        return (i < band) & (F.substring(left, i * ROWS + 1, F.lit(ROWS)) == F.substring(right, i * ROWS + 1, F.lit(ROWS)))
+
+    return F.exists(F.array(*map(F.lit, range(BANDS))), agree)
+
+
 def several_groups(members: DataFrame) -> DataFrame:
     """The buckets whose members are in more than one group."""
     return members.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high")) \
@@ -209,14 +220,16 @@ def still_apart(shared: DataFrame, groups: DataFrame, sketches: DataFrame, docum
     smallest = members.groupBy("bucket").agg(F.min("size").alias("smallest"))
     hopeful = members.join(smallest, "bucket").where(F.col("common") >= threshold * (
         F.col("size") + F.greatest("smallest", "common") - F.col("common"))).drop("smallest").checkpoint()
-    columns = ["group", "size", "common", "bands", "signature"]
+    columns = ["group", "size", "common", "band", "signature"]
     members = hopeful.join(several_groups(hopeful), "bucket", "left_semi") \
-        .join(sketches.select("doc_id", "bands", "signature"), "doc_id").select("bucket", "doc_id", *columns)
+        .join(sketches.select("doc_id", "bands", "signature"), "doc_id") \
+        .withColumn("band", F.array_position("bands", F.col("bucket")).cast("int") - 1) \
+        .select("bucket", "doc_id", *columns)
     left, right = (members.toDF("bucket", s, *(f"{s}_{c}" for c in columns)) for s in "ab")
     most = F.least("a_common", "b_common")
     return left.join(right, "bucket").where("a_group < b_group") \
         .where(most >= threshold * (F.col("a_size") + F.col("b_size") - most)) \
-        .where(F.array_intersect("a_bands", "b_bands")[0] == F.col("bucket")) \
+        .where(~shares_earlier_band("a_signature", "b_signature", F.col("a_band"))) \
         .where(likely("a_signature", "b_signature", threshold, tolerance)) \
         .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
 

@@ -90,7 +90,8 @@ def build_nearest_stations(places: DataFrame, station: DataFrame, k: int = confi
 
     Distance is the haversine distance, rounded half to even to 0.1 km before ranking;
     ties go to the smaller station id. A year with fewer than ``k`` stations gives
-    fewer ranks. ``places`` has (municipality_id, latitude, longitude).
+    fewer ranks. ``places`` has (municipality_id, latitude, longitude); a place without
+    coordinates has no nearest station.
     """
     st = station.select("year", "station_id", F.col("latitude").alias("s_lat"),
                         F.col("longitude").alias("s_lon")).filter(
@@ -100,7 +101,7 @@ def build_nearest_stations(places: DataFrame, station: DataFrame, k: int = confi
     boxes = st.groupBy("year").agg(F.min("cx").alias("x0"), F.max("cx").alias("x1"),
                                    F.min("cy").alias("y0"), F.max("cy").alias("y1"))
     years = boxes.select(F.sort_array(F.collect_list("year")).alias("_years")).scalar()
-    todo = places.select("municipality_id", F.col("latitude").alias("m_lat"),
+    todo = places.dropna(subset=["latitude", "longitude"]).select("municipality_id", F.col("latitude").alias("m_lat"),
                          F.col("longitude").alias("m_lon")).select(
         "*", F.explode(years).alias("year")).join(boxes, "year").withColumn(
         "mx", _cell(F.col("m_lon"), cell)).withColumn("my", _cell(F.col("m_lat"), cell))

@@ -9,7 +9,9 @@
    probability that it reaches the threshold falls below a tolerance. The Jaccard similarity of
    the rest is computed from their whole shingle sets.
 4. Members of a bucket that are still in different groups are then paired with each other. Pairs
-   inside a group can't change it, so no group is ever expanded into all its pairs.
+   inside a group can't change it, so finding the groups never expands one into all its pairs.
+5. A text's links are counted over all texts of its group. Blocks of the group meet each other,
+   and matrix products give the exact similarities of two blocks, so no pair becomes a row.
 """
 
 from __future__ import annotations
@@ -30,6 +32,9 @@ BANDS, ROWS = 32, 6
 WIDTH = 5
 THRESHOLD = 0.8
 TOLERANCE = 1e-5
+# Most texts and shingles of a block, and into how many blocks smaller groups are cut to share the work.
+BLOCK_TEXTS, BLOCK_SHINGLES = 2048, 1_000_000
+SHARED_TEXTS, SHARED_BLOCKS = 256, 16
 
 _SEEDS = mix(np.arange(1, 2 * BANDS * ROWS + 1, dtype=np.uint64))
 _FACTORS = (_SEEDS[::2] >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
@@ -245,18 +250,78 @@ def broadcast_if_small(df: DataFrame, rows: int = 1_000_000) -> DataFrame:
     return F.broadcast(df) if df.count() <= rows else df
 
 
-def join_similar(documents: DataFrame, width: int = WIDTH, threshold: float = THRESHOLD,
-                 tolerance: float = TOLERANCE) -> tuple[DataFrame, DataFrame]:
-    """Groups of similar documents, and the links between their different texts.
+def shared_shingles(left: list[np.ndarray], right: list[np.ndarray], columns: int = 4096) -> np.ndarray:
+    """How many shingles each set on the left shares with each one on the right."""
+    vocabulary = np.intersect1d(np.concatenate(left), np.concatenate(right))
 
-    The first table has doc_id, class_id and links for every document: class_id is the smallest
-    doc_id of all documents that links or equal shingle sets connect it with, and links counts
-    the verified links of its text. The second has the links (a, b) between the first documents
-    of their sets of copies.
+    def places(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """Row and column of every shingle in the vocabulary, by column."""
+        flat, rows = np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+        at = np.searchsorted(vocabulary, flat)
+        known = at < len(vocabulary)
+        known[known] = vocabulary[at[known]] == flat[known]
+        order = np.argsort(at[known], kind="stable")
+        return rows[known][order], at[known][order]
 
-    Texts are compared by runs of ``width`` words in lower case; a shorter text has one run of all
-    its words. Null and wordless texts are copies of each other. Rows without doc_id are left
-    out, and rows that repeat one are one document. The result doesn't depend on partitioning.
+    def ones(n: int, rows: np.ndarray, at: np.ndarray, start: int) -> np.ndarray:
+        part = slice(*np.searchsorted(at, (start, start + columns)))
+        out = np.zeros((n, min(columns, len(vocabulary) - start)), np.float32)
+        out[rows[part], at[part] - start] = 1
+        return out
+
+    both, one, two = np.zeros((len(left), len(right))), places(left), places(right)
+    for start in range(0, len(vocabulary), columns):
+        both += ones(len(left), *one, start) @ ones(len(right), *two, start).T
+    return both
+
+
+def count_links(groups: DataFrame, sketches: DataFrame, documents: DataFrame, width: int,
+                threshold: float) -> DataFrame:
+    """doc_id and links: with how many other texts of its group a text reaches the threshold.
+
+    ``groups`` has doc_id and group of one document of each set of copies. Every text goes once
+    to each pair of blocks that its own block is in, and every pair of blocks is a task of its own.
+    """
+
+    def degrees(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        _, low, high = key
+        sides = [rows[rows["block"] == i] for i in (low, high)]
+        if sides[0].empty or sides[1].empty:
+            return pd.DataFrame({"doc_id": [], "links": []}, dtype="int64")
+        left, right = ([np.frombuffer(s, np.uint64) for s in side["shingles"]] for side in sides)
+        both = shared_shingles(left, right)
+        sizes = np.add.outer([len(s) for s in left], [len(s) for s in right])
+        linked = both / (sizes - both) >= threshold
+        if low == high:
+            np.fill_diagonal(linked, False)
+            return pd.DataFrame({"doc_id": sides[0]["doc_id"], "links": linked.sum(axis=1)})
+        return pd.DataFrame({"doc_id": np.concatenate([side["doc_id"] for side in sides]),
+                             "links": np.concatenate([linked.sum(axis=1), linked.sum(axis=0)])})
+
+    sized = groups.join(sketches.select("doc_id", "size"), "doc_id")
+    n, total = F.count("*"), F.sum("size")
+    blocks = sized.groupBy("group").agg(F.greatest(
+        F.ceil(n / BLOCK_TEXTS), F.ceil(total / BLOCK_SHINGLES),
+        F.least(F.ceil(n / SHARED_TEXTS), F.lit(SHARED_BLOCKS))).alias("blocks")).checkpoint()
+    placed = groups.join(broadcast_if_small(blocks), "group").withColumn(
+        "block", F.pmod(F.xxhash64("doc_id"), F.col("blocks"))).checkpoint()
+    sets = shingle_sets(documents, broadcast_if_small(placed.select("doc_id")), width).dropDuplicates(["doc_id"])
+    return placed.join(sets, "doc_id") \
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))) \
+        .select("group", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
+                "block", "doc_id", "shingles") \
+        .groupBy("group", "low", "high").applyInPandas(degrees, "doc_id long, links long") \
+        .groupBy("doc_id").agg(F.sum("links").alias("links"))
+
+
+def group_similar(documents: DataFrame, width: int = WIDTH, threshold: float = THRESHOLD,
+                  tolerance: float = TOLERANCE) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Groups of similar documents.
+
+    The first table has doc_id and first, the smallest doc_id with an equal shingle set, for every
+    document. The second has doc_id and group of the first documents that are linked with others;
+    group is the smallest doc_id that links connect them with. The third has the sketches of all
+    first documents.
     """
     checkpoint_dir(documents.sparkSession)
     sketches = sketch(documents, width).checkpoint()
@@ -277,19 +342,31 @@ def join_similar(documents: DataFrame, width: int = WIDTH, threshold: float = TH
     pairs = still_apart(shared, groups, firsts, documents, width, threshold, tolerance).checkpoint()
     more = verify(pairs, documents, width, threshold).checkpoint()
     if not more.isEmpty():
-        links = links.union(more).distinct().checkpoint()
-        groups = connected(links)
+        groups = connected(links.union(more).distinct().checkpoint())
+    return members, groups, firsts
+
+
+def with_classes(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """The members with class_id, the group of their first document or else that document."""
+    found = groups.withColumnRenamed("doc_id", "first")
+    return members.join(found, "first", "left").withColumn("class_id", F.coalesce("group", "first"))
+
 
-    degrees = links.select(F.explode(F.array("a", "b")).alias("first")).groupBy("first").count()
-    found = groups.select(F.col("doc_id").alias("first"), "group").join(degrees, "first")
-    classes = members.join(found, "first", "left").select(
-        "doc_id", F.coalesce("group", "first").alias("class_id"), F.coalesce("count", F.lit(0)).alias("links"))
-    return classes.dropDuplicates(["doc_id"]), links
+def similar_documents(documents: DataFrame, width: int = WIDTH, threshold: float = THRESHOLD,
+                      tolerance: float = TOLERANCE) -> DataFrame:
+    """doc_id, class_id and links of every document.
 
+    class_id is the smallest doc_id of all documents that links or equal shingle sets connect it
+    with. links counts the different texts of its group that are similar to its own.
 
-def similar_documents(documents: DataFrame, **options) -> DataFrame:
-    """Every document with its group of similar documents and its number of links."""
-    return join_similar(documents, **options)[0]
+    Texts are compared by runs of ``width`` words in lower case; a shorter text has one run of all
+    its words. Null and wordless texts are copies of each other. Rows without doc_id are left
+    out, and rows that repeat one are one document. The result doesn't depend on partitioning.
+    """
+    members, groups, firsts = group_similar(documents, width, threshold, tolerance)
+    links = count_links(groups, firsts, documents, width, threshold).withColumnRenamed("doc_id", "first")
+    return with_classes(members, groups).join(links, "first", "left") \
+        .select("doc_id", "class_id", F.coalesce("links", F.lit(0)).alias("links")).dropDuplicates(["doc_id"])
 
 
 def one_of_each_group(documents: DataFrame, **options) -> DataFrame:
@@ -297,5 +374,6 @@ def one_of_each_group(documents: DataFrame, **options) -> DataFrame:
 
     Rows without doc_id can't be grouped and stay.
     """
-    classes = similar_documents(documents, **options)
+    members, groups, _ = group_similar(documents, **options)
+    classes = with_classes(members, groups)
     return documents.join(classes.where("doc_id <> class_id").select("doc_id"), "doc_id", "left_anti")

@@ -3,7 +3,9 @@
 A multinomial logistic regression over hashed word n-grams learns the licence families from
 variants of their usual statements, and a class of unknown paragraphs from the corpus itself. A
 prediction counts if its probability is above a limit that unknown paragraphs stay below, and if
-the paragraph shares enough word pairs with a statement of the predicted family.
+the paragraph shares enough word pairs with a statement of the predicted family. Statements that
+are wrapped over several lines are joined first. Lines that only name a licence, such as "MIT License"
+or an SPDX identifier, are looked up in a list of names.
 """
 
 from __future__ import annotations
@@ -46,6 +48,19 @@ STATEMENTS = {
     "proprietary": ("All rights reserved.", "Copyright. All rights reserved.",
                     "No part of this publication may be reproduced without the prior written permission of the publisher."),
 }
+# Short names and SPDX identifiers, without words such as "the" and "license".
+NAMES = {
+    "MIT": r"mit|expat|mit-0",
+    "Apache-2.0": r"apache(-| )?(v|version )?2(\.0)?|apache-2\.0",
+    "GPL": r"(gnu )?a?gpl(-| )?v?[123](\.\d)?(-only|-or-later)?|gnu (affero )?general public( v?[123](\.\d)?)?|(gnu )?a?gpl",
+    "LGPL": r"(gnu )?lgpl(-| )?v?[23](\.\d)?(-only|-or-later)?|gnu (lesser|library) general public( v?[23](\.\d)?)?|(gnu )?lgpl",
+    "BSD": r"bsd|0bsd|bsd[- ][234]-clause|[234]-clause bsd|(new|simplified|modified) bsd",
+    "MPL-2.0": r"mpl(-| )?2\.0|mozilla public( v?\.? ?2\.0)?",
+    "CC-BY": r"cc[- ]by([- ][1-4]\.\d)?",
+    "CC-BY-SA": r"cc[- ]by-sa([- ][1-4]\.\d)?",
+    "CC-BY-NC": r"cc[- ]by-nc([- ][1-4]\.\d)?",
+    "public-domain": r"cc0([- ]1\.0)?|unlicense",
+}
 # A statement of any family holds one of these, so other paragraphs are unknown without a score.
 CUES = r"(?i)licen[cs]e|copyright|all rights reserved|permission|permitted|redistribut|public domain|\bCC[ -]?(BY|0)"
 # Lines that hold a cue and state no licence, for the unknown class.
@@ -59,6 +74,8 @@ VARIANTS = 24
 UNKNOWN_DOCUMENTS = 400
 FALSE_ALARMS = 0.001
 OVERLAP = 0.5
+# Words from the start of a line that are searched for a wrapped statement; the longest has fewer.
+SPAN = 45
 
 
 def words(text: Column) -> Column:
@@ -76,6 +93,58 @@ def paragraphs(documents: DataFrame) -> DataFrame:
         .where(F.trim("line") != "")
 
 
+def wrapped_statements(documents: DataFrame, known: DataFrame, overlap: float) -> DataFrame:
+    """doc_id, paragraph, words and wrapped_family of statements that only several lines hold together.
+
+    Lines up to the next blank one belong together. For each family the stretch that holds most of
+    a statement counts, if no line alone holds enough; ``paragraph`` is the number of its first line.
+    """
+
+    def starts_block(i: Column) -> Column:
+        blank = F.trim(F.element_at("lines", i)) == ""
+        return ~blank & ((i == 1) | (F.trim(F.element_at("lines", F.greatest(i - 1, F.lit(1)))) == ""))
+
+    def stretch(i: Column) -> Column:
+        own = F.slice(F.flatten(F.slice("tokens", i, SPAN)), 1, SPAN)
+        return F.struct(i.alias("line"), own.alias("words"), pairs_of_words(own).alias("pairs"))
+
+    blocks = documents.select("doc_id", F.split("text", r"\R").alias("lines")) \
+        .withColumn("starts", F.filter(F.sequence(F.lit(1), F.size("lines")), starts_block)) \
+        .select("doc_id", "lines", "starts", F.posexplode("starts").alias("at", "start")) \
+        .withColumn("end", F.coalesce(F.get("starts", F.col("at") + 1), F.size("lines") + 1)) \
+        .select("doc_id", "start", F.slice("lines", F.col("start"), F.col("end") - F.col("start")).alias("block")) \
+        .where((F.size("block") > 1) & F.array_join("block", " ").rlike(CUES))
+    # Words and pairs are made once here, before every family is compared with them.
+    cued = blocks.withColumn("tokens", F.transform("block", lambda line: F.slice(words(line), 1, SPAN))) \
+        .withColumn("stretches", F.filter(F.transform(F.sequence(F.lit(1), F.size("block")), stretch),
+                                          lambda s: F.array_join(s["words"], " ").rlike(CUES))) \
+        .withColumn("alone", F.transform(F.filter("block", lambda line: line.rlike(CUES)),
+                                         lambda line: pairs_of_words(words(line)))) \
+        .select("doc_id", "start", "stretches", "alone")
+    best = F.array_max(F.transform("stretches", lambda s: F.struct(
+        share_of_statement(s["pairs"]).alias("share"), s["line"].alias("line"), s["words"].alias("words"))))
+    return cued.crossJoin(F.broadcast(known)).withColumn("best", best).where(F.col("best.share") >= overlap) \
+        .where(~F.exists("alone", lambda pairs: share_of_statement(pairs) >= overlap)) \
+        .select("doc_id", (F.col("start") + F.col("best.line") - 2).alias("paragraph"),
+                F.col("best.words").alias("words"), F.col("family").alias("wrapped_family"))
+
+
+def share_of_statement(pairs: Column) -> Column:
+    """The largest share of the word pairs of one of the ``templates`` that ``pairs`` holds."""
+    return F.array_max(F.transform("templates", lambda t: F.size(F.array_intersect(t, pairs)) / F.size(t)))
+
+
+def named_families(words: Column) -> Column:
+    """The families that a line names, if it holds nothing but names of licences."""
+    tag = F.array_position(words, F.lit("spdx-license-identifier"))
+    rest = F.filter(words, lambda w: ~w.isin("the", "license", "licence", "licensed", "under", "version"))
+    whole = F.array(F.array_join(F.array_distinct(rest), " "))
+    names = F.when(tag > 0, F.slice(words, tag.cast("int") + 1, F.size(words))).when(
+        F.exists(words, lambda w: w.isin("license", "licence", "licensed")), whole)
+    return F.filter(F.array(*[F.when(F.exists(names, lambda n: n.rlike(f"^({p})$")), F.lit(f))
+                              for f, p in NAMES.items()]), lambda f: f.isNotNull())
+
+
 def statements(spark: SparkSession) -> DataFrame:
     """family and text of each known statement."""
     rows = [F.struct(F.lit(f).alias("family"), F.lit(t).alias("line")) for f, ts in STATEMENTS.items() for t in ts]
@@ -144,20 +213,29 @@ def find_licenses(documents: DataFrame, overlap: float = OVERLAP) -> DataFrame:
     """One row per paragraph that states a licence: doc_id, paragraph, family, probability, overlap.
 
     ``overlap`` is the largest share of a statement's word pairs, over the statements of the
-    predicted family, that the paragraph holds. Paragraphs without any cue word are unknown.
+    predicted family, that the paragraph holds. Paragraphs without any cue word are unknown. A
+    wrapped statement has the number of its first line, and a line that names several licences a
+    row for each family.
     Null, empty and blank texts have no paragraphs. Repeated rows give repeated findings.
     """
     spark = documents.sparkSession
     model, classes, limit = train_licenses(documents)
-    cued = documents.select("doc_id", "text").where(F.col("text").rlike(CUES))
-    lines = paragraphs(cued).where(F.col("line").rlike(CUES)) \
-        .select("doc_id", "paragraph", words(F.col("line")).alias("words")).where("size(words) > 0")
-    scored = family_probability(model.transform(lines)).where(F.col("probability") >= limit).select(
-        "doc_id", "paragraph", "probability", pairs_of_words(F.col("words")).alias("pairs"),
-        F.element_at(F.array(*map(F.lit, classes)), F.col("family_at").cast("int")).alias("family"))
     # One row per family, from the list above.
     known = statements(spark).groupBy("family").agg(
         F.collect_list(pairs_of_words(words(F.col("line")))).alias("templates"))
-    share = F.array_max(F.transform("templates", lambda t: F.size(F.array_intersect(t, "pairs")) / F.size(t)))
-    return scored.join(F.broadcast(known), "family").withColumn("overlap", share) \
-        .where(F.col("overlap") >= overlap).select("doc_id", "paragraph", "family", "probability", "overlap")
+    cued = documents.select("doc_id", "text").where(F.col("text").rlike(CUES))
+    lines = paragraphs(cued).where(F.col("line").rlike(CUES)) \
+        .select("doc_id", "paragraph", words(F.col("line")).alias("words")).where("size(words) > 0") \
+        .withColumn("named", named_families(F.col("words")))
+    named = lines.select("doc_id", "paragraph", F.explode("named").alias("family"),
+                         F.lit(1.0).alias("probability"), F.lit(1.0).alias("overlap"))
+    candidates = lines.where("size(named) = 0").select(
+        "doc_id", "paragraph", "words", F.lit(None).cast("string").alias("wrapped_family")) \
+        .union(wrapped_statements(cued, known, overlap))
+    scored = family_probability(model.transform(candidates)).where(F.col("probability") >= limit).select(
+        "doc_id", "paragraph", "probability", pairs_of_words(F.col("words")).alias("pairs"), "wrapped_family",
+        F.element_at(F.array(*map(F.lit, classes)), F.col("family_at").cast("int")).alias("family")) \
+        .where("wrapped_family is null or wrapped_family = family")
+    return scored.join(F.broadcast(known), "family").withColumn("overlap", share_of_statement(F.col("pairs"))) \
+        .where(F.col("overlap") >= overlap).select("doc_id", "paragraph", "family", "probability", "overlap") \
+        .union(named.select("doc_id", "paragraph", "family", "probability", "overlap"))

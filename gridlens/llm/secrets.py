@@ -21,11 +21,20 @@ KNOWN = (
 NOVEL = "novel"
 ORDER = {kind: i for i, kind in enumerate([k[0] for k in KNOWN] + [NOVEL])}
 
-# Words that announce a credential; what follows them closely on the line is a candidate.
+# Words that announce a credential; what follows them closely, also on the next line, is a candidate.
 SENSITIVE = re.compile(
-    r"pass(?:word|wd|phrase)|pwd|secret|token|api_?key|credential|authorization|bearer|"
-    r"private_?key|access_?key|client_?id|signature", re.IGNORECASE | re.ASCII)
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=~-]{16,}")
+    r"pass(?:word|wd|phrase)|pwd|secret|token|api[ _-]?key|credential|authorization|bearer|"
+    r"private[ _-]?key|access[ _-]?key|client[ _-]?id|signature", re.IGNORECASE | re.ASCII)
+CANDIDATE = re.compile(r"[A-Za-z0-9+/_~-]{8,}={0,2}")
+# Below this length, values that the known assignments cover are left to them.
+LONG = 16
+ASSIGNED = re.compile(r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?$""", re.IGNORECASE | re.ASCII)
+# A private key with its heading, its lines (line breaks may be escaped) and its end if it has one.
+PRIVATE_KEY = re.compile(
+    r"-----BEGIN [A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----"
+    r"(?:(?:\s|\\[nr])++(?:(?:Proc-Type|DEK-Info|Version|Comment): [^\n\\]*+|[A-Za-z0-9+/]{16,}+=*+|"
+    r"=?[A-Za-z0-9+/]++=*+(?=(?:\s|\\[nr])*+(?:=[A-Za-z0-9+/]{4}(?:\s|\\[nr])*+)?-----END )))*+"
+    r"(?:(?:\s|\\[nr])*+-----END [A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----)?", re.ASCII)
 REACH = 64
 AROUND = 256
 
@@ -77,7 +86,8 @@ def find_secrets(text: str | None, least_novelty: float = 0.6) -> list[tuple[str
     Known formats are found left to right without overlap within a kind; a match that is too
     short is dropped, and what it covered is not searched again. Other strings are reported as
     ``novel`` if they follow a sensitive word, hold letters and digits, overlap no known span and
-    add at least ``least_novelty`` compressed bytes a character.
+    add at least ``least_novelty`` compressed bytes a character. A private key block is one such
+    string, whatever known spans it holds.
     """
     if not text:
         return []
@@ -86,12 +96,20 @@ def find_secrets(text: str | None, least_novelty: float = 0.6) -> list[tuple[str
         if kind == "assign" and ":" not in text and "=" not in text:
             continue
         spans += [(kind, *m.span()) for m in pattern.finditer(text) if len(m[group]) >= least]
+    if not SENSITIVE.search(text):
+        return sorted(spans, key=lambda s: (s[1], ORDER[s[0]]))
+
+    def is_novel(a: int, b: int) -> bool:
+        return novelty(text[a:b], text[max(0, a - AROUND):a] + text[b:b + AROUND]) >= least_novelty
+
+    spans += [(NOVEL, *m.span()) for m in PRIVATE_KEY.finditer(text) if is_novel(*m.span())]
     for m in CANDIDATE.finditer(text):
         a, b = m.span()
         if (re.search("[0-9]", m[0]) and re.search("[A-Za-z]", m[0])
-                and SENSITIVE.search(text[max(text.rfind("\n", 0, a) + 1, a - REACH):a])
+                and SENSITIVE.search(before := text[max(0, a - REACH):a])
+                and (b - a >= LONG or not ASSIGNED.search(before))
                 and not any(a < e and s < b for _, s, e in spans)
-                and novelty(m[0], text[max(0, a - AROUND):a] + text[b:b + AROUND]) >= least_novelty):
+                and is_novel(a, b)):
             spans.append((NOVEL, a, b))
     return sorted(spans, key=lambda s: (s[1], ORDER[s[0]]))
 

@@ -7,7 +7,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridlens.llm import decontaminate, licenses, mixing, quality, secrets, sharding, similar, warc
+from gridlens.llm import (
+    decontaminate,
+    divergence,
+    licenses,
+    mixing,
+    quality,
+    secrets,
+    sharding,
+    similar,
+    warc,
+)
 from gridlens.session import new_output_dir
 
 
@@ -55,3 +65,8 @@ def document_mix(spark: SparkSession, folder: str) -> DataFrame:
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """Licence statements in every document."""
     return licenses.find_licenses(table(spark, folder, "documents"))
+
+
+def source_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources' word use differs, and which words set each source apart."""
+    return divergence.audit_sources(table(spark, folder, "documents"))

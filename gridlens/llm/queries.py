@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gridlens.llm import (
+    articles,
     decontaminate,
     divergence,
     licenses,
@@ -70,3 +71,8 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
 def source_audit(spark: SparkSession, folder: str) -> DataFrame:
     """How far the sources' word use differs, and which words set each source apart."""
     return divergence.audit_sources(table(spark, folder, "documents"))
+
+
+def page_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return articles.extract_articles(table(spark, folder, "pages"))

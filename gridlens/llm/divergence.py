@@ -14,16 +14,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridlens.session import checkpoint_dir
+from gridlens.session import new_output_dir
 
 # Letters and everything outside ASCII make words; only A-Z become lower case.
 _LETTERS = bytes(b if b > 127 or chr(b).isalpha() else 32 for b in range(256)).lower()
 PIECE = 1 << 20
 HELD_TERMS = 400_000
-UNIT = 1_000_000_000
 SLICE_TERMS = 2048
 
 
@@ -38,18 +38,20 @@ def words(text: bytes) -> Iterator[list[bytes]]:
         start = end
 
 
-def count_terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Occurrences and documents of each term by group, summed over as much as a task may hold."""
     held: dict[tuple, tuple[Counter, Counter]] = {}
     size = 0
 
-    def sums() -> pd.DataFrame:
-        rows = [(*group, term, n, documents[term]) for group, (counts, documents) in held.items()
-                for term, n in counts.items()]
-        return pd.DataFrame(rows, columns=["lang", "source", "term", "n", "documents"])
+    def sums() -> Iterator[pa.RecordBatch]:
+        for (lang, source), (counts, documents) in held.items():
+            yield pa.RecordBatch.from_pydict({
+                "lang": pa.repeat(lang, len(counts)), "source": pa.repeat(source, len(counts)),
+                "term": pa.array(list(counts), pa.binary()), "n": pa.array(list(counts.values()), pa.int64()),
+                "documents": pa.array([documents[term] for term in counts], pa.int64())})
 
     for batch in batches:
-        for lang, source, text in batch.itertuples(index=False):
+        for lang, source, text in zip(*(column.to_pylist() for column in batch.columns), strict=True):
             counts, documents = held.setdefault((lang, source), (Counter(), Counter()))
             size -= len(counts)
             seen: set[bytes] = set()
@@ -59,14 +61,21 @@ def count_terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             documents.update(seen)
             size += len(counts)
             if size > HELD_TERMS:
-                yield sums()
+                yield from sums()
                 held, size = {}, 0
-    yield sums()
+    yield from sums()
 
 
 def share(count: str, total: str) -> Column:
-    """Share of a term in billionths, plus one; a group without words gives all terms the same."""
-    return F.expr(f"1 + cast({UNIT} as decimal(10)) * cast({count} + 1 as decimal(20)) div ({total} + vocabulary)")
+    """Share of a term in billionths, rounded down, plus one.
+
+    A long division of three digits at a time is exact for up to 9e15 words.
+    """
+    rest, total, digits = f"({count} + 1)", f"({total} + vocabulary)", []
+    for unit in (1_000_000, 1000, 1):
+        digits.append(f"{rest} * 1000 div {total} * {unit}")
+        rest = f"({rest} * 1000 % {total})"
+    return F.expr(f"1L + {' + '.join(digits)}")
 
 
 def cost(p: str, q: str) -> Column:
@@ -98,25 +107,32 @@ def merge_pairs(ids: pd.Series, shares: pd.Series, absent: pd.Series, other_ids:
     return pd.DataFrame([merged(*row) for row in rows], columns=["there", "back", "terms"])
 
 
+def written(rows: DataFrame, label: str) -> DataFrame:
+    """The same rows, read from a table in the shared folder."""
+    path = new_output_dir(rows.sparkSession, label)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 def vocabulary(documents: DataFrame, min_documents: int) -> tuple[DataFrame, DataFrame]:
     """Counts of the kept terms by group, and one row for each group with its totals."""
     named = documents.select(*[F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source", "text")])
-    counts = named.withColumn("text", F.col("text").cast("binary")).mapInPandas(
+    counts = named.withColumn("text", F.col("text").cast("binary")).mapInArrow(
         count_terms, "lang string, source string, term binary, n long, documents long")
-    counts = counts.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("documents").alias("documents"))
+    counts = counts.repartition("lang", "term").groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("documents").alias("documents"))
     of_lang = Window.partitionBy("lang", "term")
-    kept = counts.select(
+    kept = written(counts.select(
         "lang", "source", F.col("term").cast("string").alias("term"), "n",
         F.sum("n").over(of_lang).alias("lang_n"), F.sum("documents").over(of_lang).alias("lang_documents"),
         (F.min("source").over(of_lang) == F.col("source")).alias("first")) \
-        .where(F.col("lang_documents") >= min_documents).drop("lang_documents").checkpoint()
+        .where(F.col("lang_documents") >= min_documents).drop("lang_documents"), "terms")
     langs = kept.where("first").groupBy("lang").agg(
         F.count("*").alias("vocabulary"), F.sum("lang_n").alias("lang_total"))
     totals = kept.groupBy("lang", "source").agg(F.sum("n").alias("total"))
     groups = named.select("lang", "source").distinct().join(langs, "lang", "left") \
         .join(totals, ["lang", "source"], "left").na.fill(0)
-    return kept, groups.withColumn(
-        "absent", F.when(F.col("vocabulary") > 0, share("0", "total"))).checkpoint()
+    return kept, written(groups.withColumn(
+        "absent", F.when(F.col("vocabulary") > 0, share("0", "total"))), "groups")
 
 
 def typical_terms(kept: DataFrame, groups: DataFrame, top: int) -> DataFrame:
@@ -141,8 +157,8 @@ def sliced_arrays(kept: DataFrame, groups: DataFrame) -> DataFrame:
         "lang", "source", F.pmod(F.xxhash64("term"), F.lit(slices)).alias("slice"), "term",
         share("n", "total").alias("share"))
     ids = F.dense_rank().over(Window.partitionBy("lang", "slice").orderBy("term"))
-    arrays = rows.withColumn("id", ids).groupBy("lang", "slice", "source").agg(
-        F.sort_array(F.collect_list(F.struct("id", "share"))).alias("terms")).checkpoint()
+    arrays = written(rows.withColumn("id", ids).groupBy("lang", "slice", "source").agg(
+        F.sort_array(F.collect_list(F.struct("id", "share"))).alias("terms")), "term-arrays")
     # A group without any term of a slice has empty arrays there.
     return arrays.select("lang", "slice").distinct().join(groups, "lang") \
         .join(arrays, ["lang", "slice", "source"], "left").select(
@@ -152,8 +168,8 @@ def sliced_arrays(kept: DataFrame, groups: DataFrame) -> DataFrame:
 
 def source_distances(kept: DataFrame, groups: DataFrame) -> DataFrame:
     """How far each source is from every other source of its language."""
-    left, right = (sliced_arrays(kept, groups).alias(side) for side in ("a", "b"))
-    pairs = left.join(right, F.expr("a.lang = b.lang and a.slice = b.slice and a.source < b.source"))
+    arrays = sliced_arrays(kept, groups)
+    pairs = arrays.alias("a").join(arrays.alias("b"), F.expr("a.lang = b.lang and a.slice = b.slice and a.source < b.source"))
     merge = F.pandas_udf(merge_pairs, "there long, back long, terms long")
     costs = pairs.select("a.lang", "a.source", F.col("b.source").alias("item"), merge(
         *[f"{side}.{c}" for side in "ab" for c in ("ids", "shares", "absent")]).alias("cost")) \
@@ -184,6 +200,5 @@ def audit_sources(documents: DataFrame, min_documents: int = 3, top: int = 200)
     group without terms is still compared; in a language without vocabulary all values are 0. Other
     columns are ignored, and no documents give no rows.
     """
-    checkpoint_dir(documents.sparkSession)
     kept, groups = vocabulary(documents, min_documents)
     return source_distances(kept, groups).union(typical_terms(kept, groups, top))

@@ -40,6 +40,23 @@ def weather_model_of(spark: SparkSession, root: str) -> weather_model.WeatherMod
     return weather_model.weather_model_from_source(spark, SourceFolder(root))
 
 
+def parsed_weather_of(spark: SparkSession, root: str) -> weather_model.WeatherModel:
+    """The weather model for reports that read several of its tables; archives are parsed once."""
+    source = SourceFolder(root)
+    return weather_model.parsed_weather_model(source.weather_lines_df(spark), source.coords(spark))
+
+
+def written_models(spark: SparkSession, root: str) -> tuple[outage_model.OutageModel, weather_model.WeatherModel]:
+    """Both models with every table written once, for jobs that go through all of them."""
+    source, wh = SourceFolder(root), pipeline.Warehouse(new_output_dir(spark, "models"))
+    parsed = parsed_weather_of(spark, root)
+    for name, table in (("calls", source.staged_calls(spark)), ("outages", source.staged_outages(spark)),
+                        ("hourly", parsed.hourly), ("stations", parsed.stations)):
+        pipeline.write_table(table, wh.staging(name))
+    return (pipeline.rebuild_outage_model(spark, wh, source.municipality_lookup(spark)),
+            pipeline.rebuild_weather_model(spark, wh, source.coords(spark)))
+
+
 # ------------------------------------------------------------------ loads and rebuilds
 
 
@@ -120,7 +137,7 @@ def rebuild_weather_model(spark: SparkSession, root: str) -> DataFrame:
 
 
 def table_counts(spark: SparkSession, root: str) -> DataFrame:
-    return pipeline.table_counts(outage_model_of(spark, root), weather_model_of(spark, root))
+    return pipeline.table_counts(*written_models(spark, root))
 
 
 # ------------------------------------------------------------------ model tables
@@ -160,7 +177,7 @@ def build_daily_weather(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_nearest_stations(spark: SparkSession, root: str) -> DataFrame:
-    return _written(spark, "nearest_station", weather_model_of(spark, root).nearest_station)
+    return _written(spark, "nearest_station", parsed_weather_of(spark, root).nearest_station)
 
 
 # ------------------------------------------------------------------ quality
@@ -171,7 +188,7 @@ def link_audit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_constraints(spark: SparkSession, root: str) -> DataFrame:
-    return quality.check_constraints(outage_model_of(spark, root), weather_model_of(spark, root))
+    return quality.check_constraints(*written_models(spark, root))
 
 
 def sentinel_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -196,11 +213,11 @@ def staged_call_nulls(spark: SparkSession, root: str) -> DataFrame:
 
 
 def weather_coverage(spark: SparkSession, root: str) -> DataFrame:
-    return weather.weather_coverage(weather_model_of(spark, root))
+    return weather.weather_coverage(parsed_weather_of(spark, root))
 
 
 def station_distance_summary(spark: SparkSession, root: str) -> DataFrame:
-    return weather.station_distance_summary(weather_model_of(spark, root))
+    return weather.station_distance_summary(parsed_weather_of(spark, root))
 
 
 # ------------------------------------------------------------------ where
@@ -235,7 +252,7 @@ def top_call_municipalities(spark: SparkSession, root: str) -> DataFrame:
 
 
 def regional_rollups(spark: SparkSession, root: str) -> DataFrame:
-    w = weather_model_of(spark, root)
+    w = parsed_weather_of(spark, root)
     return where.regional_rollups(outage_model_of(spark, root), w.nearest_station, w.station)
 
 
@@ -474,7 +491,7 @@ def weather_caused_incidents(spark: SparkSession, root: str) -> DataFrame:
 
 def _attached(spark: SparkSession, root: str):
     m = outage_model_of(spark, root)
-    w = weather_model_of(spark, root)
+    w = parsed_weather_of(spark, root)
     return m, w, weather.attach_weather(weather.weather_caused_incidents(m), w)
 
 
@@ -501,7 +518,7 @@ def weather_share(spark: SparkSession, root: str) -> DataFrame:
 
 
 def municipality_day_weather(spark: SparkSession, root: str) -> DataFrame:
-    return weather.municipality_day_weather(outage_model_of(spark, root), weather_model_of(spark, root))
+    return weather.municipality_day_weather(outage_model_of(spark, root), parsed_weather_of(spark, root))
 
 
 # ------------------------------------------------------------------ reliability

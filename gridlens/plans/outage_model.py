@@ -128,7 +128,8 @@ def earliest_calls(staged_calls: DataFrame) -> DataFrame:
 
 
 def substitute_key(order_no: Column, file_year: Column) -> Column:
-    return F.concat(F.coalesce(order_no, F.lit("")), F.lit("_"), file_year.cast("string"))
+    """``{order number}_{year}``; the year alone for a NULL order number, which no text can give."""
+    return F.concat_ws("_", order_no, file_year.cast("string"))
 
 
 def incident_key(key: Column, file_year: Column) -> Column:
@@ -197,8 +198,12 @@ def incidents_with_text(linked: DataFrame, municipality: DataFrame) -> DataFrame
 
 def build_incident(linked: DataFrame, municipality: DataFrame, text_ids: DataFrame) -> DataFrame:
     """The incident fact: every incident with the id of its cause; a missing cause has id 0."""
-    with_cause = incidents_with_text(linked, municipality).join(text_ids, "cause_text", "left")
-    return with_cause.select(
+    return with_cause_ids(incidents_with_text(linked, municipality), text_ids)
+
+
+def with_cause_ids(incidents: DataFrame, text_ids: DataFrame) -> DataFrame:
+    """Incidents with the id of their cause in place of its text."""
+    return incidents.join(text_ids, "cause_text", "left").select(
         "incident_key", "municipality_id",
         F.coalesce(F.col("cause_id"), F.lit(0)).cast("int").alias("cause_id"),
         "area_id", "started_at", "ended_at", "prep_min", "travel_min", "repair_min", "total_min",

@@ -138,7 +138,7 @@ linked AS (
            split_part(o.order_no, '_', 1) AS link_key,
            c.incident_no IS NOT NULL AS matched,
            CASE WHEN c.incident_no IS NOT NULL THEN split_part(o.order_no, '_', 1) || '_' || CAST(o.file_year AS VARCHAR)
-                ELSE coalesce(o.order_no, '') || '_' || CAST(o.file_year AS VARCHAR) END AS incident_key,
+                ELSE concat_ws('_', o.order_no, CAST(o.file_year AS VARCHAR)) END AS incident_key,
            c.municipality_id AS call_municipality_id, c.started_at AS call_started_at,
            c.ended_at AS call_ended_at, c.prep_min AS call_prep_min, c.travel_min AS call_travel_min,
            c.repair_min AS call_repair_min

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -106,70 +107,62 @@ def null_counts(df: DataFrame) -> DataFrame:
 # ------------------------------------------------------------------ constraints
 
 
-def duplicate_keys(df: DataFrame, keys: Sequence[str], null_safe: bool = False) -> Column:
-    """Rows whose key appears more than once (as a scalar subquery)."""
-    cols = [F.coalesce(F.col(k).cast("string"), F.lit("\u0000")) if null_safe else F.col(k)
-            for k in keys]
-    counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1)
-    return counted.agg(F.coalesce(F.sum("_n"), F.lit(0))).scalar()
+def violations(name: str, table: DataFrame, key: Sequence[str], kind: str = "pk", not_null: Sequence[str] = (),
+               parents: Mapping[str, tuple[DataFrame, Sequence[str]]] | None = None) -> DataFrame:
+    """(rule, violations) of one table, from a single aggregation by its key.
 
-
-def orphans(child: DataFrame, parent: DataFrame, keys: Mapping[str, str]) -> Column:
-    """Child rows with a non-NULL key and no parent row (as a scalar subquery)."""
-    c = child.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)])
-    p = parent.select(*[F.col(v).alias(f"_k{i}") for i, v in enumerate(keys.values())]).distinct()
-    names = [f"_k{i}" for i in range(len(keys))]
-    nonnull = c.filter(" AND ".join(f"{n} IS NOT NULL" for n in names))
-    return nonnull.join(p, names, "left_anti").agg(F.count(F.lit(1))).scalar()
-
-
-def nulls_in(df: DataFrame, col: str) -> Column:
-    return df.agg(F.count_if(F.col(col).isNull())).scalar()
+    The key rule counts rows whose key appears more than once, NULL being a value like others.
+    ``parents`` maps a rule's columns, joined by ``_``, to a parent table and these columns; rows with a
+    key that the parent doesn't have are counted, unless a column is NULL.
+    """
+    rules = {f"{name}.not_null.{c}": F.col(c).isNull() for c in not_null}
+    rows = table
+    for rule, (parent, columns) in (parents or {}).items():
+        found = f"_has_{rule}"
+        rows = rows.join(parent.select(*columns).distinct().withColumn(found, F.lit(True)), list(columns), "left")
+        complete = F.forall(F.array(*[F.col(c).isNotNull() for c in columns]), lambda given: given)
+        rules[f"{name}.fk.{rule}"] = complete & F.col(found).isNull()
+    per_key = rows.groupBy(*key).agg(
+        F.count(F.lit(1)).alias("_rows"), *[F.count_if(broken).alias(rule) for rule, broken in rules.items()])
+    repeated = F.sum(F.when(F.col("_rows") > 1, F.col("_rows")).otherwise(0))
+    totals = {f"{name}.{kind}.{'_'.join(key)}": repeated} | {rule: F.sum(f"`{rule}`") for rule in rules}
+    one = per_key.agg(*[F.coalesce(total, F.lit(0)).cast("bigint").alias(rule) for rule, total in totals.items()])
+    return one.select(F.inline(F.array(*[
+        F.struct(F.lit(rule).alias("rule"), F.col(f"`{rule}`").alias("violations")) for rule in totals])))
 
 
 def check_constraints(model: OutageModel, weather=None) -> DataFrame:
     """Violations of the model's key, not-null and foreign-key rules; 0 everywhere when sound.
 
     ``weather`` (a ``WeatherModel``) adds the rules of the station, daily weather and
-    nearest-station tables.
+    nearest-station tables. Each table is read once for its own rules and once for each table that
+    refers to it, so run this on written tables.
     """
-    rules: list[tuple[str, Column]] = [
-        ("municipality.pk.municipality_id", duplicate_keys(model.municipality, ["municipality_id"])),
-        ("grid_area.pk.area_id", duplicate_keys(model.grid_area, ["area_id"])),
-        ("cause.pk.cause_id", duplicate_keys(model.cause, ["cause_id"])),
-        ("cause.unique.levels", duplicate_keys(model.cause, list(CAUSE_LEVELS), null_safe=True)),
-        ("incident.unique.incident_key", duplicate_keys(model.incident, ["incident_key"])),
-        ("outage.unique.order_no_file_year",
-         duplicate_keys(model.outage, ["order_no", "file_year"], null_safe=True)),
-        ("incident.not_null.municipality_id", nulls_in(model.incident, "municipality_id")),
-        ("incident.not_null.cause_id", nulls_in(model.incident, "cause_id")),
-        ("incident.not_null.area_id", nulls_in(model.incident, "area_id")),
-        ("incident.fk.municipality_id",
-         orphans(model.incident, model.municipality, {"municipality_id": "municipality_id"})),
-        ("incident.fk.cause_id", orphans(model.incident, model.cause, {"cause_id": "cause_id"})),
-        ("incident.fk.area_id", orphans(model.incident, model.grid_area, {"area_id": "area_id"})),
-        ("outage.fk.incident_key", orphans(model.outage, model.incident, {"incident_key": "incident_key"})),
+    parts = [
+        violations("municipality", model.municipality, ["municipality_id"]),
+        violations("grid_area", model.grid_area, ["area_id"]),
+        violations("cause", model.cause, ["cause_id"]),
+        violations("cause", model.cause.withColumn("levels", F.struct(*CAUSE_LEVELS)), ["levels"], "unique"),
+        violations("incident", model.incident, ["incident_key"], "unique",
+                   not_null=["municipality_id", "cause_id", "area_id"],
+                   parents={"municipality_id": (model.municipality, ["municipality_id"]),
+                            "cause_id": (model.cause, ["cause_id"]), "area_id": (model.grid_area, ["area_id"])}),
+        violations("outage", model.outage, ["order_no", "file_year"], "unique",
+                   parents={"incident_key": (model.incident, ["incident_key"])}),
     ]
     if weather is not None:
-        rules += [
-            ("station.pk.station_id_year", duplicate_keys(weather.station, ["station_id", "year"])),
-            ("daily_weather.pk.station_id_local_date",
-             duplicate_keys(weather.daily_weather, ["station_id", "local_date"])),
-            ("nearest_station.pk.municipality_id_year_rank",
-             duplicate_keys(weather.nearest_station, ["municipality_id", "year", "rank"])),
-            ("nearest_station.fk.station_id_year",
-             orphans(weather.nearest_station, weather.station, {"station_id": "station_id", "year": "year"})),
+        parts += [
+            violations("station", weather.station, ["station_id", "year"]),
+            violations("daily_weather", weather.daily_weather, ["station_id", "local_date"]),
+            violations("nearest_station", weather.nearest_station, ["municipality_id", "year", "rank"],
+                       parents={"station_id_year": (weather.station, ["station_id", "year"])}),
         ]
-    host = model.municipality
-    one = _scalars(host, **{f"r{i}": v.cast("bigint") for i, (_, v) in enumerate(rules)})
-    rows = [F.struct(F.lit(name).alias("rule"), F.col(f"r{i}").alias("violations"))
-            for i, (name, _) in enumerate(rules)]
-    return one.select(F.inline(F.array(*rows)))
+    return reduce(DataFrame.unionByName, parts)
 
 
 __all__ = [
-    "check_constraints", "duplicate_keys", "link_audit", "link_key", "missing_profile",
-    "missing_values", "null_counts", "orphans", "outage_date_completeness", "timing_completeness",
+    "check_constraints", "link_audit", "link_key", "missing_profile", "missing_values", "null_counts",
+    "outage_date_completeness", "timing_completeness", "violations",
 ]
 
 

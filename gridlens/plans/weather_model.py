@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from gridlens import config
 from gridlens.functions import DECIMAL, haversine_km
 from gridlens.operators import first_by
-from gridlens.session import checkpoint_dir
+from gridlens.session import checkpoint_dir, new_output_dir
 from gridlens.sources import weather as wx
 
 
@@ -185,5 +185,25 @@ def build_weather_model(lines: DataFrame, places: DataFrame) -> WeatherModel:
     return WeatherModel(member_rows, hourly, stations, station, daily, places=places)
 
 
+def parsed_weather_model(lines: DataFrame, places: DataFrame) -> WeatherModel:
+    """The weather model over archives that are parsed once.
+
+    Hourly rows, file headers and stations are written to the shared folder, and every table of
+    the model reads them there. Use it where a report needs more than one of the tables.
+    """
+    spark, path = lines.sparkSession, new_output_dir(lines.sparkSession, "parsed-weather")
+
+    def written(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{path}/{name}")
+        return spark.read.parquet(f"{path}/{name}")
+
+    decoded = wx.decoded_lines(lines)
+    member_rows = written(wx.members(decoded), "members")
+    hourly = written(wx.hourly_rows(decoded, member_rows), "hourly")
+    stations = wx.station_rows(member_rows, hourly)
+    station = written(build_station(stations), "station")
+    return WeatherModel(member_rows, hourly, stations, station, build_daily_weather(hourly), places=places)
+
+
 def weather_model_from_source(spark, source) -> WeatherModel:
     return build_weather_model(source.weather_lines_df(spark), source.coords(spark))

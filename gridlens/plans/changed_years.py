@@ -92,7 +92,8 @@ def current_model(spark: SparkSession, wh: pipeline.Warehouse) -> om.OutageModel
         return spark.read.parquet(path)
 
     cause, linked = read(wh.model("cause")), read(wh.model("linked"))
-    incident = om.with_cause_ids(read(wh.model("incident_text")), om.cause_text_ids(read(wh.work("cause_texts")), cause))
+    text_ids = om.cause_text_ids(read(wh.work("cause_texts")), cause)
+    incident = om.cause_ids(read(wh.model("incident_text")).join(text_ids, "cause_text", "left"))
     return om.OutageModel(
         pipeline.staged_calls(spark, wh), pipeline.staged_outages(spark, wh), municipality=read(wh.model("municipality")),
         cause=cause, grid_area=read(wh.model("grid_area")), linked=linked, incident=incident,

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from gridlens import config
 from gridlens.functions import in_years, minutes_between, round_half_up, split_levels, split_part
-from gridlens.operators import median, quantiles, top_k
+from gridlens.operators import exact_medians, median, quantiles, top_k
 from gridlens.plans.outage_model import OUTAGE_MODEL_SQL, OutageModel
 
 STAGE_COLUMNS = (("prep", "prep_min"), ("travel", "travel_min"), ("repair", "repair_min"))
@@ -92,9 +92,9 @@ def slowest_call_causes(model: OutageModel, min_n: int = 100, n: int = 8,
     sep = config.CALL_CAUSE_SEP
     label = _label(split_part("cause_text", sep, 3), split_part("cause_text", sep, 4),
                    config.NOT_INFORMED_FEMININE)
-    per = calls.groupBy(label.alias("cause")).agg(
-        median("minutes").alias("median_minutes"), F.count(F.lit(1)).alias("calls"))
-    per = per.filter(F.col("calls") >= min_n)
+    # Durations to the microsecond are nearly all distinct, so they can't be held by group.
+    per = exact_medians(calls.select(label.alias("cause"), "minutes"), "cause", "minutes", min_n).select(
+        "cause", F.col("median").alias("median_minutes"), F.col("rows").alias("calls"))
     return top_k(per, [F.col("median_minutes").desc(), F.col("cause").asc()], n)
 
 

@@ -198,12 +198,12 @@ def incidents_with_text(linked: DataFrame, municipality: DataFrame) -> DataFrame
 
 def build_incident(linked: DataFrame, municipality: DataFrame, text_ids: DataFrame) -> DataFrame:
     """The incident fact: every incident with the id of its cause; a missing cause has id 0."""
-    return with_cause_ids(incidents_with_text(linked, municipality), text_ids)
+    return cause_ids(incidents_with_text(linked, municipality).join(text_ids, "cause_text", "left"))
 
 
-def with_cause_ids(incidents: DataFrame, text_ids: DataFrame) -> DataFrame:
-    """Incidents with the id of their cause in place of its text."""
-    return incidents.join(text_ids, "cause_text", "left").select(
+def cause_ids(incidents: DataFrame) -> DataFrame:
+    """The incident fact from incidents that were joined with the ids of their cause texts."""
+    return incidents.select(
         "incident_key", "municipality_id",
         F.coalesce(F.col("cause_id"), F.lit(0)).cast("int").alias("cause_id"),
         "area_id", "started_at", "ended_at", "prep_min", "travel_min", "repair_min", "total_min",

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridlens import config
+from gridlens.operators import lookup_join
 from gridlens.plans import outage_model as om
 from gridlens.plans import weather_model as wm
 from gridlens.sources import utility
@@ -199,15 +200,17 @@ def rebuild_outage_model(spark: SparkSession, wh: Warehouse, lookup: DataFrame)
     read back from the warehouse.
 
     The linked outages are written once and feed both facts, so the deduplication and
-    the link run a single time.
+    the link run a single time. The written cause texts have a known size, so incidents find
+    their cause without a shuffle, or with common causes spread over many tasks.
     """
     calls, outs = staged_calls(spark, wh), staged_outages(spark, wh)
     municipality = write_table(om.build_municipality(lookup), wh.model("municipality"))
     cause = write_table(om.build_cause(outs), wh.model("cause"))
     grid_area = write_table(om.build_grid_area(outs), wh.model("grid_area"))
     linked = write_table(om.link_outages(om.dedup_outages(outs), om.earliest_calls(calls)), wh.work("linked"))
-    incident = write_table(om.build_incident(linked, municipality, om.cause_text_ids(outs, cause)),
-                           wh.model("incident"))
+    text_ids = write_table(om.cause_text_ids(outs, cause), wh.work("cause_text_ids"))
+    incidents = lookup_join(om.incidents_with_text(linked, municipality), text_ids, "cause_text")
+    incident = write_table(om.cause_ids(incidents), wh.model("incident"))
     outage = write_table(om.build_outage(linked), wh.model("outage"))
     return om.OutageModel(calls, outs, municipality=municipality, cause=cause, grid_area=grid_area,
                           linked=linked, incident=incident, outage=outage)

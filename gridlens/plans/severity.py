@@ -29,7 +29,9 @@ def locate_outages(model: OutageModel) -> DataFrame:
         F.when(lk != "", lk).alias("_link"))
     calls = earliest_calls(model.staged_calls).select(
         F.col("incident_no").alias("_link"), "file_year", F.col("municipality_id"))
-    located = outs.join(calls, ["_link", "file_year"], "left")
+    # Rows that can't match go round the join, so that they don't all meet in one task.
+    located = outs.filter(F.col("_link").isNotNull()).join(calls, ["_link", "file_year"], "left").unionByName(
+        outs.filter(F.col("_link").isNull()).withColumn("municipality_id", F.lit(None).cast("string")))
     names = model.municipality.select("municipality_id", F.col("name").alias("_name"))
     return located.join(names, "municipality_id", "left").select(
         "order_no", "file_year", "area_id", "substation", "feeder", "customers", "started_at",

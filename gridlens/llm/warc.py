@@ -5,8 +5,10 @@ Long records are cut into segments: a first record and continuation records that
 their origin. Reading groups segments by origin, orders them by number, checks the total length
 and undoes the chunked transfer framing of HTTP.
 
-Archives are written and read by Spark's text source with the marker that starts each record as
-line separator, so they can be in any store Spark reaches and are split among tasks.
+Archives are written and read by Spark's text source, so they can be in any store Spark reaches.
+It parts them at the marker that starts a record. Where a payload holds the marker too, the record's
+own length tells, and the pieces are joined again. Archives of other tools are read as well: versions
+1.0 and 1.1, plain or compressed, with one gzip member for each record or for all of them.
 """
 
 from __future__ import annotations
@@ -22,6 +24,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MARKER = "WARC/1.1\r\n"
+# What the markers of all versions start with.
+START = b"WARC/1."
 END = "\r\n\r\n"
 SEGMENT_BYTES = 16_384
 CHUNK_BYTES = 4_096
@@ -125,9 +129,38 @@ def write_archive(pages: DataFrame, path: str, segment_bytes: int = SEGMENT_BYTE
         .write.option("lineSep", END).option("compression", "gzip").text(path)
 
 
+def bytes_missing(piece: bytes) -> int:
+    """How many bytes a record lacks of the length that its head gives."""
+    head, _, block = piece.partition(END.encode())
+    length = re.search(rb"(?im)^content-length:[ \t]*(\d+)", head)
+    return int(length[1]) - len(block) if length else 0
+
+
+def whole_records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Join the pieces of records whose blocks hold the marker; a file's last record may be cut off."""
+    held: list[bytes] = []
+    file, missing = None, 0
+    for batch in batches:
+        done = []
+        for path, piece in zip(batch["file"], batch["value"], strict=True):
+            if missing > 0 and path == file:
+                held += [START, piece]
+                missing -= len(START) + len(piece)
+                continue
+            done.append(b"".join(held))
+            held, file, missing = [piece], path, bytes_missing(piece)
+        yield pd.DataFrame({"value": [record for record in done if record.strip()]})
+    yield pd.DataFrame({"value": [b"".join(held)] if b"".join(held).strip() else []})
+
+
 def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """All records of the archives in ``path``: their named fields and their block of bytes."""
-    raw = spark.read.option("lineSep", MARKER).text(path).where("value <> ''")
+    """All records of the archives in ``path``: their named fields and their block of bytes.
+
+    What can't be read as a record is a row without type.
+    """
+    pieces = spark.read.option("lineSep", START.decode()).text(path).select(
+        F.col("_metadata.file_path").alias("file"), F.col("value").cast("binary").alias("value"))
+    raw = pieces.mapInPandas(whole_records, "value binary").select(F.col("value").cast("string").alias("value"))
     head = F.substring_index("value", END, 1)
 
     def field(name: str) -> Column:
@@ -142,9 +175,10 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
         field("WARC-Segment-Number").cast("int").alias("segment"),
         field("WARC-Segment-Total-Length").cast("long").alias("total_length"),
         field("WARC-Refers-To").alias("refers_to"),
-        F.regexp_replace(field("WARC-Payload-Digest"), "^sha1:", "").alias("digest"),
+        F.nullif(F.regexp_extract(field("WARC-Payload-Digest"), "^sha1:([A-Z2-7]{32})$", 1), F.lit("")).alias("digest"),
         field("WARC-Target-URI").alias("uri"),
-        F.substring(data, F.octet_length(head) + len(END) + 1, length).alias("block"), length.alias("length"))
+        F.coalesce(F.substring(data, F.octet_length(head) + len(END) + 1, length), F.lit(b"")).alias("block"),
+        F.coalesce(length, F.lit(-1)).alias("length"))
 
 
 def payload_of(block: bytes) -> tuple[int, bytes]:
@@ -162,9 +196,10 @@ def read_pages(spark: SparkSession, path: str) -> DataFrame:
 
     Only segmented records are shuffled. ``complete`` is false, and the payload null, where a
     segment is missing, the total length or the digest disagrees, or the framing is broken. A
-    revisit has the length and digest of the payload it refers to, and no payload itself.
+    revisit has the length and digest of the payload it refers to, and no payload itself. Unreadable
+    stretches of an archive are incomplete rows without type; records that aren't pages are left out.
     """
-    records = read_records(spark, path).where("type in ('response', 'revisit', 'continuation')")
+    records = read_records(spark, path).where("type is null or type in ('response', 'revisit', 'continuation')")
     fields = ["type", "record_id", "refers_to", "digest", "uri"]
     part = F.struct(F.coalesce("segment", F.lit(1)).alias("number"), "length", "block")
     single = records.where("segment is null").select(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import os
 import tempfile
@@ -35,6 +36,30 @@ def test_archive_round_trip(spark):
     assert warc.read_pages(spark, empty).count() == 0
 
 
+def test_archives_of_other_tools_lose_no_record(spark):
+    """Invented records of either version, each a gzip member of its own."""
+    def record(version: str, number: int, body: bytes, kind: str = "response", cut: int = 0) -> bytes:
+        block = b"HTTP/1.0 200 OK\r\nContent-Type: image/png\r\n\r\n" + body
+        head = (f"WARC/{version}\r\nwarc-type: {kind}\r\nWARC-Record-ID: <urn:uuid:{number}>\r\n"
+                f"WARC-Payload-Digest: sha256:abc\r\nContent-Length:  {len(block)}\r\n\r\n")
+        return head.encode() + block[:len(block) - cut] + b"\r\n\r\n" * (not cut)
+
+    inside = record("1.0", 9, b"not a record of its own") * 2 + b"WARC/1.WARC/1." + bytes(range(256)) * 300
+    bodies = [b"", b"\xff\x00\r\n\r\n", inside, b"last"]
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name, version in (("a", "1.0"), ("b", "1.1")):
+        records = [record(version, 7, b"software: x", "warcinfo")]
+        records += [record(version, i, body, cut=3 * (body == b"last")) for i, body in enumerate(bodies)]
+        with open(os.path.join(folder, f"{name}.warc.gz"), "wb") as file:
+            file.writelines(map(gzip.compress, records))
+    with open(os.path.join(folder, "c.warc"), "wb") as file:
+        file.write(b"WARC/1.0\r\nno head" + record("1.0", 5, b"after it"))
+    got = warc.read_pages(spark, folder).collect()
+    whole = sorted(bytes(r.payload) for r in got if r.complete)
+    assert whole == sorted(bodies[:3] * 2 + [b"after it"])
+    assert sorted(str(r.record_id) for r in got if not r.complete) == ["<urn:uuid:3>", "<urn:uuid:3>", "None"]
+
+
 def test_chunked_framing_round_trip():
     for size in (0, 1, 4096, 10_000):
         assert warc.unchunked(warc.chunked(b"x" * size)) == b"x" * size

@@ -1,64 +1,94 @@
 """Readers of the raw downloads: yearly ZIP archives of station files, and the
 municipality lookup as delimited text.
 
-ZIP archives do not split, so each archive is read whole by one task. Its members
-are streamed out as (archive, member, line_no, line) rows, the layout the weather
-parser reads. Members that do not carry the state's tag are skipped without being
-decompressed. Spark's ``binaryFile`` source holds a file in one value, so an archive
-must stay under 2 GB; yearly archives of hourly station files are far smaller.
+A ZIP archive ends with a directory of its members, so each station file is a task of its own that
+reads only its part of the archive. Archives can be of any size and in any store that Arrow's file
+systems open on the executors. The result has the layout that the weather parser reads: (archive,
+member, line_no, line).
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import posixpath
+import zipfile
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from itertools import islice
 
-import pandas as pd
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.types import StructType
 
 from gridlens import config
 from gridlens.sources.lookups import conform_municipality_lookup
 
-ARCHIVE_LINES_SCHEMA = "archive string, member string, line_no int, line binary"
-
-
-def _archive_lines(member_tag: str):
-    # Only standard-library and pandas imports, so executors need nothing else installed.
-    def expand(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        import io
-        import os
-        import zipfile
-
-        for batch in batches:
-            for path, content in zip(batch["path"], batch["content"]):
-                archive = os.path.basename(path)
-                with zipfile.ZipFile(io.BytesIO(content)) as zf:
-                    for info in zf.infolist():
-                        if info.is_dir() or member_tag not in info.filename:
-                            continue
-                        with zf.open(info) as fh:
-                            lines = fh.read().splitlines()
-                        yield pd.DataFrame({
-                            "archive": archive,
-                            "member": os.path.basename(info.filename),
-                            "line_no": range(1, len(lines) + 1),
-                            "line": lines,
-                        })
-    return expand
-
-
-def read_weather_archives(spark: SparkSession, path: str, member_tag: str = config.WEATHER_MEMBER_TAG,
-                          partitions: int | None = None) -> DataFrame:
-    """Rows (archive, member, line_no, line bytes) of every matching member of the ZIP
-    archives under ``path`` (a folder or a glob).
-
-    Each archive is one task; the lines are repartitioned afterwards (to ``partitions``,
-    or the session's shuffle partitions) so parsing spreads over the cluster.
+BATCH_LINES = 10_000
+
+
+@dataclass
+class Member(InputPartition):
+    """One file of an archive."""
+
+    archive: str
+    name: str
+
+
+class ArchiveReader(DataSourceReader):
+    """Lines of the members whose names hold a tag, one task for each member."""
+
+    def __init__(self, path: str, tag: str):
+        self.path = path
+        self.tag = tag
+
+    def partitions(self) -> Sequence[Member]:
+        store, root = fs.FileSystem.from_uri(self.path)
+        found = store.get_file_info(root)
+        files = [found] if found.is_file else store.get_file_info(fs.FileSelector(root))
+        members = []
+        for path in sorted(f.path for f in files if f.path.endswith(".zip")):
+            with store.open_input_file(path) as file, zipfile.ZipFile(file) as archive:
+                members += [Member(path, m.filename) for m in archive.infolist()
+                            if not m.is_dir() and self.tag in m.filename]
+        return members
+
+    def read(self, partition: Member) -> Iterator[pa.RecordBatch]:
+        if partition is None:
+            return
+        store, _ = fs.FileSystem.from_uri(self.path)
+        archive, member = posixpath.basename(partition.archive), posixpath.basename(partition.name)
+        with store.open_input_file(partition.archive) as file, zipfile.ZipFile(file).open(partition.name) as text:
+            at = 1
+            while lines := [line.rstrip(b"\r\n") for line in islice(text, BATCH_LINES)]:
+                yield pa.RecordBatch.from_pydict({
+                    "archive": pa.repeat(archive, len(lines)), "member": pa.repeat(member, len(lines)),
+                    "line_no": pa.array(range(at, at + len(lines)), pa.int32()), "line": pa.array(lines, pa.binary())})
+                at += len(lines)
+
+
+class ArchiveSource(DataSource):
+    """``spark.read.format("zip_lines")``: the lines of text files in ZIP archives."""
+
+    @classmethod
+    def name(cls) -> str:
+        return "zip_lines"
+
+    def schema(self) -> str:
+        return "archive string, member string, line_no int, line binary"
+
+    def reader(self, schema: StructType) -> ArchiveReader:
+        return ArchiveReader(self.options["path"], self.options.get("memberTag", ""))
+
+
+def read_weather_archives(spark: SparkSession, path: str, member_tag: str = config.WEATHER_MEMBER_TAG) -> DataFrame:
+    """Rows (archive, member, line_no, line bytes) of every matching member of the ZIP archives.
+
+    ``path`` is an archive or a folder of them, as an absolute path or a URI.
     """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(path)
-    lines = files.select("path", "content").mapInPandas(_archive_lines(member_tag), ARCHIVE_LINES_SCHEMA)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return lines.repartition(n, "archive", "member")
+    spark.dataSource.register(ArchiveSource)
+    return spark.read.format("zip_lines").option("memberTag", member_tag).load(path)
 
 
 _DELIMITERS = (";", "\t", ",", "|")

@@ -6,6 +6,8 @@ import os
 import tempfile
 import zipfile
 
+from pyspark.sql import functions as F
+
 from gridlens import config
 from gridlens.plans import outage_model as om
 from gridlens.sources import archives
@@ -38,6 +40,29 @@ def test_zip_members_round_trip_into_lines(spark):
     assert (members.name, members.header_ok, members.file_year) == ("SÃO TESTE", True, 2021)
 
 
+def test_each_station_file_is_a_task(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    long = [f"line {i}" for i in range(25_000)]
+    for year in (2021, 2022):
+        _write_zip(folder, f"{year}.zip", {f"data/{i}_PE_{year}.CSV": long[:1 + i * 8000] for i in range(4)})
+    lines = archives.read_weather_archives(spark, folder)
+    assert lines.rdd.getNumPartitions() == 8
+    per_task = lines.groupBy(F.spark_partition_id(), "archive", "member").agg(
+        F.count(F.lit(1)).alias("n"), F.max("line_no").alias("last")).collect()
+    assert sorted(r.n for r in per_task) == sorted(2 * [1, 8001, 16001, 24001]) == sorted(r["last"] for r in per_task)
+    one = archives.read_weather_archives(spark, os.path.join(folder, "2022.zip"), "3_PE_")
+    assert bytes(one.filter("line_no = 24001").first().line) == b"line 24000" and one.count() == 24001
+    assert archives.read_weather_archives(spark, folder, "_XX_").count() == 0
+
+
+def test_coordinates_list_is_read_typed(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "coords.csv")
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write("codigo_ibge,nome,latitude,longitude\n2611606 ,Recife,-8.05,-34.9\n0012345,\"A, B\",,1\n")
+    assert [tuple(r) for r in archives.read_coordinates_csv(spark, path).collect()] == [
+        ("2611606", "Recife", -8.05, -34.9), ("0012345", "A, B", None, 1.0)]
+
+
 def test_municipality_csv_sniffs_the_delimiter_and_keeps_the_first_line(spark):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     path = os.path.join(folder, "municipios.csv")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -46,6 +47,10 @@ def test_a_year_in_two_files_keeps_all_rows_and_a_correction_replaces_it(spark):
     first = F.pmod(F.hash("NumOcorrencia"), F.lit(2)) == 0
     later = raw.withColumn("DatGeracaoConjuntoDados", F.date_add("DatGeracaoConjuntoDados", 30))
     for name, rows in (("a", raw.filter(first)), ("b", raw.filter(~first)), ("c", later)):
+        if name == "c":
+            # A delivery that is replaced isn't read again, so its files may be broken by now.
+            for file in Path(landing, "a").glob("*.parquet"):
+                file.write_bytes(b"broken")
         rows.write.parquet(os.path.join(landing, name))
         start_landing_loader(spark, landing + "/*", "calls_old", wh, ckpt).awaitTermination()
         if name != "a":

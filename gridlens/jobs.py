@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gridlens.plans import (
+    changed_years,
     exploration,
     how_long,
     outage_model,
@@ -86,6 +87,17 @@ def full_refresh(spark: SparkSession, root: str) -> DataFrame:
     return refresh.full_refresh(spark, SourceFolder(root), new_output_dir(spark, "refresh"))
 
 
+def refresh_changed_years(spark: SparkSession, root: str) -> DataFrame:
+    """Build the outage model year by year and return the incidents and outages of each file year.
+
+    Further runs on the same warehouse, by ``changed_years.refresh_changed_years``, rebuild only the
+    years whose published files changed.
+    """
+    wh = pipeline.Warehouse(new_output_dir(spark, "changed-years"))
+    changed_years.refresh_changed_years(spark, SourceFolder(root), wh)
+    return changed_years.year_counts(spark, wh)
+
+
 def incident_file(spark: SparkSession, root: str) -> DataFrame:
     """Write the staged calls as the flat CSV file that analysts share, and read it back typed."""
     path = new_output_dir(spark, "incident-file")

@@ -98,3 +98,12 @@ def current_model(spark: SparkSession, wh: pipeline.Warehouse) -> om.OutageModel
         pipeline.staged_calls(spark, wh), pipeline.staged_outages(spark, wh), municipality=read(wh.model("municipality")),
         cause=cause, grid_area=read(wh.model("grid_area")), linked=linked, incident=incident,
         outage=om.build_outage(linked))
+
+
+def year_counts(spark: SparkSession, wh: pipeline.Warehouse) -> DataFrame:
+    """Incidents and outages of each file year as last refreshed."""
+    def per_year(table: str, name: str) -> DataFrame:
+        return spark.read.parquet(wh.model(table)).groupBy("file_year").agg(F.count(F.lit(1)).alias(name))
+
+    return per_year("incident_text", "incidents").join(per_year("linked", "outages"), "file_year", "full") \
+        .na.fill(0).orderBy("file_year")

@@ -177,10 +177,12 @@ def seasonal_index(counts: DataFrame, top: int = 6) -> DataFrame:
     the result is the mean over years of the non-NULL indices, so a path's twelve
     values average 1.
     """
-    totals = counts.groupBy("source", "path", "cause", "detail").agg(F.sum("events").alias("events"))
+    # Levels that hold the separator can give one path in two ways; the path takes one label.
+    label = F.concat(F.col("cause"), F.lit(" / "), F.col("detail"))
+    totals = counts.groupBy("source", "path").agg(F.sum("events").alias("events"), F.min(label).alias("label"))
     w = Window.partitionBy("source").orderBy(F.col("events").desc(), F.col("path").asc())
     top_paths = totals.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= top).select(
-        "source", "path", F.concat(F.col("cause"), F.lit(" / "), F.col("detail")).alias("label"))
+        "source", "path", "label")
     years = counts.groupBy("source").agg(F.sort_array(F.collect_set("year")).alias("_years"))
     grid = (top_paths.join(years, "source")
             .select("source", "path", "label", F.explode("_years").alias("year"))

@@ -63,16 +63,22 @@ def _is_sentinel_tuple() -> Column:
 
 
 def build_cause(staged_outages: DataFrame) -> DataFrame:
-    """Distinct four-level tuples of the outage causes, with ids, plus the sentinel (id 0).
+    """Distinct four-level tuples of the outage causes, with ids in their order, plus the sentinel (id 0).
 
-    The distinct tuples are few (a cause vocabulary, not a fact), so numbering them in
-    one ordered window is cheap; the texts are reduced to distinct values in parallel
-    first.
+    Tuples are numbered within their origin and type, from the number of tuples before these. So
+    even a free-text vocabulary is never put in order by a single task.
     """
     tuples = cause_text_levels(staged_outages).select(*CAUSE_LEVELS).distinct()
     tuples = tuples.filter(~F.coalesce(_is_sentinel_tuple(), F.lit(False)))
-    order = [F.col(c).asc_nulls_first() for c in CAUSE_LEVELS]
-    numbered = tuples.withColumn("cause_id", F.row_number().over(Window.orderBy(*order)).cast("int"))
+    group, rest = CAUSE_LEVELS[:2], CAUSE_LEVELS[2:]
+    earlier = Window.orderBy(*[F.col(f"_{c}").asc_nulls_first() for c in group]).rowsBetween(
+        Window.unboundedPreceding, -1)
+    groups = tuples.groupBy(*[F.col(c).alias(f"_{c}") for c in group]).agg(F.count(F.lit(1)).alias("_n")).withColumn(
+        "_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    inside = F.row_number().over(Window.partitionBy(*group).orderBy(*[F.col(c).asc_nulls_first() for c in rest]))
+    numbered = tuples.withColumn("_inside", inside).join(
+        groups, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in group]).withColumn(
+        "cause_id", (F.col("_before") + F.col("_inside")).cast("int"))
     return _sentinel_cause(staged_outages.sparkSession).unionByName(numbered.select(
         "cause_id", *CAUSE_LEVELS))
 
@@ -271,6 +277,16 @@ class OutageModel:
     def outage(self) -> DataFrame:
         return self._get("outage", lambda: build_outage(self.linked))
 
+    def of_file_years(self, first: int, last: int) -> OutageModel:
+        """The model of the yearly files from ``first`` to ``last`` only, for any report.
+
+        Reports over staged rows, such as outliers, severity bands and stage quartiles, have no
+        year filter of their own.
+        """
+        years = F.col("file_year").between(first, last)
+        return OutageModel(self.staged_calls.filter(years), self.staged_outages.filter(years), self._lookup,
+                           municipality=self.municipality)
+
     def incident_causes(self) -> DataFrame:
         """Incidents with their four cause levels.
 

@@ -125,9 +125,9 @@ def load_weather_year(spark: SparkSession, source: SourceFolder, wh: Warehouse,
     decoded = wx.decoded_lines(lines)
     member_rows = wx.members(decoded).persist()
     try:
-        bad = wx.bad_headers(member_rows).limit(5).collect()
-        if bad:
-            raise BadWeatherHeader(f"unexpected weather header in {[r.member for r in bad]}")
+        bad = wx.bad_headers(member_rows).agg(F.count(F.lit(1)).alias("n"), F.min("member").alias("first")).first()
+        if bad.n:
+            raise BadWeatherHeader(f"unexpected weather header in {bad.n} files, such as {bad.first}")
         hourly = wx.hourly_rows(decoded, member_rows)
         if hourly.isEmpty():
             raise ValueError(f"weather archive {year}.zip yields no hourly rows")

@@ -30,10 +30,13 @@ def weather_caused_incidents(model: OutageModel,
                       F.year("started_at").alias("year"), F.to_date("started_at").alias("event_date"))
 
 
-def attach_weather(incidents: DataFrame, weather: WeatherModel,
-                   max_km: float = config.MAX_STATION_KM) -> DataFrame:
+def attach_weather(incidents: DataFrame, weather: WeatherModel, max_km: float = config.MAX_STATION_KM,
+                   require_measured: bool = False) -> DataFrame:
     """Each incident with the day's weather of its best-ranked station within ``max_km``
-    that has a daily row for that date (measured or not); incidents with none are dropped.
+    that has a daily row for that date; incidents with none are dropped.
+
+    A station may have a row without having measured anything. With ``require_measured`` only
+    stations that measured rain or gusts that day count.
 
     The station is chosen once per (municipality, year, date), not per incident, so
     a busy municipality does not repeat the search.
@@ -42,6 +45,8 @@ def attach_weather(incidents: DataFrame, weather: WeatherModel,
     near = weather.nearest_station.filter(F.col("distance_km") <= max_km)
     daily = weather.daily_weather.select("station_id", F.col("local_date").alias("event_date"), "rain_mm",
                                          "gust_max")
+    if require_measured:
+        daily = daily.filter(F.col("rain_mm").isNotNull() | F.col("gust_max").isNotNull())
     options = days.join(near, ["municipality_id", "year"]).join(daily, ["station_id", "event_date"])
     best = first_by(options, ["municipality_id", "year", "event_date"], ["rank"],
                     take=["station_id", "rank", "distance_km", "rain_mm", "gust_max"])

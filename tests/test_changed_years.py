@@ -46,3 +46,6 @@ def test_only_changed_years_are_rebuilt(spark, tmp_path):
     rebuilt = outage_model.model_from_source(spark, source)
     for table in TABLES:
         assert contents(refreshed, table) == contents(rebuilt, table), table
+    counts = {r.file_year: (r.incidents, r.outages) for r in changed_years.year_counts(spark, wh).collect()}
+    assert sum(n for n, _ in counts.values()) == rebuilt.incident.count()
+    assert counts[2023][1] == rebuilt.outage.filter("file_year = 2023").count()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from gridlens.functions import minutes_between, to_int
 from gridlens.plans import outage_model as om
-from gridlens.plans import where
+from gridlens.plans import exploration, severity, where
 from gridlens.sources import utility
 
 from .frames import model, staged_calls, staged_outages, ts
@@ -157,3 +157,22 @@ def test_outage_fact_row_count_equals_distinct_keys(spark):
     assert m.outage.count() == 4
     keys = [r.incident_key for r in m.incident.collect()]
     assert len(keys) == len(set(keys))
+
+
+def test_causes_are_numbered_in_order(spark):
+    texts = ["B - X - Y - Z", "A", "A - T", "A - T - G", "A - T - G - D", "B - X - Y - A", "", "B - A", "A - T"]
+    m = model(spark, [], [dict(order_no=str(i), cause_text=t) for i, t in enumerate(texts)])
+    causes = sorted(m.cause.collect(), key=lambda r: r.cause_id)
+    assert [r.cause_id for r in causes] == list(range(len(causes)))
+    tuples = [tuple(r)[1:] for r in causes[1:]]
+    assert tuples == sorted(tuples, key=lambda t: [(v is not None, v or "") for v in t]) and len(set(tuples)) == 8
+
+
+def test_a_model_of_some_file_years_has_no_other_rows(spark):
+    years = (2021, 2022, 2023)
+    m = model(spark, [dict(file_year=y, travel_min=float(y)) for y in years], [dict(file_year=y) for y in years])
+    some = m.of_file_years(2021, 2022)
+    assert {r.file_year for r in severity.flag_travel_outliers(some).collect()} == {2021, 2022}
+    assert {r.file_year for r in severity.locate_outages(some).collect()} == {2021, 2022}
+    assert exploration.stage_quartiles(some).filter("stage = 'travel'").first().median == 2021.5
+    assert some.incident.count() == 2

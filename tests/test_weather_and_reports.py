@@ -13,10 +13,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridlens import config
-from gridlens.plans import exploration, pipeline, severity, weather, weather_model
+from gridlens.plans import exploration, pipeline, quality, severity, weather, weather_model
 from gridlens.sources import weather as wx
 
-from .frames import staged_calls, ts
+from .frames import model, staged_calls, ts
 
 HOURLY = "file_year int, station_id string, utc_date date, utc_hour string, rain_mm decimal(18,6), " \
          "gust decimal(18,6), temp_max decimal(18,6), temp_min decimal(18,6)"
@@ -105,6 +105,21 @@ def test_attach_weather_takes_the_best_station_with_a_row(spark):
                                       "incident_key string, municipality_id string, year int, event_date date")
     row = weather.attach_weather(incidents, _Weather(nearest, daily)).first()
     assert (row.station_id, row.rank, row.rain_mm) == ("S2", 2, None)
+    idle = daily.withColumn("gust_max", F.lit(None).cast("decimal(18,6)")).filter("station_id = 'S2'")
+    assert weather.attach_weather(incidents, _Weather(nearest, idle)).count() == 1
+    assert weather.attach_weather(incidents, _Weather(nearest, idle), require_measured=True).count() == 0
+    assert weather.attach_weather(incidents, _Weather(nearest, daily), require_measured=True).count() == 1
+
+
+def test_mentions_nulls_and_long_stage_times(spark):
+    m = model(spark, [dict(incident_no="1", prep_min=1.5, travel_min=2), dict(incident_no="2", channel=None)],
+              [dict(order_no="1", substation="S", feeder=" "), dict(order_no="2", substation="S", feeder="F"),
+               dict(order_no="3", feeder="F"), dict(order_no="4")])
+    assert tuple(severity.asset_mentions(severity.locate_outages(m)).first()) == (4, 2, 2, 1)
+    long = exploration.stage_minutes_long(m).collect()
+    assert sorted((r.stage, float(r.minutes)) for r in long) == [("prep", 1.5), ("travel", 2.0)]
+    nulls = {r.column: (r.nulls, r.pct) for r in quality.null_counts(m.staged_calls).collect()}
+    assert nulls["channel"] == (1, 50.0) == nulls["prep_min"] and nulls["incident_no"] == (0, 0.0)
 
 
 def test_quartiles_interpolate_linearly(spark):

@@ -5,6 +5,7 @@ hardly ever agree. Items are therefore partitioned by size, and for each size cl
 cut into overlapping windows of at most four times an item's length. Wherever an item starts, one
 window holds all of it, and enough of the two sets agrees for the MinHash values to meet. Every
 candidate is then verified by the exact share of the item's shingles in the whole document.
+Items that are shorter than a shingle are found by their exact words.
 """
 
 from __future__ import annotations
@@ -36,6 +37,8 @@ class ItemIndex:
     def __init__(self, ids: list[int], texts: list, width: int = WIDTH):
         hashes, counts = shingle_hashes(texts, width, pad_short=False)
         sets = [np.unique(s) for s in np.split(hashes, np.cumsum(counts)[:-1])] if len(texts) else []
+        self.short = short_items([i for i, s in zip(ids, sets, strict=True) if not len(s)],
+                                 [t for t, s in zip(texts, sets, strict=True) if not len(s)], width)
         self.ids = [i for i, s in zip(ids, sets, strict=True) if len(s)]
         self.sets = [s for s in sets if len(s)]
         self.width = width
@@ -98,6 +101,12 @@ class ItemIndex:
     def search(self, texts: list, contained: float) -> Iterator[tuple[int, int, float]]:
         """(text index, item id, share of the item's shingles that the text holds)."""
         for part in runs(texts):
+            for words, items in self.short.items():
+                hashes, counts = shingle_hashes(texts[part], words, pad_short=False)
+                at = np.flatnonzero(np.isin(hashes, np.fromiter(items, np.uint64)))
+                owner = np.searchsorted(np.cumsum(counts), at, "right")
+                for t, value in set(zip(owner.tolist(), hashes[at].tolist(), strict=True)):
+                    yield from ((part.start + t, item, 1.0) for item in items[value])
             hashes, counts = shingle_hashes(texts[part], self.width, pad_short=False)
             ends = np.cumsum(counts)
             for t, i in self.candidates(hashes, counts):
@@ -106,6 +115,18 @@ class ItemIndex:
                     yield part.start + int(t), self.ids[i], float(share)
 
 
+def short_items(ids: list[int], texts: list, width: int) -> dict[int, dict[int, list[int]]]:
+    """Items of fewer than ``width`` words: number of words, hash of these words, and the items."""
+    found: dict[int, dict[int, list[int]]] = {}
+    for words in range(1, width):
+        hashes, counts = shingle_hashes(texts, words, pad_short=False)
+        # Exactly one run of this many words is the whole item.
+        whole = np.flatnonzero(counts == 1)
+        for i, value in zip(whole, hashes[np.cumsum(counts)[whole] - 1].tolist(), strict=True):
+            found.setdefault(words, {}).setdefault(value, []).append(ids[i])
+    return found
+
+
 def item_blocks(items: DataFrame, width: int = WIDTH) -> Iterator[ItemIndex]:
     """Indexes of at most 20,000 items each; the documents are searched once for each."""
     rows = []
@@ -123,8 +144,8 @@ def find_items(documents: DataFrame, items: DataFrame, contained: float = CONTAI
     """One row per document and item it holds: doc_id, item_id, containment.
 
     ``containment`` is the share of the item's distinct runs of ``width`` words, in lower case,
-    that the whole document has. Items of fewer words can't be told from chance and match
-    nothing, like null and empty texts. Repeated documents and items each give their own rows;
+    that the whole document has. Items of fewer words must be there word for word, so leave out those
+    that any text may hold. Null and empty items match nothing. Repeated documents and items each give their own rows;
     items without an id are left out.
     """
 

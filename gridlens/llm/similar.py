@@ -370,10 +370,19 @@ def similar_documents(documents: DataFrame, width: int = WIDTH, threshold: float
 
 
 def one_of_each_group(documents: DataFrame, **options) -> DataFrame:
-    """The documents without those that are similar to one of smaller doc_id in their group.
+    """One document of each group of similar ones, with all its columns: that of the smallest doc_id.
 
-    Rows without doc_id can't be grouped and stay.
+    Rows that share a doc_id are one document, and one of them stays. Rows without one are told
+    apart by their texts, and come after all others in their group.
     """
-    members, groups, _ = group_similar(documents, **options)
-    classes = with_classes(members, groups)
-    return documents.join(classes.where("doc_id <> class_id").select("doc_id"), "doc_id", "left_anti")
+    unnamed = F.xxhash64("text").bitwiseAND((1 << 62) - 1).bitwiseOR(1 << 62)
+    rows = documents.select(F.struct("*").alias("row"), F.coalesce("doc_id", unnamed).alias("doc_id"), "text")
+    members, groups, _ = group_similar(rows, **options)
+    others = with_classes(members, groups).where("doc_id <> class_id").select("doc_id")
+    kept = rows.join(others, "doc_id", "left_anti")
+    repeated = rows.groupBy("doc_id").count().where("count > 1").select("doc_id").checkpoint()
+    if not repeated.isEmpty():
+        # Only the texts of repeated rows are shuffled.
+        one = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+        kept = kept.join(repeated, "doc_id", "left_anti").unionByName(one)
+    return kept.select("row.*")

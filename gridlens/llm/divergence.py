@@ -119,7 +119,8 @@ def vocabulary(documents: DataFrame, min_documents: int) -> tuple[DataFrame, Dat
     named = documents.select(*[F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source", "text")])
     counts = named.withColumn("text", F.col("text").cast("binary")).mapInArrow(
         count_terms, "lang string, source string, term binary, n long, documents long")
-    counts = counts.repartition("lang", "term").groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("documents").alias("documents"))
+    counts = counts.repartition("lang", "term").groupBy("lang", "source", "term").agg(
+        F.sum("n").alias("n"), F.sum("documents").alias("documents"))
     of_lang = Window.partitionBy("lang", "term")
     kept = written(counts.select(
         "lang", "source", F.col("term").cast("string").alias("term"), "n",
@@ -173,7 +174,8 @@ def source_distances(kept: DataFrame, groups: DataFrame) -> DataFrame:
     merge = F.pandas_udf(merge_pairs, "there long, back long, terms long")
     costs = pairs.select("a.lang", "a.source", F.col("b.source").alias("item"), merge(
         *[f"{side}.{c}" for side in "ab" for c in ("ids", "shares", "absent")]).alias("cost")) \
-        .groupBy("lang", "source", "item").agg(*[F.sum(f"cost.{c}").alias(c) for c in ("there", "back", "terms")])
+        .groupBy("lang", "source", "item").agg(
+            *[F.sum(f"cost.{c}").alias(c) for c in ("there", "back", "terms")])
     both = groups.alias("a").join(groups.alias("b"), F.expr("a.lang = b.lang and a.source < b.source")).select(
         "a.lang", "a.source", F.col("b.source").alias("item"), "a.vocabulary",
         F.col("a.absent").alias("p"), F.col("b.absent").alias("q")).join(costs, ["lang", "source", "item"], "left")

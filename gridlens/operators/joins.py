@@ -9,7 +9,8 @@ SMALL_ROWS = 100_000
 HEAVY_SHARE = 0.001
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, parts: int = 64, small_rows: int = SMALL_ROWS) -> DataFrame:
+def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, parts: int = 64,
+                small_rows: int = SMALL_ROWS) -> DataFrame:
     """Left join with a table that has one row per key.
 
     A lookup of up to ``small_rows`` rows goes to every task, and the rows stay where they are.

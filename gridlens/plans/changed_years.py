@@ -53,8 +53,10 @@ def rebuild_year(spark: SparkSession, source: SourceFolder, wh: pipeline.Warehou
     pipeline.load_calls_year(spark, source, wh, year)
     pipeline.load_outages_year(spark, source, wh, year)
     of_year = F.col("file_year") == year
-    calls, outages = pipeline.staged_calls(spark, wh).filter(of_year), pipeline.staged_outages(spark, wh).filter(of_year)
-    pipeline.replace_year(om.link_outages(om.dedup_outages(outages), om.earliest_calls(calls)), wh.model("linked"), year)
+    calls = pipeline.staged_calls(spark, wh).filter(of_year)
+    outages = pipeline.staged_outages(spark, wh).filter(of_year)
+    links = om.link_outages(om.dedup_outages(outages), om.earliest_calls(calls))
+    pipeline.replace_year(links, wh.model("linked"), year)
     linked = spark.read.parquet(wh.model("linked")).filter(of_year)
     incidents = om.incidents_with_text(linked, municipality).withColumn("file_year", F.lit(year))
     pipeline.replace_year(incidents, wh.model("incident_text"), year)
@@ -77,12 +79,14 @@ def refresh_changed_years(spark: SparkSession, source: SourceFolder, wh: pipelin
         changed = {year for _, year, *_ in now | built} - {None}
     if not changed:
         return []
-    municipality = pipeline.write_table(om.build_municipality(source.municipality_lookup(spark)), wh.model("municipality"))
+    lookup = source.municipality_lookup(spark)
+    municipality = pipeline.write_table(om.build_municipality(lookup), wh.model("municipality"))
     for year in sorted(changed):
         rebuild_year(spark, source, wh, year, municipality)
     pipeline.write_table(om.build_cause(spark.read.parquet(wh.work("cause_texts"))), wh.model("cause"))
     pipeline.write_table(om.build_grid_area(spark.read.parquet(wh.work("grid_areas"))), wh.model("grid_area"))
-    spark.createDataFrame(sorted(now, key=str), RECORD).coalesce(1).write.mode("overwrite").parquet(wh.report("file_years"))
+    record = spark.createDataFrame(sorted(now, key=str), RECORD).coalesce(1)
+    record.write.mode("overwrite").parquet(wh.report("file_years"))
     return sorted(changed)
 
 
@@ -95,8 +99,8 @@ def current_model(spark: SparkSession, wh: pipeline.Warehouse) -> om.OutageModel
     text_ids = om.cause_text_ids(read(wh.work("cause_texts")), cause)
     incident = om.cause_ids(read(wh.model("incident_text")).join(text_ids, "cause_text", "left"))
     return om.OutageModel(
-        pipeline.staged_calls(spark, wh), pipeline.staged_outages(spark, wh), municipality=read(wh.model("municipality")),
-        cause=cause, grid_area=read(wh.model("grid_area")), linked=linked, incident=incident,
+        pipeline.staged_calls(spark, wh), pipeline.staged_outages(spark, wh),
+        municipality=read(wh.model("municipality")), cause=cause, grid_area=read(wh.model("grid_area")), linked=linked, incident=incident,
         outage=om.build_outage(linked))
 
 

@@ -1,161 +1,186 @@
-"""Recognise licence statements in texts with a trained classifier of paragraphs.
-
-A multinomial logistic regression over hashed word n-grams learns the licence families from
-variants of their usual statements, and a class of unknown paragraphs from the corpus itself. A
-prediction counts if its probability is above a limit that unknown paragraphs stay below, and if
-the paragraph shares enough word pairs with a statement of the predicted family. Statements that
-are wrapped over several lines are joined first. Lines that only name a licence, such as "MIT License"
-or an SPDX identifier, are looked up in a list of names.
+"""Recognise licence statements in texts with a trained classifier.
+
+A statement is the part of a sentence around the words that licences use. A multinomial logistic
+regression over word n-grams learns the licence families from their usual statements and names, and
+a class of unknown statements from the corpus and from sentences that mention licences without
+granting one. A prediction counts if the family is likelier than the unknown class by a limit that
+held-out unknown statements stay below, and if the text holds enough of a known statement.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, NGram, VectorAssembler
+from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 UNKNOWN = "unknown"
-# Licence families and how texts usually state them.
+# How texts usually state each family of licences.
 STATEMENTS = {
     "MIT": (
-        "Released under the MIT License.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software "
-        "and associated documentation files, to deal in the Software without restriction"),
+        "and associated documentation files, to deal in the Software without restriction",),
     "Apache-2.0": (
-        "Licensed under the Apache License, Version 2.0.",
-        "you may not use this file except in compliance with the License. You may obtain a copy of the "
-        "License at http://www.apache.org/licenses/LICENSE-2.0"),
+        "you may not use this file except in compliance with the License",
+        "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"),
     "GPL": (
-        "This work is licensed under the GNU General Public License, version 3.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the "
-        "GNU General Public License as published by the Free Software Foundation"),
-    "LGPL": ("This library is licensed under the GNU Lesser General Public License, version 2.1.",),
+        "GNU General Public License as published by the Free Software Foundation",),
+    "LGPL": (
+        "This library is free software; you can redistribute it and/or modify it under the terms of the "
+        "GNU Lesser General Public License as published by the Free Software Foundation",),
+    "AGPL": (
+        "This program is free software: you can redistribute it and/or modify it under the terms of the "
+        "GNU Affero General Public License as published by the Free Software Foundation",),
     "BSD": (
-        "Licensed under the BSD 3-Clause License.",
         "Redistribution and use in source and binary forms, with or without modification, are permitted "
-        "provided that the following conditions are met"),
-    "MPL-2.0": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",),
-    "CC-BY": ("Licensed under CC BY 4.0.",
-              "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    "CC-BY-SA": ("Licensed under CC BY-SA 4.0.",
-                 "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 License."),
-    "CC-BY-NC": ("Licensed under CC BY-NC 4.0.",
-                 "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 License."),
-    "public-domain": ("This work is released into the public domain.", "Dedicated to the public domain under CC0 1.0."),
-    "proprietary": ("All rights reserved.", "Copyright. All rights reserved.",
-                    "No part of this publication may be reproduced without the prior written permission of the publisher."),
+        "provided that the following conditions are met",),
+    "ISC": (
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without "
+        "fee is hereby granted, provided that the above copyright notice appear in all copies",),
+    "MPL-2.0": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",),
+    "BSL-1.0": ("Distributed under the Boost Software License, Version 1.0",),
+    "EPL": ("This program and the accompanying materials are made available under the terms of the Eclipse "
+            "Public License",),
+    "CC-BY": ("This work is licensed under a Creative Commons Attribution 4.0 International License",),
+    "CC-BY-SA": ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 License",),
+    "CC-BY-NC": ("This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 License",),
+    "public-domain": ("This work is released into the public domain",
+                      "This is free and unencumbered software released into the public domain"),
+    "proprietary": ("No part of this publication may be reproduced without the prior written permission of "
+                    "the publisher",),
 }
-# Short names and SPDX identifiers, without words such as "the" and "license".
+# What texts call them.
 NAMES = {
-    "MIT": r"mit|expat|mit-0",
-    "Apache-2.0": r"apache(-| )?(v|version )?2(\.0)?|apache-2\.0",
-    "GPL": r"(gnu )?a?gpl(-| )?v?[123](\.\d)?(-only|-or-later)?|gnu (affero )?general public( v?[123](\.\d)?)?|(gnu )?a?gpl",
-    "LGPL": r"(gnu )?lgpl(-| )?v?[23](\.\d)?(-only|-or-later)?|gnu (lesser|library) general public( v?[23](\.\d)?)?|(gnu )?lgpl",
-    "BSD": r"bsd|0bsd|bsd[- ][234]-clause|[234]-clause bsd|(new|simplified|modified) bsd",
-    "MPL-2.0": r"mpl(-| )?2\.0|mozilla public( v?\.? ?2\.0)?",
-    "CC-BY": r"cc[- ]by([- ][1-4]\.\d)?",
-    "CC-BY-SA": r"cc[- ]by-sa([- ][1-4]\.\d)?",
-    "CC-BY-NC": r"cc[- ]by-nc([- ][1-4]\.\d)?",
-    "public-domain": r"cc0([- ]1\.0)?|unlicense",
+    "MIT": ("MIT", "MIT License", "Expat License"),
+    "Apache-2.0": ("Apache-2.0", "Apache License"),
+    "GPL": ("GPL", "GPL v3", "GNU General Public License"),
+    "LGPL": ("LGPL", "GNU Lesser General Public License", "GNU Library General Public License"),
+    "AGPL": ("AGPL", "GNU Affero General Public License"),
+    "BSD": ("BSD", "BSD 3-Clause License"),
+    "ISC": ("ISC", "ISC License"),
+    "MPL-2.0": ("MPL 2.0", "Mozilla Public License"),
+    "BSL-1.0": ("BSL-1.0", "Boost Software License"),
+    "EPL": ("EPL", "EPL-2.0", "Eclipse Public License"),
+    "CC-BY": ("CC BY 4.0", "Creative Commons Attribution 4.0"),
+    "CC-BY-SA": ("CC BY-SA", "Creative Commons Attribution-ShareAlike"),
+    "CC-BY-NC": ("CC BY-NC", "Creative Commons Attribution-NonCommercial"),
+    "public-domain": ("CC0", "Unlicense"),
+    "proprietary": ("All rights reserved",),
 }
-# A statement of any family holds one of these, so other paragraphs are unknown without a score.
-CUES = r"(?i)licen[cs]e|copyright|all rights reserved|permission|permitted|redistribut|public domain|\bCC[ -]?(BY|0)"
-# Lines that hold a cue and state no licence, for the unknown class.
+# Sentences that grant the licence named in them, and sentences that only mention it.
+GRANTS = ("{} License", "License: {}", "SPDX-License-Identifier: {}", "Released under the {}",
+          "Licensed under {}", "Licensed under the {}, Version 2.0", "This work is licensed under the {}, version 3",
+          "Available under {}", "Distributed under the terms of the {}", "The code is under the {}", "Copyright 2020. {}",
+          "Dual {}/{other}", "{} or {other}", "SPDX-License-Identifier: {other} OR {}", "Dual licensed under {other} and {}")
+MENTIONS = ("Not licensed under the {}", "This is not licensed under {}", "This code isn't under the {}",
+            "It was never released under the {}", "The {} does not apply here", "No {} license applies", "She studied at {} for years",
+            "The history of the {} and its authors", "What is the difference between {} and others?",
+            "They met people from {} in the city", "He wrote a book about the {}", "Is {} better than {other}?")
 LOOKALIKES = (
-    "He lost his driving licence on the way home.", "She asked for permission to leave early.",
-    "The copyright office is closed today.", "Parking is permitted on Sundays.",
-    "They redistributed the food among the villages.", "The library lies in the public domain of the town.",
-    "A license plate was found near the river.", "Without permission nobody may enter the building.",
+    "He lost his driving licence on the way home", "She asked for permission to leave early", "The license was lost",
+    "The copyright office is closed today", "Parking is permitted on Sundays", "Ask for permission first",
+    "They redistributed the food among the villages", "The library lies in the public domain of the town",
+    "A license plate was found near the river", "Without permission nobody may enter the building",
+    "DAS HAUS MIT DEM GARTEN", "WIR FAHREN MIT DER BAHN", "The table is reserved for eight", "An eclipse of the sun gave the crowd a boost",
 )
-VARIANTS = 24
-UNKNOWN_DOCUMENTS = 400
-FALSE_ALARMS = 0.001
+# Every known statement and name has one of these words, so text far from them needs no score.
+CUES = ("licence", "licences", "licenced", "license", "licenses", "licensed", "permission", "permitted", "redistribute",
+        "redistributed", "redistribution", "distributed", "copyright", "reserved", "domain", "gpl", "lgpl", "agpl", "apache",
+        "bsd", "isc", "mozilla", "mpl", "boost", "bsl", "eclipse", "epl", "commons", "cc", "unlicense", "expat")
+CUED = rf"(?<!\p{{L}})(?:MIT|(?i:{'|'.join(CUES)}))(?=v?\d|\P{{L}}|$)"
+VARIANTS = 4
+SAMPLED_DOCUMENTS = 400
+SAMPLED_STATEMENTS = 4000
+FALSE_ALARMS = 0.01
 OVERLAP = 0.5
-# Words from the start of a line that are searched for a wrapped statement; the longest has fewer.
-SPAN = 45
+# Cues further apart belong to different statements, and so many words around them are read.
+GAP, AROUND = 30, 14
 
 
 def words(text: Column) -> Column:
-    """Words of a paragraph in lower case; versions such as 2.0 and marks such as by-nc stay whole."""
-    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+(?:[.-][\p{L}\p{N}]+)*"), F.lit(0))
-
+    """Words and numbers in lower case, and ``.`` for the end of a sentence or block.
 
-def pairs_of_words(words: Column) -> Column:
-    return F.array_distinct(F.zip_with(words, F.slice(words, 2, 1_000_000), lambda a, b: F.concat_ws(" ", a, b)))
+    MIT keeps its capitals, since it is a common word otherwise. Versions lose their ``v``.
+    """
+    plain = F.regexp_replace(text, r"(?i)(?:\bversion|\bv\.?|(?<=gpl)v)\s?(?=\d)", " ")
+    found = F.regexp_extract_all(plain, F.lit(r"\p{L}+|\p{N}+|[.!?](?=\s|$)"), F.lit(0))
+    return F.transform(found, lambda w: F.when(w.isin("MIT", "."), w).when(w.isin("!", "?"), ".").otherwise(F.lower(w)))
 
 
-def paragraphs(documents: DataFrame) -> DataFrame:
-    """doc_id, paragraph number from 0 and text of every paragraph (line) that isn't blank."""
-    return documents.select("doc_id", F.posexplode(F.split("text", r"\R")).alias("paragraph", "line")) \
-        .where(F.trim("line") != "")
+def word_pairs(words: Column) -> Column:
+    """Each word with the next one; the last one is alone."""
+    return F.zip_with(words, F.slice(words, 2, F.greatest(F.size(words), F.lit(1))), lambda w, after: F.concat_ws(" ", w, after))
 
 
-def wrapped_statements(documents: DataFrame, known: DataFrame, overlap: float) -> DataFrame:
-    """doc_id, paragraph, words and wrapped_family of statements that only several lines hold together.
+def statements(documents: DataFrame) -> DataFrame:
+    """doc_id and ``tokens`` (word, line) of each part of a sentence that may state a licence.
 
-    Lines up to the next blank one belong together. For each family the stretch that holds most of
-    a statement counts, if no line alone holds enough; ``paragraph`` is the number of its first line.
+    Sentences run over line breaks and end at a blank line.
     """
-
-    def starts_block(i: Column) -> Column:
-        blank = F.trim(F.element_at("lines", i)) == ""
-        return ~blank & ((i == 1) | (F.trim(F.element_at("lines", F.greatest(i - 1, F.lit(1)))) == ""))
-
-    def stretch(i: Column) -> Column:
-        own = F.slice(F.flatten(F.slice("tokens", i, SPAN)), 1, SPAN)
-        return F.struct(i.alias("line"), own.alias("words"), pairs_of_words(own).alias("pairs"))
-
-    blocks = documents.select("doc_id", F.split("text", r"\R").alias("lines")) \
-        .withColumn("starts", F.filter(F.sequence(F.lit(1), F.size("lines")), starts_block)) \
-        .select("doc_id", "lines", "starts", F.posexplode("starts").alias("at", "start")) \
-        .withColumn("end", F.coalesce(F.get("starts", F.col("at") + 1), F.size("lines") + 1)) \
-        .select("doc_id", "start", F.slice("lines", F.col("start"), F.col("end") - F.col("start")).alias("block")) \
-        .where((F.size("block") > 1) & F.array_join("block", " ").rlike(CUES))
-    # Words and pairs are made once here, before every family is compared with them.
-    cued = blocks.withColumn("tokens", F.transform("block", lambda line: F.slice(words(line), 1, SPAN))) \
-        .withColumn("stretches", F.filter(F.transform(F.sequence(F.lit(1), F.size("block")), stretch),
-                                          lambda s: F.array_join(s["words"], " ").rlike(CUES))) \
-        .withColumn("alone", F.transform(F.filter("block", lambda line: line.rlike(CUES)),
-                                         lambda line: pairs_of_words(words(line)))) \
-        .select("doc_id", "start", "stretches", "alone")
-    best = F.array_max(F.transform("stretches", lambda s: F.struct(
-        share_of_statement(s["pairs"]).alias("share"), s["line"].alias("line"), s["words"].alias("words"))))
-    return cued.crossJoin(F.broadcast(known)).withColumn("best", best).where(F.col("best.share") >= overlap) \
-        .where(~F.exists("alone", lambda pairs: share_of_statement(pairs) >= overlap)) \
-        .select("doc_id", (F.col("start") + F.col("best.line") - 2).alias("paragraph"),
-                F.col("best.words").alias("words"), F.col("family").alias("wrapped_family"))
-
-
-def share_of_statement(pairs: Column) -> Column:
-    """The largest share of the word pairs of one of the ``templates`` that ``pairs`` holds."""
-    return F.array_max(F.transform("templates", lambda t: F.size(F.array_intersect(t, pairs)) / F.size(t)))
-
-
-def named_families(words: Column) -> Column:
-    """The families that a line names, if it holds nothing but names of licences."""
-    tag = F.array_position(words, F.lit("spdx-license-identifier"))
-    rest = F.filter(words, lambda w: ~w.isin("the", "license", "licence", "licensed", "under", "version"))
-    whole = F.array(F.array_join(F.array_distinct(rest), " "))
-    names = F.when(tag > 0, F.slice(words, tag.cast("int") + 1, F.size(words))).when(
-        F.exists(words, lambda w: w.isin("license", "licence", "licensed")), whole)
-    return F.filter(F.array(*[F.when(F.exists(names, lambda n: n.rlike(f"^({p})$")), F.lit(f))
-                              for f, p in NAMES.items()]), lambda f: f.isNotNull())
-
-
-def statements(spark: SparkSession) -> DataFrame:
-    """family and text of each known statement."""
-    rows = [F.struct(F.lit(f).alias("family"), F.lit(t).alias("line")) for f, ts in STATEMENTS.items() for t in ts]
-    return spark.range(1).select(F.inline(F.array(*rows)))
-
-
-def training_paragraphs(documents: DataFrame) -> DataFrame:
-    """Labelled paragraphs: variants of the statements, and paragraphs of the corpus.
-
-    A variant loses about one word in eight and gains words of running text before and after it.
-    The unknown class comes from the 400 documents that a hash of their id picks.
+    def line_tokens(line: Column, number: Column) -> Column:
+        found = F.when(F.trim(line) == "", F.array(F.lit("."))).otherwise(words(line))
+        return F.transform(found, lambda w: F.struct(w.alias("word"), number.alias("line")))
+
+    def event(token: Column, at: Column) -> Column:
+        stop = token["word"] == "."
+        return F.when(stop | token["word"].isin("MIT", *CUES), F.struct(at.alias("at"), stop.alias("stop")))
+
+    def start(before: Column, here: Column) -> Column:
+        apart = before["stop"] | (here["at"] - before["at"] > GAP)
+        return F.when(~here["stop"] & apart, F.greatest(before["at"] + 1, here["at"] - AROUND))
+
+    def end(here: Column, after: Column) -> Column:
+        apart = after["stop"] | (after["at"] - here["at"] > GAP)
+        return F.when(~here["stop"] & apart, F.least(after["at"] - 1, here["at"] + AROUND))
+
+    def edge(at: Column) -> Column:
+        return F.array(F.struct(at.cast("int").alias("at"), F.lit(True).alias("stop")))
+
+    tokens = F.flatten(F.transform(F.split("text", r"\R"), line_tokens))
+    after = F.slice("events", 2, F.size("events"))
+    # Exploding one array keeps the optimizer from making the tokens anew for each statement.
+    return (documents.where(F.col("text").rlike(CUED)).select("doc_id", F.explode(F.array(tokens)).alias("tokens"))
+            .select("doc_id", "tokens", F.explode(F.array(F.concat(
+                edge(F.lit(-1)), F.array_compact(F.transform("tokens", event)), edge(F.size("tokens"))))).alias("events"))
+            .select("doc_id", F.explode(F.zip_with(
+                F.array_compact(F.zip_with("events", after, start)), F.array_compact(F.zip_with("events", after, end)),
+                lambda a, b: F.slice("tokens", a + 1, b - a + 1))).alias("tokens")))
+
+
+def with_terms(rows: DataFrame) -> DataFrame:
+    """Add ``terms``: the different words and word pairs of ``words``."""
+    return rows.withColumn("pairs", word_pairs(F.col("words"))) \
+        .withColumn("terms", F.array_distinct(F.concat("words", "pairs")))
+
+
+def known_statements(rows: DataFrame) -> DataFrame:
+    """Add ``known``: the statements and names of which ``terms`` holds at least half of the word pairs."""
+    texts = [(family, text, known is NAMES) for known in (STATEMENTS, NAMES)
+             for family, texts in known.items() for text in texts]
+    own = [words(F.lit(text)) for _, text, _ in texts]
+    # One row for the lists above.
+    pairs = rows.sparkSession.range(1).select(F.array(*[
+        F.array_distinct(F.slice(word_pairs(w), 1, F.greatest(F.size(w) - 1, F.lit(1)))) for w in own])).first()[0]
+
+    def compare(family: str, name: bool, pairs: list[str]) -> Column:
+        known = F.split(F.lit("\n".join(pairs)), "\n")
+        overlap = F.size(F.array_intersect(known, "terms")) / len(pairs)
+        return F.when(overlap >= OVERLAP, F.struct(
+            overlap.alias("overlap"), F.lit(name).alias("name"), F.lit(family).alias("family"), known.alias("pairs")))
+
+    return rows.withColumn("known", F.array_compact(F.array(*[
+        compare(family, name, own) for (family, _, name), own in zip(texts, pairs, strict=True)])))
+
+
+def training_statements(documents: DataFrame) -> DataFrame:
+    """family and words of labelled statements: known ones in variants, and unknown ones.
+
+    A variant loses about one word in eight and gains words of running text around it. Unknown ones
+    are mentions of licences, and up to 4,000 statements that hold no known one from the 400 documents
+    that a hash of their id picks.
     """
     spark = documents.sparkSession
     filler = F.split(F.lit("see the notes in this file for more about how to use and share our work with others"), " ")
@@ -163,79 +188,85 @@ def training_paragraphs(documents: DataFrame) -> DataFrame:
     def some(words: Column, salt: int, one_in: int) -> Column:
         return F.filter(words, lambda w: F.pmod(F.xxhash64(w, "variant", F.lit(salt)), F.lit(one_in)) == 0)
 
-    def varied(lines: DataFrame) -> DataFrame:
-        own = words(F.col("line"))
-        most = F.filter(own, lambda w: F.pmod(F.xxhash64(w, "variant"), F.lit(8)) > 0)
-        return lines.withColumn("variant", F.explode(F.sequence(F.lit(0), F.lit(VARIANTS - 1)))).select(
-            "family", F.when(F.col("variant") == 0, own)
-            .otherwise(F.concat(some(filler, 1, 6), most, some(filler, 2, 6))).alias("words"))
-
-    sample = documents.select("doc_id", "text").where("text is not null") \
-        .orderBy(F.xxhash64("doc_id"), "doc_id").limit(UNKNOWN_DOCUMENTS)
-    corpus = paragraphs(sample).where(~F.col("line").rlike(CUES)).select(
-        F.lit(UNKNOWN).alias("family"), words(F.col("line")).alias("words"))
-    alike = spark.range(1).select(F.lit(UNKNOWN).alias("family"),
-                                  F.explode(F.array(*map(F.lit, LOOKALIKES))).alias("line"))
-    return varied(statements(spark)).union(varied(alike)).union(corpus).where("size(words) > 0")
-
-
-def train_licenses(documents: DataFrame) -> tuple[PipelineModel, list[str], float]:
-    """The classifier, its classes in order, and the calibrated limit of the unknown class.
-
-    The limit is the probability of a family that all but one in a thousand unknown training
-    paragraphs stay below, and one half at least.
+    lines = [(family, text) for family, texts in STATEMENTS.items() for text in texts] + [(UNKNOWN, t) for t in LOOKALIKES]
+    names = [(family, name) for family, known in NAMES.items() for name in known]
+    for i, (family, name) in enumerate(names):
+        other = names[(i * 7 + 5) % len(names)][1]
+        # A short name alone may be any word.
+        lines.append((UNKNOWN if name.isalpha() else family, name))
+        lines += [(family, frame.format(name, other=other)) for frame in GRANTS]
+        lines += [(UNKNOWN, frame.format(name, other=other)) for frame in MENTIONS]
+    text = "\n".join(f"{family}\t{line}" for family, line in lines)
+    known = spark.range(1).select(F.explode(F.split(F.lit(text), "\n")).alias("line")).select(
+        F.split_part("line", F.lit("\t"), F.lit(1)).alias("family"),
+        F.filter(words(F.split_part("line", F.lit("\t"), F.lit(2))), lambda w: w != ".").alias("own"))
+    varied = known.withColumn("variant", F.explode(F.sequence(F.lit(0), F.lit(VARIANTS - 1)))).select(
+        "family", F.when(F.col("variant") % 2 == 0, F.concat(some(filler, 1, 6), "own", some(filler, 2, 6))).otherwise(
+            F.filter("own", lambda w: (F.pmod(F.xxhash64(w, "variant"), F.lit(8)) > 0) | (F.size("own") < 12))).alias("words"))
+    ids = documents.select("doc_id").where("doc_id is not null").distinct() \
+        .orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLED_DOCUMENTS)
+    sample = documents.select("doc_id", "text").join(F.broadcast(ids), "doc_id")
+    # Statements without a cue teach what running text looks like.
+    plain = sample.select(F.explode(F.split("text", r"\R")).alias("line")).where(~F.col("line").rlike(CUED)) \
+        .select(F.slice(F.filter(words(F.col("line")), lambda w: w != "."), 1, 2 * GAP).alias("words"))
+    near = known_statements(with_terms(statements(sample).select(F.col("tokens.word").alias("words")))) \
+        .where("size(known) = 0").select("words")
+    corpus = near.union(plain).distinct().orderBy(F.xxhash64("words"), "words").limit(SAMPLED_STATEMENTS)
+    return varied.union(corpus.select(F.lit(UNKNOWN).alias("family"), "words")).where("size(words) > 0")
+
+
+def train_licenses(documents: DataFrame) -> tuple[PipelineModel, float]:
+    """The classifier and the calibrated limit of the unknown class.
+
+    One in five unknown statements is held out. The limit is the probability of a family that all
+    but one in a hundred of these stay below, and one half at least.
     """
-    classes = [*STATEMENTS, UNKNOWN]
-    label = F.array_position(F.array(*map(F.lit, classes)), F.col("family")) - 1
-    training = training_paragraphs(documents).withColumn("label", label.cast("double")).coalesce(1).cache()
-    grams = NGram(n=2, inputCol="words", outputCol="grams")
-    stages = [
-        grams, HashingTF(inputCol="words", outputCol="ones", numFeatures=2048, binary=True),
-        HashingTF(inputCol="grams", outputCol="twos", numFeatures=4096, binary=True),
-        VectorAssembler(inputCols=["ones", "twos"], outputCol="features"),
-        LogisticRegression(maxIter=30, regParam=0.001, family="multinomial"),
-    ]
-    model = Pipeline(stages=stages).fit(training)
-    alarms = family_probability(model.transform(training.where(F.col("family") == UNKNOWN)))
-    limit = alarms.select(F.percentile("probability", F.lit(1 - FALSE_ALARMS))).first()[0]
-    training.unpersist()
-    return model, classes, max(0.5, limit or 0.0)
-
-
-def family_probability(scored: DataFrame) -> DataFrame:
-    """The likeliest known family's position and probability, beside the other columns."""
-    known = scored.withColumn("known", F.slice(vector_to_array("probability"), 1, len(STATEMENTS)))
-    return known.withColumn("probability", F.array_max("known")).withColumn(
-        "family_at", F.array_position("known", F.col("probability")))
-
-
-def find_licenses(documents: DataFrame, overlap: float = OVERLAP) -> DataFrame:
-    """One row per paragraph that states a licence: doc_id, paragraph, family, probability, overlap.
-
-    ``overlap`` is the largest share of a statement's word pairs, over the statements of the
-    predicted family, that the paragraph holds. Paragraphs without any cue word are unknown. A
-    wrapped statement has the number of its first line, and a line that names several licences a
-    row for each family.
-    Null, empty and blank texts have no paragraphs. Repeated rows give repeated findings.
+    classes = F.array(*map(F.lit, [*STATEMENTS, UNKNOWN]))
+    rows = with_terms(training_statements(documents)).select(
+        "family", "terms", (F.array_position(classes, F.col("family")) - 1).cast("double").alias("label"),
+        ((F.col("family") == UNKNOWN) & (F.pmod(F.xxhash64("words"), F.lit(5)) == 0)).alias("held_out")).coalesce(4).cache()
+    model = Pipeline(stages=[
+        CountVectorizer(inputCol="terms", outputCol="features", binary=True, minDF=2, vocabSize=1 << 14),
+        LogisticRegression(maxIter=40, regParam=0.0005, family="multinomial"),
+    ]).fit(rows.where("not held_out"))
+    alarms = with_chances(model.transform(rows.where("held_out"))).select(F.array_max("chances").alias("chance"))
+    limit = alarms.select(F.percentile("chance", F.lit(1 - FALSE_ALARMS))).first()[0]
+    rows.unpersist()
+    return model, max(0.5, limit or 0.0)
+
+
+def with_chances(scored: DataFrame) -> DataFrame:
+    """Add ``chances``: how likely each family is, if it is that or unknown."""
+    return scored.withColumn("all", vector_to_array("probability")).withColumn("chances", F.transform(
+        F.slice("all", 1, len(STATEMENTS)), lambda p: p / (p + F.element_at("all", -1))))
+
+
+def find_licenses(documents: DataFrame) -> DataFrame:
+    """One row per stated licence: doc_id, paragraph, family, probability, overlap.
+
+    ``paragraph`` is the line, from 0, where the statement starts. ``probability`` weighs the family
+    against the unknown class, and ``overlap`` is the largest share of a known statement's or name's
+    word pairs that the text holds. The likeliest family needs half of them. Others count beside it
+    if they are named in full, as in "MIT or Apache-2.0".
+
+    Null, empty and blank texts state nothing. Repeated rows give repeated findings. Other columns are
+    ignored, and no documents give no rows.
     """
-    spark = documents.sparkSession
-    model, classes, limit = train_licenses(documents)
-    # One row per family, from the list above.
-    known = statements(spark).groupBy("family").agg(
-        F.collect_list(pairs_of_words(words(F.col("line")))).alias("templates"))
-    cued = documents.select("doc_id", "text").where(F.col("text").rlike(CUES))
-    lines = paragraphs(cued).where(F.col("line").rlike(CUES)) \
-        .select("doc_id", "paragraph", words(F.col("line")).alias("words")).where("size(words) > 0") \
-        .withColumn("named", named_families(F.col("words")))
-    named = lines.select("doc_id", "paragraph", F.explode("named").alias("family"),
-                         F.lit(1.0).alias("probability"), F.lit(1.0).alias("overlap"))
-    candidates = lines.where("size(named) = 0").select(
-        "doc_id", "paragraph", "words", F.lit(None).cast("string").alias("wrapped_family")) \
-        .union(wrapped_statements(cued, known, overlap))
-    scored = family_probability(model.transform(candidates)).where(F.col("probability") >= limit).select(
-        "doc_id", "paragraph", "probability", pairs_of_words(F.col("words")).alias("pairs"), "wrapped_family",
-        F.element_at(F.array(*map(F.lit, classes)), F.col("family_at").cast("int")).alias("family")) \
-        .where("wrapped_family is null or wrapped_family = family")
-    return scored.join(F.broadcast(known), "family").withColumn("overlap", share_of_statement(F.col("pairs"))) \
-        .where(F.col("overlap") >= overlap).select("doc_id", "paragraph", "family", "probability", "overlap") \
-        .union(named.select("doc_id", "paragraph", "family", "probability", "overlap"))
+    model, limit = train_licenses(documents)
+    candidates = known_statements(with_terms(
+        statements(documents.select("doc_id", "text")).withColumn("words", F.col("tokens.word"))))
+    scored = with_chances(model.transform(candidates.where("size(known) > 0")))
+
+    def finding(family: str, i: int) -> Column:
+        chance, likeliest = F.get("chances", F.lit(i)), F.array_max(F.slice("all", 1, len(STATEMENTS)))
+        best = F.array_max(F.filter("known", lambda k: k["family"] == family))
+        counts = (chance >= limit) & ((F.get("all", F.lit(i)) == likeliest) | (best["name"] & (best["overlap"] == 1)))
+        shared = F.flatten(F.filter("known", lambda k: k["family"] == family)["pairs"])
+        return F.when(counts & best.isNotNull(), F.struct(
+            F.lit(family).alias("family"), chance.alias("probability"), best["overlap"].alias("overlap"), shared.alias("shared")))
+
+    found = scored.select("doc_id", "tokens", "pairs", F.explode(F.array_compact(F.array(
+        *[finding(family, i) for i, family in enumerate(STATEMENTS)]))).alias("found"))
+    lines = F.zip_with("tokens", "pairs", lambda token, pair: F.when(
+        F.arrays_overlap("found.shared", F.array(token["word"], pair)), token["line"]))
+    return found.select("doc_id", F.array_min(lines).alias("paragraph"), "found.family", "found.probability", "found.overlap")
